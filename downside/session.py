@@ -63,3 +63,40 @@ def store_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/downside-layers"
+
+
+_SHIPPED_CONF = "spark.downside.libraryShipped"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Python UDFs are pickled by reference to their module, so workers must be
+    able to import the package.  A deployment that ships it already (for
+    instance with ``--py-files``) is left alone; otherwise the package is
+    zipped once per application and added with ``addPyFile``, which copies
+    it to every executor, present and future.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_CONF, None) == "true" or spark.conf.get(_SHIPPED_CONF, None) == "true":
+        return
+    py_files = sc.getConf().get("spark.submit.pyFiles", "") or ""
+    if "downside" in py_files:
+        spark.conf.set(_SHIPPED_CONF, "true")
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="downside-lib-")
+    archive = os.path.join(out_dir, "downside.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            if "__pycache__" in root:
+                continue
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")

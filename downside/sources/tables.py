@@ -3,6 +3,8 @@
 Every landed table is one Parquet dataset ``<folder>/<name>.parquet``.  The
 readers pass an explicit schema, so a file written with a drifting type fails
 at read time instead of deep inside a job, and no schema inference runs.
+Landing times are wall-clock values without a zone (``timestamp_ntz``), so
+no session time zone ever shifts them.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ RAW_PRICES = T.StructType(
         T.StructField("ticker", T.StringType()),
         T.StructField("adj_close", T.DoubleType()),
         T.StructField("source_file", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
     ]
 )
 
@@ -33,7 +35,7 @@ UNIVERSE_PAGES = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
         T.StructField("url", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("http_status", T.IntegerType()),
         T.StructField("html", T.StringType()),
     ]
@@ -42,8 +44,8 @@ UNIVERSE_PAGES = T.StructType(
 VENDOR_FRAMES = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
-        T.StructField("requested_at", T.TimestampType()),
-        T.StructField("bar_date", T.TimestampType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("bar_date", T.TimestampNTZType()),
         T.StructField("symbols", T.ArrayType(T.StringType())),
         T.StructField("close", T.ArrayType(T.DoubleType())),
         T.StructField("open", T.ArrayType(T.DoubleType())),
