@@ -60,8 +60,15 @@ def with_labels(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     The event tests the double exactly as computed; an unknown (NULL) or NaN
     forward return is not an event.
     """
-    ahead = F.lead("adj_close", cfg.horizon).over(ticker_window())
-    out = staged.withColumn("future_return_10d", ratio_minus_one(ahead, "adj_close"))
+    w = ticker_window()
+    ahead = F.lead("adj_close", cfg.horizon).over(w)
+    out = staged.withColumns(
+        {
+            "future_return_10d": ratio_minus_one(ahead, "adj_close"),
+            # Date of the row the label looks at, for checks of label overlap.
+            "horizon_date": F.lead("date", cfg.horizon).over(w),
+        }
+    )
     return out.withColumn(
         "risk_event",
         F.when(F.col("future_return_10d") < F.lit(cfg.event_threshold), F.lit(1)).otherwise(F.lit(0)),

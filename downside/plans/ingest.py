@@ -15,6 +15,7 @@ from downside.config import DEFAULT, RiskConfig
 from downside.functions.columns import dots_to_dashes, is_finite_value
 from downside.operators import quality, staging
 from downside.operators.joins import semi_join_keys
+from downside.operators.modeling import with_one_row
 from downside.plans import context
 from downside.sources import load_files, pages, tables, vendor
 from downside.sources.store import input_fingerprint
@@ -95,7 +96,7 @@ def ingest_counts(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAUL
     prices = vendor_universe_prices(tables.vendor_frames(spark, tables_dir), members, cfg.start_date)
     n_tickers = members.agg(F.count(F.lit(1)).alias("n_tickers"))
     n_rows = prices.agg(F.count(F.lit(1)).alias("n_rows"))
-    return n_tickers.crossJoin(n_rows)
+    return with_one_row(n_tickers, n_rows)
 
 
 def scan_prices(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:

@@ -7,7 +7,8 @@ WITH staged AS (
 ret AS (
   SELECT *,
          adj_close / NULLIF(lag(adj_close) OVER w, 0) - 1 AS daily_return,
-         lead(adj_close, 10) OVER w / NULLIF(adj_close, 0) - 1 AS future_return_10d
+         lead(adj_close, 10) OVER w / NULLIF(adj_close, 0) - 1 AS future_return_10d,
+         lead(date, 10) OVER w AS horizon_date
   FROM staged
   WINDOW w AS (PARTITION BY ticker ORDER BY rn)
 ),
@@ -28,7 +29,7 @@ ratios AS (
   FROM feat
 )
 SELECT date, ticker, adj_close, rn, daily_return, vol_20, vol_30, vol_60, ma_20, ma_50, ma_200,
-       price_to_ma50, price_to_ma200, future_return_10d,
+       price_to_ma50, price_to_ma200, future_return_10d, horizon_date,
        CAST(CASE WHEN future_return_10d < -0.05 THEN 1 ELSE 0 END AS INTEGER) AS risk_event,
        rolling_peak,
        adj_close / NULLIF(rolling_peak, 0) - 1 AS drawdown,

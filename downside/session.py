@@ -34,19 +34,22 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only a local session
-    with none set gets a fresh folder of its own; a cluster session without
-    one is an error, since a machine-local folder would not survive the loss
-    of an executor.
+    Reads ``spark.checkpoint.dir`` from the session (the folder itself, not
+    the per-application subfolder Spark makes inside it, so that stored
+    layers outlive the application).  Only a local session with none set
+    gets a fresh folder of its own; a cluster session without one is an
+    error, since a machine-local folder would not survive the loss of an
+    executor.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="downside-ckpt-"))
