@@ -54,6 +54,9 @@ class RiskConfig:
     forest_seed: int = 42
     prediction_threshold: float = 0.5
     start_date: str = "2010-01-01"
+    # Rolling means and deviations from block sums (fast, equal up to
+    # rounding) or from Spark's sliding frames (re-aggregated per row).
+    exact_frames: bool = False
     features: tuple[str, ...] = field(default=FEATURE_COLUMNS)
 
 

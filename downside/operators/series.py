@@ -39,16 +39,101 @@ def trailing(n: int) -> WindowSpec:
     return ticker_window().rowsBetween(-(n - 1), Window.currentRow)
 
 
+def _block_size(cfg: RiskConfig) -> int:
+    from math import gcd
+
+    g = 0
+    for n in cfg.vol_windows + cfg.ma_windows:
+        g = gcd(g, n)
+    return max(g, 1)
+
+
+class _RollingSums:
+    """Sums and counts over the last n rows, built from block sums with ``lag``.
+
+    A level-0 block covers the current row and the ``g - 1`` before it (one
+    small sliding frame).  Each higher level adds ``k`` lagged blocks of the
+    level below into a block ``k`` times longer, so a window of ``n`` rows
+    is a handful of lagged block sums: per row, ``g`` aggregate updates and
+    a few lookups instead of re-aggregating ``n`` rows.  NULL values are
+    skipped and counted apart; NaN and infinities propagate exactly as in a
+    direct sum.
+    """
+
+    def __init__(self, g: int):
+        self.g = g
+        self.w = ticker_window()
+        self.block = self.w.rowsBetween(-(g - 1), Window.currentRow)
+
+    @staticmethod
+    def _lag(name: str, offset: int, w) -> Column:
+        if offset == 0:
+            return F.coalesce(F.col(name), F.lit(0.0))
+        return F.coalesce(F.lag(name, offset).over(w), F.lit(0.0))
+
+    def add(self, df: DataFrame, name: str, value: Column, windows: tuple[int, ...]) -> DataFrame:
+        """Add ``_sum_{name}_{n}`` and ``_cnt_{name}_{n}`` for every n in ``windows``."""
+        g, w = self.g, self.w
+        df = df.withColumns({f"_s{g}_{name}": F.sum(value).over(self.block), f"_c{g}_{name}": F.count(value).over(self.block)})
+        sizes = sorted({n for n in windows})
+        # Levels: g, then the largest divisor chain toward the biggest window.
+        levels = [g]
+        for n in sizes:
+            if n % levels[-1] == 0 and n > levels[-1] and n // levels[-1] <= 5:
+                levels.append(n)
+        have = {g}
+        for lo, hi in zip(levels, levels[1:]):
+            k = hi // lo
+            s = sum((self._lag(f"_s{lo}_{name}", j * lo, w) for j in range(1, k)), self._lag(f"_s{lo}_{name}", 0, w))
+            c = sum((self._lag(f"_c{lo}_{name}", j * lo, w) for j in range(1, k)), self._lag(f"_c{lo}_{name}", 0, w))
+            df = df.withColumns({f"_s{hi}_{name}": s, f"_c{hi}_{name}": c})
+            have.add(hi)
+        out = {}
+        for n in sizes:
+            base = max(b for b in have if n % b == 0)
+            k = n // base
+            s = sum((self._lag(f"_s{base}_{name}", j * base, w) for j in range(1, k)), self._lag(f"_s{base}_{name}", 0, w))
+            c = sum((self._lag(f"_c{base}_{name}", j * base, w) for j in range(1, k)), self._lag(f"_c{base}_{name}", 0, w))
+            out[f"_sum_{name}_{n}"], out[f"_cnt_{name}_{n}"] = s, c
+        return df.withColumns(out)
+
+
 def with_features(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Add return, rolling volatilities, moving averages and trend ratios."""
+    """Add return, rolling volatilities, moving averages and trend ratios.
+
+    Volatility is the sample standard deviation of the non-NULL returns in
+    the last n rows (NULL below two values); a moving average is the mean
+    price of the last n rows.  By default both come from block sums (see
+    ``_RollingSums``): the mean is sum / count and the variance
+    (sum of squares - sum^2 / count) / (count - 1), which for daily returns
+    matches a direct computation to within rounding.  ``exact_frames``
+    switches to Spark's per-row sliding aggregates.
+    """
     w = ticker_window()
     out = staged.withColumn("daily_return", ratio_minus_one("adj_close", F.lag("adj_close").over(w)))
+    g = _block_size(cfg)
     cols: dict[str, Column] = {}
-    for n in cfg.vol_windows:
-        cols[f"vol_{n}"] = F.stddev_samp("daily_return").over(trailing(n))
-    for n in cfg.ma_windows:
-        cols[f"ma_{n}"] = F.avg("adj_close").over(trailing(n))
-    out = out.withColumns(cols)
+    if cfg.exact_frames or g == 1:
+        for n in cfg.vol_windows:
+            cols[f"vol_{n}"] = F.stddev_samp("daily_return").over(trailing(n))
+        for n in cfg.ma_windows:
+            cols[f"ma_{n}"] = F.avg("adj_close").over(trailing(n))
+        out = out.withColumns(cols)
+    else:
+        rs = _RollingSums(g)
+        r = F.col("daily_return")
+        out = rs.add(out, "p", F.col("adj_close"), cfg.ma_windows)
+        out = rs.add(out, "r", r, cfg.vol_windows)
+        out = rs.add(out, "r2", r * r, cfg.vol_windows)
+        for n in cfg.ma_windows:
+            s, c = F.col(f"_sum_p_{n}"), F.col(f"_cnt_p_{n}")
+            cols[f"ma_{n}"] = F.when(c > 0, s / c)
+        for n in cfg.vol_windows:
+            s1, s2, c = F.col(f"_sum_r_{n}"), F.col(f"_sum_r2_{n}"), F.col(f"_cnt_r_{n}")
+            var = (s2 - s1 * s1 / c) / (c - F.lit(1.0))
+            cols[f"vol_{n}"] = F.when(c >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+        out = out.withColumns(cols)
+        out = out.drop(*[c for c in out.columns if c.startswith("_s") or c.startswith("_c")])
     return out.withColumns(
         {f"price_to_ma{n}": F.try_divide(F.col("adj_close"), F.col(f"ma_{n}")) for n in cfg.ratio_windows}
     )

@@ -120,3 +120,20 @@ def var_95_by_ticker(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEF
 def approx_tickers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, staged rows and approximate distinct tickers."""
     return A.approx_tickers_by_year(context.staged(spark, tables_dir))
+
+
+def clean_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """The market summary over cleaned prices: one latest value per key, positive and finite.
+
+    Restatements are applied first (the keyed merge), then NaN, zero and
+    negative prices are dropped; the feature and market definitions are the
+    usual ones, on prices whose keys are already unique and upper-cased.
+    """
+    from downside.functions.columns import is_finite_value
+    from downside.operators.series import price_features
+    from downside.operators.staging import upsert_prices
+    from pyspark.sql import functions as F
+
+    keyed = upsert_prices(context.raw(spark, tables_dir))
+    clean = keyed.where(is_finite_value("adj_close") & (F.col("adj_close") > 0)).select("date", "ticker", "adj_close")
+    return market.market_summary(market.market_metrics(price_features(clean, cfg)), cfg)
