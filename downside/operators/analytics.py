@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from downside.config import FEATURE_COLUMNS
 from downside.functions.columns import is_finite_value, ratio_minus_one
+from downside.operators.series import key_window as series_key_window
 from downside.operators.series import ticker_window
 
 SIGNALS = ("risk_off", "neutral", "risk_on")
@@ -224,6 +225,59 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
 
 
+def event_rate_by_regime_panel(panel: DataFrame) -> DataFrame:
+    """Event rate per regime pair from one window pass, without a join.
+
+    Joining signal rows to dataset rows on (date, ticker) pairs each of the
+    key's j signal rows with its j * k dataset rows.  Per signal row that is
+    j * k rows holding j * e events, where k and e count the key's known
+    labels and their events; all three are aggregates over the key window.
+    """
+    kw = series_key_window()
+    known = F.col("future_return_10d").isNotNull()
+    stats = panel.withColumns(
+        {
+            "_j": F.count(F.lit(1)).over(kw),
+            "_k": F.count(F.when(known, F.lit(1))).over(kw),
+            "_e": F.sum(F.when(known, F.col("risk_event")).otherwise(F.lit(0))).over(kw),
+        }
+    ).where(F.col("date").isNotNull() & F.col("ticker").isNotNull() & (F.col("_k") > 0))
+    agg = stats.groupBy("vol_regime", "trend_regime").agg(
+        F.sum(F.col("_j") * F.col("_k")).cast("long").alias("rows"),
+        F.sum(F.col("_j") * F.col("_e")).cast("long").alias("events"),
+    )
+    return agg.withColumn("event_rate", F.col("events") / F.col("rows"))
+
+
+def signal_outcomes_panel(panel: DataFrame) -> DataFrame:
+    """Outcomes per risk signal from one window pass, without a join.
+
+    Each signal row pairs with the key's label rows whose forward return is
+    finite: k of them, with e events and forward returns summing to s.
+    """
+    kw = series_key_window()
+    finite = is_finite_value("future_return_10d")
+    stats = panel.withColumns(
+        {
+            "_k": F.count(F.when(finite, F.lit(1))).over(kw),
+            "_e": F.sum(F.when(finite, F.col("risk_event")).otherwise(F.lit(0))).over(kw),
+            "_s": F.sum(F.when(finite, F.col("future_return_10d"))).over(kw),
+        }
+    ).where(F.col("date").isNotNull() & F.col("ticker").isNotNull() & (F.col("_k") > 0))
+    agg = stats.groupBy("risk_signal").agg(
+        F.sum("_k").cast("long").alias("rows"),
+        F.sum("_e").cast("long").alias("events"),
+        F.sum("_s").alias("_sum"),
+    )
+    return agg.select(
+        "risk_signal",
+        "rows",
+        "events",
+        (F.col("events") / F.col("rows")).alias("event_rate"),
+        (F.col("_sum") / F.col("rows")).alias("mean_forward_return"),
+    )
+
+
 def event_rate_by_regime(signals: DataFrame, dataset: DataFrame) -> DataFrame:
     joined = _keyed(signals).select("date", "ticker", "vol_regime", "trend_regime").join(
         _keyed(dataset).select("date", "ticker", "risk_event"), ["date", "ticker"]

@@ -209,11 +209,48 @@ def model_dataset(features: DataFrame, labels: DataFrame) -> DataFrame:
     return features.join(known, ["date", "ticker"], "inner").select(*PRICE_FEATURE_COLUMNS, "risk_event")
 
 
+def key_window() -> WindowSpec:
+    """All rows of one (ticker, date) key.
+
+    Clustered by ticker and sorted by (ticker, date, price), the panel
+    already satisfies this window, so it costs neither a shuffle nor a sort.
+    """
+    return Window.partitionBy("ticker", "date")
+
+
+def paired_with_labels(panel: DataFrame, label_fields: tuple[str, ...] = ("risk_event",)) -> DataFrame:
+    """Each keyed panel row once per known label row of its (date, ticker) key.
+
+    This is the inner join of features and known labels on (date, ticker),
+    done inside the window pass: the known label rows of a key are gathered
+    over the key window (a key holds a row per landing of that price, so a
+    handful) and each feature row is repeated once per label row, giving
+    j * k rows for a key seen j times with k known labels.  Rows with a NULL
+    date or ticker never pair, as in an equi-join.
+    """
+    known = F.when(
+        F.col("future_return_10d").isNotNull(), F.struct(*[F.col(c).alias(c) for c in label_fields])
+    )
+    gathered = panel.withColumn("_labels", F.collect_list(known).over(key_window()))
+    keyed = gathered.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
+    return keyed.drop(*label_fields).select("*", F.explode("_labels").alias("_l")).select(
+        "*", *[F.col(f"_l.{c}").alias(c) for c in label_fields]
+    ).drop("_labels", "_l")
+
+
+def model_dataset_from_panel(panel: DataFrame) -> DataFrame:
+    """The model dataset from one window pass: features paired with known labels."""
+    return paired_with_labels(panel).select(*PRICE_FEATURE_COLUMNS, "risk_event")
+
+
 __all__ = [
     "FEATURE_COLUMNS",
     "LABEL_COLUMNS",
     "SIGNAL_COLUMNS",
+    "key_window",
     "model_dataset",
+    "model_dataset_from_panel",
+    "paired_with_labels",
     "price_features",
     "risk_labels",
     "risk_panel",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from downside.config import DEFAULT, RiskConfig
 from downside.operators import analytics as A
 from downside.operators import market
-from downside.operators.series import SIGNAL_COLUMNS
 from downside.plans import context
 
 
@@ -27,7 +26,7 @@ def _summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig) -> DataFrame
 
 def event_rate_by_regime(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Risk-event base rate per (volatility regime, trend regime)."""
-    return A.event_rate_by_regime(_signals(spark, tables_dir, cfg), context.model_dataset(spark, tables_dir, cfg))
+    return A.event_rate_by_regime_panel(context.panel(spark, tables_dir, cfg))
 
 
 def label_base_rate_by_year(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -78,8 +77,7 @@ def drawdown_leaders(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEF
 
 def signal_outcomes(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Event rate and mean forward return per stock risk signal."""
-    p = context.panel(spark, tables_dir, cfg)
-    return A.signal_outcomes(p.select(*SIGNAL_COLUMNS), p.select("date", "ticker", "future_return_10d", "risk_event"))
+    return A.signal_outcomes_panel(context.panel(spark, tables_dir, cfg))
 
 
 def market_regime_episodes(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:

@@ -43,5 +43,5 @@ def panel(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> Da
 
 
 def model_dataset(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    p = panel(spark, tables_dir, cfg)
-    return series.model_dataset(p.select(*series.PRICE_FEATURE_COLUMNS), p.select(*series.LABEL_COLUMNS))
+    """Features paired with known labels on (date, ticker), from one window pass."""
+    return series.model_dataset_from_panel(panel(spark, tables_dir, cfg))

@@ -15,17 +15,17 @@ from pyspark.sql import types as T
 from downside.config import DEFAULT, PRICE_FEATURE_COLUMNS, RiskConfig
 from downside.functions.columns import is_finite_value
 from downside.operators import analytics, modeling, models
-from downside.operators.series import risk_panel
+from downside.operators.series import paired_with_labels, risk_panel
 from downside.plans import context
 
 PREDICTION_COLUMNS = ("date", "ticker", "risk_prob", "risk_pred")
 
 
 def _dataset_with_horizon(spark: SparkSession, tables_dir: str, cfg: RiskConfig) -> DataFrame:
+    """The model dataset with each row's label horizon date, from one window pass."""
     p = risk_panel(context.staged(spark, tables_dir), cfg)
-    features = p.select(*PRICE_FEATURE_COLUMNS)
-    labels = p.where(F.col("future_return_10d").isNotNull()).select("date", "ticker", "risk_event", "horizon_date")
-    return features.join(labels, ["date", "ticker"])
+    paired = paired_with_labels(p, ("risk_event", "horizon_date"))
+    return paired.select(*PRICE_FEATURE_COLUMNS, "risk_event", "horizon_date")
 
 
 def stored_matrix(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
