@@ -15,8 +15,6 @@ counts, then turn those into rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -247,7 +245,3 @@ def split_overlap(matrix: DataFrame, horizon_date: str = "horizon_date") -> Data
 def with_one_row(df: DataFrame, single: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df`` (a broadcast lookup)."""
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(single.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
-def test_size_rows(n: int, test_size: float) -> int:
-    return int(math.ceil(test_size * n))

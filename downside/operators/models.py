@@ -21,6 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,16 @@ def fit_logistic(train: DataFrame, cfg: RiskConfig = DEFAULT, polish_steps: int
     ``train`` has ``features`` (array<double>), ``label`` and ``weight``.
     """
     k = len(cfg.features)
+    # The fit passes over the training rows many times: keep them in memory
+    # (spilling to disk if needed) for the duration of the fit.
+    train = train.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_logistic(train, cfg, k, polish_steps, tol)
+    finally:
+        train.unpersist()
+
+
+def _fit_logistic(train: DataFrame, cfg: RiskConfig, k: int, polish_steps: int, tol: float) -> LogisticFit:
     total_weight = train.agg(F.sum("weight")).first()[0]
     data = train.select(array_to_vector("features").alias("fv"), "label", "weight")
     lr = LogisticRegression(

@@ -87,7 +87,12 @@ def ingest_vendor_prices(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     prices = vendor_universe_prices(tables.vendor_frames(spark, tables_dir), members, cfg.start_date)
     prices = prices.select(*[F.col(f.name).cast(f.dataType) for f in tables.PRICES.fields])
     store = context.layer_store(spark, tables_dir)
-    return store.replace_and_read(prices, "raw_market_prices", allow_empty=False)
+    stored = store.replace_and_read(prices, "raw_market_prices", allow_empty=False)
+    report = with_one_row(
+        members.agg(F.count(F.lit(1)).alias("n_tickers")), stored.agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    store.replace(report, "ingest_report")
+    return stored
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -222,10 +227,7 @@ def load_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             ("loaded_prices", good.select(*[F.col(f.name).cast(f.dataType) for f in tables.PRICES.fields])),
             ("load_quarantine", load_files.malformed_rows(parsed)),
         ):
-            cur = store.current_version(name)
-            if not (cur == digest and store.is_complete(name, digest)):
-                if not store.is_complete(name, digest):
-                    store.replace(df, name, version=digest)
+            store.replace_once(df, name, digest)
         return good
     finally:
         parsed.unpersist()

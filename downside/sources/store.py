@@ -119,6 +119,21 @@ class LayerStore:
             raise FileNotFoundError(f"layer {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(self.version_dir(name, version))
 
+    def done_for(self, name: str, digest: str) -> bool:
+        """Whether the current version of ``name`` was written, completely, for input ``digest``."""
+        cur = self.current_version(name)
+        return cur is not None and cur.startswith(digest + ".") and self.is_complete(name, cur)
+
+    def replace_once(self, df: DataFrame, name: str, digest: str, **kwargs) -> str:
+        """Replace ``name`` unless its current version already came from input ``digest``.
+
+        A write that stopped part-way left only an unreferenced folder, so the
+        next call writes a fresh version; a finished one is kept as it is.
+        """
+        if self.done_for(name, digest):
+            return self.current_version(name)
+        return self.replace(df, name, version=f"{digest}.{uuid.uuid4().hex[:8]}", **kwargs)
+
     def replace_and_read(self, df: DataFrame, name: str, **kwargs) -> DataFrame:
         version = self.replace(df, name, **kwargs)
         return self.read(name, version)
