@@ -145,7 +145,9 @@ def fit_forest(train: DataFrame, cfg: RiskConfig = DEFAULT, trees: int | None =
         subsamplingRate=1.0,
         seed=cfg.forest_seed,
     )
-    return rf.fit(ordered)
+    # A copy drops the training summary, which holds the session and would
+    # otherwise travel with every scoring task.
+    return rf.fit(ordered).copy()
 
 
 def score_forest(rows: DataFrame, model, cfg: RiskConfig = DEFAULT) -> DataFrame:

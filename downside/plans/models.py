@@ -17,6 +17,8 @@ from downside.functions.columns import is_finite_value
 from downside.operators import analytics, modeling, models
 from downside.operators.series import paired_with_labels, risk_panel
 from downside.plans import context
+from downside.sources import tables
+from downside.sources.store import input_fingerprint
 
 PREDICTION_COLUMNS = ("date", "ticker", "risk_prob", "risk_pred")
 
@@ -29,13 +31,22 @@ def _dataset_with_horizon(spark: SparkSession, tables_dir: str, cfg: RiskConfig)
 
 
 def stored_matrix(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Build the training matrix (with each row's label horizon date), store it, read it back."""
+    """The training matrix (with each row's label horizon date), stored and read back.
+
+    The stored matrix is keyed by a digest of the raw files and the
+    configuration: model jobs over unchanged input share one build, and a
+    changed input rebuilds it.
+    """
     store = context.layer_store(spark, tables_dir)
+    digest = input_fingerprint(spark, tables.table_path(tables_dir, "raw_prices"), extra=repr(cfg))
     keep = ("horizon_date",)
-    rows = store.replace_and_read(
-        modeling.model_rows(_dataset_with_horizon(spark, tables_dir, cfg), cfg, keep=keep), "model_rows"
-    )
-    return store.replace_and_read(modeling.training_matrix(rows, cfg, keep=keep), "training_matrix")
+    if not store.done_for("training_matrix", digest):
+        store.replace_once(
+            modeling.model_rows(_dataset_with_horizon(spark, tables_dir, cfg), cfg, keep=keep), "model_rows", digest
+        )
+        rows = store.read("model_rows")
+        store.replace_once(modeling.training_matrix(rows, cfg, keep=keep), "training_matrix", digest)
+    return store.read("training_matrix")
 
 
 def training_matrix(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:

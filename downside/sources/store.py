@@ -95,21 +95,11 @@ class LayerStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if not allow_empty:
-            # Count while writing: one pass over the data, no extra job.
-            from pyspark.sql import Observation
-            from pyspark.sql import functions as F
-
-            obs = Observation(f"rows_{name}")
-            df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            writer = df.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(target)
-            if obs.get["rows"] == 0:
-                raise ValueError(f"refusing to replace layer {name!r} with an empty result")
-        else:
-            writer.parquet(target)
+        writer.parquet(target)
+        if not allow_empty and self.spark.read.schema(df.schema).parquet(target).count() == 0:
+            # Counting written Parquet files reads only their footers.  The
+            # new version stays unreferenced, so the current one is kept.
+            raise ValueError(f"refusing to replace layer {name!r} with an empty result")
         self._set_pointer(name, version)
         return version
 

@@ -175,7 +175,7 @@ def _stream_buckets(spark: SparkSession, tables_dir: str, name: str, on_batch) -
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = buckets.append(batch, f"b{batch_id:09d}")
         if touched:
-            on_batch(buckets, touched, batch.sparkSession)
+            on_batch(buckets, touched, batch)
 
     _run(_landed(spark, tables_dir, "raw_prices").writeStream.foreachBatch(handle), f"{root}/checkpoint")
     return buckets
@@ -184,24 +184,22 @@ def _stream_buckets(spark: SparkSession, tables_dir: str, name: str, on_batch) -
 def stream_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Keep the per-date market summary current as rows land, late rows included.
 
-    Per micro-batch: recompute the features of the touched ticker buckets,
-    find the dates whose feature rows may have changed (from each touched
-    ticker's earliest new date on), and re-aggregate the summary for the
-    years holding those dates, replacing those year partitions.
+    Per micro-batch: recompute the features of the touched ticker buckets;
+    a new row can change its ticker's later rows only, so the dates that
+    may change are those from the batch's earliest date on, plus the
+    NULL-date group (which sorts last).  The summary is re-aggregated for
+    the years holding those dates and those year partitions are replaced.
     """
     summary_path = f"{_root(spark, tables_dir, 'market_summary')}/summary"
 
-    def on_batch(buckets: TickerBuckets, touched: list[int], session: SparkSession) -> None:
+    def on_batch(buckets: TickerBuckets, touched: list[int], batch: DataFrame) -> None:
         hist = buckets.history(touched, tables.RAW_PRICES)
         buckets.rewrite("features", _bucket_features(hist, cfg))
+        first_year = batch.agg(F.min(F.year("date"))).first()[0]
         feats = buckets.read("features")
-        years = sorted(
-            (r[0] for r in feats.select(F.year("date").alias("y")).distinct().collect()),
-            key=lambda y: (y is None, y),
-        )
-        affected = F.year("date").isin([y for y in years if y is not None])
-        if any(y is None for y in years):
-            affected = affected | F.col("date").isNull()
+        affected = F.col("date").isNull()
+        if first_year is not None:
+            affected = affected | (F.year("date") >= F.lit(first_year))
         summary = market.market_summary(market.market_metrics(feats.where(affected)), cfg)
         (
             summary.withColumn("year", F.year("date"))
@@ -226,7 +224,7 @@ def stream_risk_alerts(spark: SparkSession, tables_dir: str, cfg: RiskConfig = D
     row disappears and a replayed batch cannot duplicate one.
     """
 
-    def on_batch(buckets: TickerBuckets, touched: list[int], session: SparkSession) -> None:
+    def on_batch(buckets: TickerBuckets, touched: list[int], batch: DataFrame) -> None:
         hist = buckets.history(touched, tables.RAW_PRICES)
         buckets.rewrite("alerts", risk_off_alerts(series.risk_signals(stage_prices(hist), cfg)))
 
@@ -270,7 +268,7 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     coef = {r["term"]: r["coefficient"] for r in store.read(name).collect()}
     fit = models.LogisticFit(tuple(coef[t] for t in cfg.features), coef["intercept"], cfg.features)
 
-    def on_batch(buckets: TickerBuckets, touched: list[int], session: SparkSession) -> None:
+    def on_batch(buckets: TickerBuckets, touched: list[int], batch: DataFrame) -> None:
         hist = buckets.history(touched, tables.RAW_PRICES)
         feats = _bucket_features(hist, cfg)
         complete = F.col("date").isNotNull() & F.col("ticker").isNotNull()

@@ -41,3 +41,29 @@ def test_alerts_and_summary_follow_batch(spark, small, fresh_store):
     alerts = jobs.stream_risk_alerts(spark, small)
     batch = jobs.risk_off_alerts(context.signals(spark, small))
     assert_same_rows(spark_frame(alerts), spark_frame(batch))
+
+
+def _two_landings(spark, small) -> str:
+    """A folder whose raw price table landed as two files, the second holding late rows."""
+    import os
+    import time
+
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="downside-test-landing-")
+    table = pq.read_table(f"{small}/raw_prices.parquet")
+    cut = table.column("loaded_at").to_pandas() <= "2018-01-01"
+    pq.write_table(table.filter(cut.to_numpy()), os.path.join(folder, "raw_prices.parquet.1"))
+    time.sleep(1.1)
+    pq.write_table(table.filter((~cut).to_numpy()), os.path.join(folder, "raw_prices.parquet.2"))
+    return folder
+
+
+def test_late_rows_in_a_later_batch_revise_earlier_results(spark, small, fresh_store):
+    from downside.plans import layers
+
+    folder = _two_landings(spark, small)
+    summary = spark_frame(jobs.stream_market_summary(spark, folder))
+    assert_same_rows(summary, spark_frame(layers.market_summary_view(spark, small)))
+    alerts = spark_frame(jobs.stream_risk_alerts(spark, folder))
+    assert_same_rows(alerts, spark_frame(jobs.risk_off_alerts(context.signals(spark, small))))
