@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from downside.config import DEFAULT, RiskConfig
 from downside.functions.columns import dots_to_dashes, is_finite_value
 from downside.operators import quality, staging
-from downside.operators.joins import semi_join_keys
+from downside.operators.joins import anti_join_keys, semi_join_keys
 from downside.operators.modeling import with_one_row
 from downside.plans import context
 from downside.sources import load_files, pages, tables, vendor
@@ -156,7 +156,8 @@ def upsert_raw_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, files = "raw_prices_keyed", "raw_prices_keyed_files"
     current = store.read(table) if store.current_version(table) else None
     applied = store.read(files) if store.current_version(files) else None
-    new = landed if applied is None else landed.join(applied, "source_file", "left_anti")
+    # One row per landing file: a small list, broadcast after a size check.
+    new = landed if applied is None else anti_join_keys(landed, F.col("source_file"), applied, "source_file")
     merged = staging.upsert_prices(new, current)
     version = store.replace(merged, table)
     done = new.select("source_file").distinct()
