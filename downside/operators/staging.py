@@ -74,5 +74,6 @@ def prices_as_of(raw: DataFrame, as_of: str) -> DataFrame:
     The ``loaded_at`` filter reaches the Parquet scan, so only row groups
     landed by then are read.
     """
-    cutoff = F.lit(as_of).cast("timestamp")
+    # Landing times carry no zone; so does the cut-off, whatever the session zone.
+    cutoff = F.lit(as_of).cast("timestamp_ntz")
     return upsert_prices(raw.where(F.col("loaded_at") <= cutoff))

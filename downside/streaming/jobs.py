@@ -152,10 +152,14 @@ def incremental_feature_refresh(spark: SparkSession, tables_dir: str, cfg: RiskC
     if store.current_version(marker_name):
         marker = store.read(marker_name).first()["last_loaded_at"]
     raw = tables.raw_prices(spark, tables_dir)
-    new = raw if marker is None else raw.where(F.col("loaded_at") > F.lit(marker))
+    def ntz(value) -> F.Column:
+        # Zone-less literal from the wall-clock text, so the session zone never shifts it.
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+    new = raw if marker is None else raw.where(F.col("loaded_at") > ntz(marker))
     upto = new.agg(F.max("loaded_at").alias("m")).first()["m"]
     if upto is not None:
-        new = new.where(F.col("loaded_at") <= F.lit(upto))
+        new = new.where(F.col("loaded_at") <= ntz(upto))
         refresh_feature_buckets(buckets, new, upto.strftime("%Y%m%dT%H%M%S%f"), cfg)
         schema = T.StructType([T.StructField("last_loaded_at", T.TimestampNTZType())])
         store.replace(spark.createDataFrame([(upto,)], schema), marker_name)
