@@ -49,17 +49,25 @@ class LogisticFit:
 
 
 def _newton_sums(train: DataFrame, fit: LogisticFit, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted log-loss gradient and Hessian at ``fit``, from one aggregation pass."""
+    """Weighted log-loss gradient and Hessian at ``fit``, from one aggregation pass.
+
+    The per-row terms (features, residual, curvature) are projected once, so
+    the 65 sums reuse them instead of re-evaluating the sigmoid in each.
+    """
     p = fit.probability()
-    x = [F.lit(1.0)] + [F.col("features")[i] for i in range(k)]
     w, y = F.col("weight"), F.col("label").cast("double")
-    r = w * (p - y)
-    s = w * p * (F.lit(1.0) - p)
+    rows = train.select(
+        *[F.col("features")[i].alias(f"x{i + 1}") for i in range(k)],
+        (w * (p - y)).alias("r"),
+        (w * p * (F.lit(1.0) - p)).alias("s"),
+    )
+    x = [F.lit(1.0)] + [F.col(f"x{i + 1}") for i in range(k)]
+    r, s = F.col("r"), F.col("s")
     aggs = [F.sum(r * x[j]).alias(f"g{j}") for j in range(k + 1)]
     for a in range(k + 1):
         for b in range(a, k + 1):
             aggs.append(F.sum(s * x[a] * x[b]).alias(f"h{a}_{b}"))
-    row = train.agg(*aggs).first()
+    row = rows.agg(*aggs).first()
     g = np.array([row[f"g{j}"] for j in range(k + 1)], dtype=float)
     h = np.zeros((k + 1, k + 1))
     for a in range(k + 1):
