@@ -126,3 +126,34 @@ def test_layout_schema_is_fixed(spark, small, fresh_store):
     assert [f.name for f in out.schema.fields] == ["date", "ticker", "adj_close", "source_file", "loaded_at"]
     assert isinstance(out.schema["loaded_at"].dataType, T.TimestampNTZType)
     assert out.count() == spark.read.parquet(f"{small}/raw_prices.parquet").count()
+
+
+def test_ingest_refuses_an_empty_replacement(spark, small, fresh_store):
+    import os
+    import shutil
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from downside.plans import context, ingest
+
+    folder = tempfile.mkdtemp(prefix="downside-test-ingest-")
+    shutil.copy(f"{small}/vendor_frames.parquet", os.path.join(folder, "vendor_frames.parquet"))
+    shutil.copy(f"{small}/universe_pages.parquet", os.path.join(folder, "universe_pages.parquet"))
+    first = ingest.ingest_vendor_prices(spark, folder).count()
+    assert first > 0
+    # Made-up replacement pages: none carries a member table, so the universe is empty.
+    empty_pages = pa.table(
+        {
+            "page_id": pa.array([1], pa.int64()),
+            "url": ["u"],
+            "fetched_at": pa.array([dt.datetime(2025, 12, 1)], pa.timestamp("us")),
+            "http_status": pa.array([200], pa.int32()),
+            "html": ["<p>no members today</p>"],
+        }
+    )
+    pq.write_table(empty_pages, os.path.join(folder, "universe_pages.parquet"))
+    with pytest.raises(ValueError):
+        ingest.ingest_vendor_prices(spark, folder)
+    assert context.layer_store(spark, folder).read("raw_market_prices").count() == first
