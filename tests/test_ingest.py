@@ -157,3 +157,13 @@ def test_ingest_refuses_an_empty_replacement(spark, small, fresh_store):
     with pytest.raises(ValueError):
         ingest.ingest_vendor_prices(spark, folder)
     assert context.layer_store(spark, folder).read("raw_market_prices").count() == first
+
+
+def test_upsert_job_rerun_applies_nothing_twice(spark, small, fresh_store):
+    from downside.plans import ingest
+    from tests.compare import assert_same_rows, spark_frame
+
+    first = spark_frame(ingest.upsert_raw_prices(spark, small))
+    second = spark_frame(ingest.upsert_raw_prices(spark, small))
+    assert_same_rows(second, first)
+    assert_same_rows(first, spark_frame(ingest.keyed_prices(spark, small)))
