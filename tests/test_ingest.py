@@ -167,3 +167,30 @@ def test_upsert_job_rerun_applies_nothing_twice(spark, small, fresh_store):
     second = spark_frame(ingest.upsert_raw_prices(spark, small))
     assert_same_rows(second, first)
     assert_same_rows(first, spark_frame(ingest.keyed_prices(spark, small)))
+
+
+def test_layout_lets_reads_skip_data(spark, small, fresh_store):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from downside.plans import context, ingest
+
+    ingest.layout_raw_prices(spark, small)
+    store = context.layer_store(spark, small)
+    folder = store.version_dir("raw_prices_by_year", store.current_version("raw_prices_by_year"))
+    local = folder.replace("file:", "")
+    files = glob.glob(f"{local}/year=*/*.parquet")
+    one_year = [f for f in files if "/year=2015/" in f]
+    assert 0 < len(one_year) < len(files) / 4
+    # Row-group statistics: a one-ticker read can skip most row groups.
+    groups = []
+    for f in files:
+        meta = pq.ParquetFile(f).metadata
+        col = meta.schema.names.index("ticker")
+        for i in range(meta.num_row_groups):
+            st = meta.row_group(i).column(col).statistics
+            if st is not None and st.has_min_max:
+                groups.append((st.min, st.max))
+    hits = [g for g in groups if g[0] <= "EHZL" <= g[1]]
+    assert groups and len(hits) < len(groups) / 2
