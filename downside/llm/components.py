@@ -18,22 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     it when it is skewed.  Nodes linked only with themselves are left out.
     """
     links = cut(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while True:
+    before = None
+    while (now := links.agg(F.count("*"), F.sum(F.hash("a", "b"))).first()) != before:
+        before = now
         both = links.union(links.select("b", "a"))
         least = cut(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        links_up = cut(larger.distinct())
-        least = cut(links_up.groupBy("a").agg(F.min("b").alias("root")))
-        smaller = links_up.join(least, "a")
-        step = cut(
-            smaller.where("b <> root")
-            .select(F.col("b").alias("a"), F.col("root").alias("b"))
-            .union(least.select("a", F.col("root").alias("b")))
-            .distinct()
-        )
-        same = step.count() == links.count() and step.exceptAll(links).isEmpty()
-        links = step
-        if same:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            )
+        raised = cut(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")))
+        least = cut(raised.groupBy("a").agg(F.min("b").alias("root")))
+        others = raised.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        links = cut(least.select("a", F.col("root").alias("b")).union(others).distinct())
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)

@@ -83,9 +83,12 @@ def _expand(size: int):
 
 
 def _alike(percent: int) -> Column:
-    """Whether the full sets of ``x`` and ``y`` are similar enough; sizes that rule it out are seen first."""
-    x, y = F.size("x.shingles"), F.size("y.shingles")
-    shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    """Whether two sets, each told by how it differs from the same third set, are similar enough.
+
+    Sizes that rule it out are looked at first.
+    """
+    x, y = (F.col(f"{side}.size") - F.size(f"{side}.without") + F.size(f"{side}.extra") for side in "xy")
+    shared = F.col("x.size") - F.size(F.array_union("x.without", "y.without")) + F.size(F.array_intersect("x.extra", "y.extra"))
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * shared >= percent * (x + y))
 
 
@@ -107,8 +110,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pair that agrees in ``LEAST_MATCHES`` coordinates also meets among the
     rarest few of those that either class shares with anyone, so only these
     are joined.  Members of a posting are first held against its earliest
-    one; only where this leaves several groups are the others paired, across
-    groups.  Every link is confirmed on the full sets.
+    one, which is linked if the full sets are similar enough.  Only where this
+    leaves several groups are members paired across groups; each is then told
+    by its differences from the earliest one, which are few for near copies
+    and give the exact similarity of any two.
     """
     docs = docs.select("doc_id", "text")
     signed = cut(docs.mapInArrow(_sign(shingle_words), "doc_id long, n_shingles long, digest long, signature array<long>"))
@@ -137,21 +142,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signs = classes.select("digest", "signature")
     sets = cut(sets.dropDuplicates(["digest"]).join(signs, "digest"))
 
-    agree = F.size(F.array_intersect("x.signature", "y.signature")) >= LEAST_MATCHES
-    near = cut(
-        pairs.where("digest <> hub")
-        .join(sets.withColumnRenamed("digest", "d"), F.col("digest") == F.col("d"))
-        .select("hub", F.struct(F.col("digest"), "signature", "shingles").alias("x"))
-        .join(sets.select(F.col("digest").alias("h"), F.struct("signature", "shingles").alias("y")), (F.col("hub") == F.col("h")) & agree & _alike(percent))
-        .select(F.col("x.digest").alias("a"), F.col("hub").alias("b"))
+    x = sets.select(F.col("digest").alias("d"), F.struct("signature", "shingles").alias("x"))
+    y = sets.select(F.col("digest").alias("h"), F.struct("signature", "shingles").alias("y"))
+    held = pairs.join(x, F.col("digest") == F.col("d")).join(y, F.col("hub") == F.col("h"))
+    held = cut(
+        held.select(
+            "digest",
+            "hub",
+            (F.size(F.array_intersect("x.signature", "y.signature")) >= LEAST_MATCHES).alias("agree"),
+            F.size("y.shingles").alias("size"),
+            F.array_except("y.shingles", "x.shingles").alias("without"),
+            F.array_except("x.shingles", "y.shingles").alias("extra"),
+        )
     )
-    groups = cut(near.groupBy(F.col("a").alias("digest")).agg(F.min("b").alias("joined")))
-    grouped = cut(posted.join(groups, "digest", "left").select("key", "digest", F.coalesce("joined", "digest").alias("label")))
-    open_keys = cut(grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key"))
-    rest = grouped.join(open_keys, "key").join(sets, "digest")
-    x = rest.select("key", F.struct("digest", "label", "signature", "shingles").alias("x"))
-    y = rest.select(F.col("key").alias("other"), F.struct("digest", "label", "signature", "shingles").alias("y"))
-    across = x.join(y, (F.col("key") == F.col("other")) & (F.col("x.label") < F.col("y.label")) & agree & _alike(percent))
+    apart = F.size("without") + F.size("extra")
+    near = held.where(F.col("agree") & (F.col("digest") != F.col("hub")) & (100 * apart <= (100 - percent) * (F.col("size") + F.size("extra"))))
+    near = cut(near.select(F.col("digest").alias("a"), F.col("hub").alias("b")))
+    joined = cut(near.groupBy(F.col("a").alias("digest")).agg(F.min("b").alias("group")))
+    above = joined.select(F.col("digest").alias("group"), F.col("group").alias("further"))
+    joined = joined.join(above, "group", "left").select("digest", F.coalesce("further", "group").alias("group"))
+    grouped = cut(posted.join(joined, "digest", "left").select("key", "digest", F.coalesce("group", "digest").alias("label")))
+    split = cut(grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key"))
+    rest = grouped.join(split.join(hubs, "key"), "key").join(held.drop("agree"), ["digest", "hub"])
+    x = rest.select("key", F.struct("digest", "label", "size", "without", "extra").alias("x"))
+    y = rest.select(F.col("key").alias("other"), F.struct("digest", "label", "size", "without", "extra").alias("y"))
+    across = x.join(y, (F.col("key") == F.col("other")) & (F.col("x.label") < F.col("y.label")) & _alike(percent))
     links = near.union(across.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))
 
     roots = connected_components(links)
