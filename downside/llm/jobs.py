@@ -3,11 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from downside.llm.bpe import decode, encode, read_vocabulary
+from downside.llm.mixing import mix_sources
 from downside.llm.near_duplicates import near_duplicates
+from downside.llm.quality import fit_quality, score_quality
+from downside.llm.repeated_text import repeated_passages
+from downside.llm.samples import held_out
 from downside.llm.shared import table
+from downside.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share 80% of their four-word shingles, and which one to keep."""
     return near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that repeat earlier text, with their offsets."""
+    return repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from each document."""
+    return mix_sources(table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of every document's BPE ids and of the text decoded from them."""
+    vocabulary = read_vocabulary()
+    decoded = decode(encode(table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def _judged(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, learnt from labels outside the held-out fifth."""
+    docs = table(spark, tables_dir, "documents")
+    return _judged(score_toxicity(docs, fit_toxicity(docs, table(spark, tables_dir, "labels"))), 0.5)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from labels outside the held-out fifth."""
+    docs = table(spark, tables_dir, "documents")
+    return _judged(score_quality(docs, fit_quality(docs, table(spark, tables_dir, "labels"))), 0.3)
