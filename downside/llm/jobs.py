@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downside.llm.bpe import decode, encode, read_vocabulary
+from downside.llm.licenses import scan_licenses
 from downside.llm.mixing import mix_sources
 from downside.llm.near_duplicates import near_duplicates
 from downside.llm.quality import fit_quality, score_quality
 from downside.llm.repeated_text import repeated_passages
+from downside.llm.repetition import repetition
 from downside.llm.samples import held_out
 from downside.llm.shared import table
 from downside.llm.toxicity import fit_toxicity, score_toxicity
+from downside.llm.vector_search import top_matches
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +59,24 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score, learnt from labels outside the held-out fifth."""
     docs = table(spark, tables_dir, "documents")
     return _judged(score_quality(docs, fit_quality(docs, table(spark, tables_dir, "labels"))), 0.3)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product of whole-number components."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    infinite = F.lit(float("inf"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinite))
+    # floor() would hold large components at the limits of 64 bits
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < 1e15, F.floor(x * 256).cast("double")).otherwise(x * 256))
+    vectors = vectors.where(finite).select("vec_id", whole.alias("values"))
+    return top_matches(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def repetitive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's repetition measures and whether the rules keep it."""
+    return repetition(table(spark, tables_dir, "documents"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License mentions of every document."""
+    return scan_licenses(table(spark, tables_dir, "documents"))

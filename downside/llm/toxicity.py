@@ -126,20 +126,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     return model._replace(bias=bias)
 
 
+def _scores(model: Model, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """First row and scores of each run of texts; each feature counts once per text."""
+    weights, bias = model
+    for first, count, rows, buckets in _features(texts):
+        weighty = weights[buckets] != 0
+        pairs = np.unique(rows[weighty] * BUCKETS + buckets[weighty])
+        sums = np.bincount(pairs // BUCKETS, weights[pairs % BUCKETS], count) + bias
+        yield first, 1 / (1 + np.exp(-sums))
+
+
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole ``text``, one row per input row.
 
-    Each feature counts once per text.  Null and empty texts score the model's bias alone.
+    Null and empty texts score the model's bias alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers, whatever the corpus
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value
         for batch in batches:
-            for first, count, rows, buckets in _features(batch.column(1)):
-                weighty = weights[buckets] != 0
-                pairs = np.unique(rows[weighty] * BUCKETS + buckets[weighty])
-                sums = np.bincount(pairs // BUCKETS, weights[pairs % BUCKETS], count) + bias
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, count), pa.array(1 / (1 + np.exp(-sums)))], ["doc_id", "score"])
+            for first, scores in _scores(shared.value, batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(scores)), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(task, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose ``text`` scores under ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, scores in _scores(shared.value, batch.column(text)):
+                yield batch.slice(first, len(scores)).filter(pa.array(scores < least))
+
+    return docs.mapInArrow(task, docs.schema)
