@@ -1,6 +1,6 @@
 """Signatures of software and content licenses.
 
-One line per family: the label, the keyword without which no signature can
+One line per family: the label, the words without which no signature can
 match, the versions it comes in (``-`` for none), and a pattern for its words.
 Patterns see words in lower case with one space between them and without
 punctuation, so "GPL-3.0" reads ``gpl 3 0``.  In label and pattern, ``@`` stands
@@ -35,12 +35,12 @@ gfdl | documentation | - | (?:gnu )?free documentation licen[cs]e
 apache-@ | apache | 1.0 1.1 2.0 2 | apache (?:software )?licen[cs]e (?:v|version )?@
 apache-@ | apache | 1.0 1.1 2.0 2 | apache @
 apache | apache | - | apache (?:software )?licen[cs]e
-cc-by-nc-nd-@ | nd | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nc nd @
-cc-by-nc-sa-@ | sa | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nc sa @
-cc-by-nc-@ | nc | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nc @
-cc-by-nd-@ | nd | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nd @
-cc-by-sa-@ | sa | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by sa @
-cc-by-@ | by | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by @
+cc-by-nc-nd-@ | by nc nd @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nc nd @
+cc-by-nc-sa-@ | by nc sa @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nc sa @
+cc-by-nc-@ | by nc @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nc @
+cc-by-nd-@ | by nd @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nd @
+cc-by-sa-@ | by sa @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by sa @
+cc-by-@ | by @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by @
 cc-by-nc-nd-@ | noderivatives | 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial no ?deriv(?:ative)?s @
 cc-by-nc-nd-@ | noderivs | 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial noderivs @
 cc-by-nc-sa-@ | sharealike | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial share ?alike @
@@ -48,12 +48,13 @@ cc-by-nc-@ | noncommercial | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution
 cc-by-nd-@ | noderivatives | 2.0 2.5 3.0 4.0 | creative commons attribution noderivatives @
 cc-by-sa-@ | sharealike | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution share ?alike @
 cc-by-@ | attribution | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution @
-cc-by-nc-nd | nd | - | (?:cc|creative commons) by nc nd
-cc-by-nc-sa | sa | - | (?:cc|creative commons) by nc sa
-cc-by-nc | nc | - | (?:cc|creative commons) by nc
-cc-by-nd | nd | - | (?:cc|creative commons) by nd
-cc-by-sa | sa | - | (?:cc|creative commons) by sa
-cc-by | by | - | (?:cc|creative commons) by
+cc-by-nc-nd | by nc nd | - | (?:cc|creative commons) by nc nd
+cc-by-nc-sa | by nc sa | - | (?:cc|creative commons) by nc sa
+cc-by-nc | by nc | - | (?:cc|creative commons) by nc
+cc-by-nd | by nd | - | (?:cc|creative commons) by nd
+cc-by-sa | by sa | - | (?:cc|creative commons) by sa
+cc-by | cc by | - | cc by
+cc-by | commons by | - | creative commons by
 cc-by | attribution | - | creative commons attribution
 cc0-@ | cc0 | 1.0 | cc0 @
 cc0 | cc0 | - | cc0

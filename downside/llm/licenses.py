@@ -10,7 +10,7 @@ from downside.llm.license_rules import Rule, license_rules
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 """Plain mentions: every place where the words stand one after another counts."""
 
-GATES = ("licen", "gpl", " by ", "cc0", "permission", "redistribution", "public domain", "all rights reserved", "proprietary", "apache", "bsd", " mpl ", " epl ", "cddl", "eupl", "creative commons")
+GATES = ("licen", "gpl", "cc by ", "cc0", "wtfpl", "permission", "redistribution", "public domain", "all rights reserved", "proprietary", "apache", "bsd", " mpl ", " epl ", "cddl", "eupl", "creative commons")
 """No phrase or signature matches a text that holds none of these."""
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -19,7 +19,9 @@ SURE_WORDS = 5
 
 def spaced_words(text: Column) -> Column:
     """The words of ``text``, A-Z in lower case, with a space before and after each; a null text has none."""
-    lower = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
+    text = F.coalesce(text, F.lit(""))
+    # lower() is faster, but turns these two into ASCII letters
+    lower = F.when(text.rlike("[\u0130\u212A]"), F.translate(text, UPPER, LOWER)).otherwise(F.lower(text))
     return F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
 
 
@@ -69,7 +71,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     for word in GATES:
         gate = gate | F.contains("spaced", F.lit(word))
     gated = spaced.select("doc_id", (_spaces(F.col("spaced")) - 1).alias("n_words"), F.when(gate, F.col("spaced")).alias("text"))
-    keywords = [F.when(F.contains("text", F.lit(word)), F.lit(word)) for word in dict.fromkeys(r.keyword for r in rules)]
+    keywords = [F.when(F.contains("text", F.lit(f" {word}")), F.lit(word)) for word in dict.fromkeys(r.keyword for r in rules)]
     matched = gated.select(
         "*",
         F.when(F.col("text").isNotNull(), F.regexp_extract_all("text", F.lit(phrase), F.lit(0))).alias("places"),
