@@ -130,13 +130,14 @@ def score_logistic(rows: DataFrame, fit: LogisticFit, cfg: RiskConfig = DEFAULT)
 def fit_forest(train: DataFrame, cfg: RiskConfig = DEFAULT, trees: int | None = None):
     """Weighted random forest: Gini, bootstrap, sqrt(9) = 3 features per split, fixed seed.
 
-    The training rows are range-partitioned and sorted on a full key first,
-    so the same data always reaches the learner in the same partitions and
-    order, which is what makes a seeded forest repeatable.
+    The training rows are hash-partitioned and sorted on a full key first, so
+    the same data always reaches the learner in the same partitions and
+    order, which is what makes a seeded forest repeatable.  (Range bounds
+    would be sampled anew in each fit.)
     """
     parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        train.repartitionByRange(parts, "date", "ticker")
+        train.repartition(parts, "date", "ticker")
         .sortWithinPartitions("date", "ticker", "label", "features")
         .select(array_to_vector("features").alias("fv"), "label", "weight")
     )

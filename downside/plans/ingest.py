@@ -18,7 +18,6 @@ from downside.operators.joins import anti_join_keys, semi_join_keys
 from downside.operators.modeling import with_one_row
 from downside.plans import context
 from downside.sources import load_files, pages, tables, vendor
-from downside.sources.store import input_fingerprint
 
 AS_OF = "2020-01-01 00:00:00"
 
@@ -147,20 +146,21 @@ def layout_raw_prices(spark: SparkSession, tables_dir: str, files_per_year: int
 def upsert_raw_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge landed raw rows into the keyed price table; the latest landing wins.
 
-    Landing files already merged (listed beside the table) are skipped, so
-    a rerun after a stop does not apply a file twice; the merge is a max per
-    key, so even a repeated file would leave the table unchanged.
+    Input files already merged, told by path and change time and listed beside
+    the table, are skipped.  A file that has grown since is read again as a
+    whole; the merge is a max per key, so rows merged before change nothing.
     """
     store = context.layer_store(spark, tables_dir)
-    landed = tables.raw_prices(spark, tables_dir)
-    table, files = "raw_prices_keyed", "raw_prices_keyed_files"
+    version_of_file = F.concat_ws("@", "_metadata.file_path", F.col("_metadata.file_modification_time").cast("string"))
+    landed = tables.raw_prices(spark, tables_dir).select("*", version_of_file.alias("input_file"))
+    table, files = "raw_prices_keyed", "raw_prices_keyed_inputs"
     current = store.read(table) if store.current_version(table) else None
     applied = store.read(files) if store.current_version(files) else None
-    # One row per landing file: a small list, broadcast after a size check.
-    new = landed if applied is None else anti_join_keys(landed, F.col("source_file"), applied, "source_file")
-    merged = staging.upsert_prices(new, current)
+    # One row per input file: a small list, broadcast after a size check.
+    new = landed if applied is None else anti_join_keys(landed, F.col("input_file"), applied, "input_file")
+    merged = staging.upsert_prices(new.drop("input_file"), current)
     version = store.replace(merged, table)
-    done = new.select("source_file").distinct()
+    done = new.select("input_file").distinct()
     if applied is not None:
         done = done.unionByName(applied).distinct()
     store.replace(done, files, version=version)
@@ -215,20 +215,20 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse landed CSV lines; store good rows and quarantined lines; return the good rows.
 
-    Good rows are added to the loaded price table (three fixed columns) and
-    malformed lines to the quarantine, both as versions named after the
-    input files, so loading the same files again adds nothing twice.
+    Good rows are added to the loaded price table, with the file and line they
+    came from, and malformed lines to the quarantine.  What either table
+    holds already, as often as it holds it, is not added again, so
+    loading the same files twice changes nothing.
     """
     parsed = _parsed(spark, tables_dir).cache()
     try:
         store = context.layer_store(spark, tables_dir)
-        digest = input_fingerprint(spark, tables.table_path(tables_dir, "load_lines"))
         good = load_files.good_rows(parsed)
-        for name, df in (
-            ("loaded_prices", good.select(*[F.col(f.name).cast(f.dataType) for f in tables.PRICES.fields])),
-            ("load_quarantine", load_files.malformed_rows(parsed)),
-        ):
-            store.replace_once(df, name, digest)
+        for name, df in (("loaded_price_rows", good), ("load_quarantine", load_files.malformed_rows(parsed))):
+            if store.current_version(name):
+                stored = store.read(name).select(df.columns)
+                df = stored.unionAll(df.exceptAll(stored))
+            store.replace(df, name)
         return good
     finally:
         parsed.unpersist()

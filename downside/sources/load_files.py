@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shapes of the accepted fields.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-NUMBER_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+NUMBER_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 PARSED_COLUMNS = ("date", "ticker", "adj_close", "file_name", "line_no")
 
 
 def _fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r"\r\z", ""), ",", -1)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

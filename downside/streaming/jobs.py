@@ -20,7 +20,7 @@ from downside.operators import market, models, series
 from downside.operators.staging import keyed_rows, stage_prices
 from downside.plans import context
 from downside.sources import load_files, tables
-from downside.streaming.buckets import TickerBuckets
+from downside.streaming.buckets import TickerBuckets, path_exists
 
 ALERT_COLUMNS = ("date", "ticker", "adj_close", "vol_30", "price_to_ma200", "drawdown")
 SCORE_COLUMNS = ("date", "ticker", "risk_prob", "risk_pred")
@@ -45,10 +45,9 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):  # nothing has landed yet
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # -- stateless streams into exactly-once file sinks ------------------------------
@@ -105,12 +104,9 @@ def stream_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
 
     _run(winners.writeStream.outputMode("update").foreachBatch(write_changes), f"{root}/checkpoint")
-    try:
-        changes = spark.read.parquet(f"{root}/changes")
-    except Exception:
-        return spark.createDataFrame(
-            [], "ticker string, date date, adj_close double, loaded_at timestamp_ntz"
-        )
+    if not path_exists(spark, f"{root}/changes"):
+        return spark.createDataFrame([], "ticker string, date date, adj_close double, loaded_at timestamp_ntz")
+    changes = spark.read.parquet(f"{root}/changes")
     current = changes.groupBy("date", "ticker").agg(
         F.max(F.struct("batch_id", "adj_close", "loaded_at")).alias("c")
     ).select("date", "ticker", "c.adj_close", "c.loaded_at")
@@ -131,7 +127,7 @@ def refresh_feature_buckets(buckets: TickerBuckets, new_rows: DataFrame, batch:
     touched = buckets.append(new_rows.select(*tables.RAW_PRICES.fieldNames()), batch)
     if touched:
         hist = buckets.history(touched, tables.RAW_PRICES)
-        buckets.rewrite("features", _bucket_features(hist, cfg))
+        buckets.rewrite("features", _bucket_features(hist, cfg), touched)
     return touched
 
 
@@ -198,7 +194,7 @@ def stream_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig
 
     def on_batch(buckets: TickerBuckets, touched: list[int], batch: DataFrame) -> None:
         hist = buckets.history(touched, tables.RAW_PRICES)
-        buckets.rewrite("features", _bucket_features(hist, cfg))
+        buckets.rewrite("features", _bucket_features(hist, cfg), touched)
         first_year = batch.agg(F.min(F.year("date"))).first()[0]
         feats = buckets.read("features")
         affected = F.col("date").isNull()
@@ -214,10 +210,9 @@ def stream_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig
         )
 
     _stream_buckets(spark, tables_dir, "market_summary", on_batch)
-    try:
-        return spark.read.parquet(summary_path).select(*market.SUMMARY_COLUMNS)
-    except Exception:
+    if not path_exists(spark, summary_path):
         return market.market_summary(market.market_metrics(spark.createDataFrame([], _feature_schema())), cfg)
+    return spark.read.parquet(summary_path).select(*market.SUMMARY_COLUMNS)
 
 
 def stream_risk_alerts(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -230,7 +225,7 @@ def stream_risk_alerts(spark: SparkSession, tables_dir: str, cfg: RiskConfig = D
 
     def on_batch(buckets: TickerBuckets, touched: list[int], batch: DataFrame) -> None:
         hist = buckets.history(touched, tables.RAW_PRICES)
-        buckets.rewrite("alerts", risk_off_alerts(series.risk_signals(stage_prices(hist), cfg)))
+        buckets.rewrite("alerts", risk_off_alerts(series.risk_signals(stage_prices(hist), cfg)), touched)
 
     buckets = _stream_buckets(spark, tables_dir, "risk_alerts", on_batch)
     schema = T.StructType(
@@ -279,7 +274,7 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
         for c in cfg.features:
             complete = complete & is_finite_value(c)
         rows = feats.where(complete).select("date", "ticker", F.array(*cfg.features).alias("features"))
-        buckets.rewrite("scores", models.score_logistic(rows, fit, cfg).select(*SCORE_COLUMNS))
+        buckets.rewrite("scores", models.score_logistic(rows, fit, cfg).select(*SCORE_COLUMNS), touched)
 
     buckets = _stream_buckets(spark, tables_dir, "risk_scoring", on_batch)
     schema = T.StructType(

@@ -139,8 +139,8 @@ def test_ingest_refuses_an_empty_replacement(spark, small, fresh_store):
     from downside.plans import context, ingest
 
     folder = tempfile.mkdtemp(prefix="downside-test-ingest-")
-    shutil.copy(f"{small}/vendor_frames.parquet", os.path.join(folder, "vendor_frames.parquet"))
-    shutil.copy(f"{small}/universe_pages.parquet", os.path.join(folder, "universe_pages.parquet"))
+    shutil.copyfile(f"{small}/vendor_frames.parquet", os.path.join(folder, "vendor_frames.parquet"))
+    shutil.copyfile(f"{small}/universe_pages.parquet", os.path.join(folder, "universe_pages.parquet"))
     first = ingest.ingest_vendor_prices(spark, folder).count()
     assert first > 0
     # Made-up replacement pages: none carries a member table, so the universe is empty.
@@ -194,3 +194,57 @@ def test_layout_lets_reads_skip_data(spark, small, fresh_store):
                 groups.append((st.min, st.max))
     hits = [g for g in groups if g[0] <= "EHZL" <= g[1]]
     assert groups and len(hits) < len(groups) / 2
+
+
+def _write(rows: list[dict], schema, path: str) -> None:
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
+def test_upsert_takes_rows_that_land_later_in_a_known_file(spark, fresh_store, tmp_path):
+    import pyarrow as pa
+
+    from downside.plans import ingest
+
+    kinds = {"date": pa.date32(), "ticker": pa.string(), "adj_close": pa.float64(), "source_file": pa.string(), "loaded_at": pa.timestamp("us")}
+    row = {"date": dt.date(2024, 1, 2), "ticker": "AAA", "adj_close": 1.0, "source_file": "eod.csv", "loaded_at": dt.datetime(2024, 1, 3)}
+    folder = tmp_path / "raw_prices.parquet"
+    folder.mkdir()
+    _write([row], pa.schema(kinds), str(folder / "1.parquet"))
+    assert ingest.upsert_raw_prices(spark, str(tmp_path)).count() == 1
+    _write([row | {"ticker": "BBB", "loaded_at": dt.datetime(2024, 1, 4)}], pa.schema(kinds), str(folder / "2.parquet"))
+    assert ingest.upsert_raw_prices(spark, str(tmp_path)).count() == 2
+
+
+def test_loads_add_up_and_repeats_add_nothing(spark, fresh_store, tmp_path):
+    import pyarrow as pa
+
+    from downside.plans import context, ingest
+
+    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
+    path = str(tmp_path / "load_lines.parquet")
+
+    def stored() -> int:
+        ingest.load_price_files(spark, str(tmp_path)).count()
+        spark.catalog.refreshByPath(path)
+        return context.layer_store(spark, str(tmp_path)).read("loaded_price_rows").count()
+
+    _write([{"file_name": "a.csv", "line_no": 1, "line": "2024-01-02,AAA,1.5"}], schema, path)
+    assert [stored(), stored()] == [1, 1]
+    _write([{"file_name": "b.csv", "line_no": 1, "line": "2024-01-02,BBB,2.5\r"}, {"file_name": "b.csv", "line_no": 2, "line": "2024-01-02,BBB,2.5\r\r"}], schema, path)
+    assert stored() == 2
+
+
+def test_rewrite_clears_a_bucket_without_rows(spark, tmp_path):
+    from downside.streaming.buckets import TickerBuckets, bucket_of
+    from pyspark.sql import functions as F
+
+    buckets = TickerBuckets(spark, str(tmp_path / "buckets"))
+    rows = spark.createDataFrame([("AAA", 1.0)], "ticker string, value double")
+    touched = [r[0] for r in rows.select(bucket_of(F.col("ticker"), buckets.buckets)).collect()]
+    buckets.rewrite("alerts", rows, touched)
+    assert buckets.read("alerts").count() == 1
+    buckets.rewrite("alerts", rows.where("false"), touched)
+    assert buckets.read("alerts").count() == 0
