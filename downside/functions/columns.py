@@ -26,11 +26,6 @@ def ratio_minus_one(numerator: str | Column, denominator: str | Column) -> Colum
     return F.try_divide(col(numerator), col(denominator)) - F.lit(1.0)
 
 
-def is_nan(c: str | Column) -> Column:
-    """True for NaN; false for numbers and for NULL."""
-    return F.isnan(col(c))
-
-
 def is_finite_value(c: str | Column) -> Column:
     """Neither NULL nor NaN."""
     return col(c).isNotNull() & ~F.isnan(col(c))

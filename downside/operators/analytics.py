@@ -221,8 +221,19 @@ def approx_tickers_by_year(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
 # -- joined label reports -------------------------------------------------------
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
+def sector_risk_breadth(signals: DataFrame) -> DataFrame:
+    """Per date and sector: stocks with a price and the share of them in risk-off.
+
+    ``signals`` carries each ticker's ``sectors``.  Rows are first reduced to
+    one per ticker and date, where they already lie together.
+    """
+    stocks = signals.where(F.col("date").isNotNull()).groupBy("ticker", "date").agg(
+        F.max(F.when(F.col("risk_signal") == "risk_off", 1).otherwise(0)).alias("off"), F.first("sectors").alias("sectors")
+    )
+    agg = stocks.select("date", F.explode("sectors").alias("sector"), "off").groupBy("date", "sector").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("off").alias("risk_off")
+    )
+    return agg.withColumn("share_risk_off", F.col("risk_off") / F.col("members"))
 
 
 def event_rate_by_regime_panel(panel: DataFrame) -> DataFrame:
@@ -278,29 +289,6 @@ def signal_outcomes_panel(panel: DataFrame) -> DataFrame:
     )
 
 
-def event_rate_by_regime(signals: DataFrame, dataset: DataFrame) -> DataFrame:
-    joined = _keyed(signals).select("date", "ticker", "vol_regime", "trend_regime").join(
-        _keyed(dataset).select("date", "ticker", "risk_event"), ["date", "ticker"]
-    )
-    return joined.groupBy("vol_regime", "trend_regime").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("risk_event").cast("long").alias("events")
-    ).withColumn("event_rate", F.col("events") / F.col("rows"))
-
-
-def signal_outcomes(signals: DataFrame, labels: DataFrame) -> DataFrame:
-    known = _keyed(labels).where(is_finite_value("future_return_10d"))
-    joined = _keyed(signals).select("date", "ticker", "risk_signal").join(
-        known.select("date", "ticker", "future_return_10d", "risk_event"), ["date", "ticker"]
-    )
-    return joined.groupBy("risk_signal").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("risk_event").cast("long").alias("events"),
-        F.avg("future_return_10d").alias("mean_forward_return"),
-    ).select(
-        "risk_signal", "rows", "events", (F.col("events") / F.col("rows")).alias("event_rate"), "mean_forward_return"
-    )
-
-
 def label_base_rate_by_year(dataset: DataFrame) -> DataFrame:
     agg = dataset.groupBy(F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("rows"),

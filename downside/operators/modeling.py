@@ -119,7 +119,7 @@ def stand_in_score(daily_return: Column) -> Column:
     return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(0.5) - F.lit(10.0) * daily_return))
 
 
-def _safe_ratio(a: Column, b: Column) -> Column:
+def safe_ratio(a: Column, b: Column) -> Column:
     return F.when(b == 0, F.lit(0.0)).otherwise(a.cast("double") / b)
 
 
@@ -141,12 +141,12 @@ def classification_report(scored: DataFrame, actual: str = "label", predicted: s
         F.count(F.when((a == 0) & (p == 0), 1)).alias("tn"),
     )
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
-    p1, r1 = _safe_ratio(tp, tp + fp), _safe_ratio(tp, tp + fn)
-    p0, r0 = _safe_ratio(tn, tn + fn), _safe_ratio(tn, tn + fp)
+    p1, r1 = safe_ratio(tp, tp + fp), safe_ratio(tp, tp + fn)
+    p0, r0 = safe_ratio(tn, tn + fn), safe_ratio(tn, tn + fp)
     f1_1, f1_0 = _f1(p1, r1), _f1(p0, r0)
     s1, s0 = tp + fn, tn + fp
     total = s0 + s1
-    acc = _safe_ratio(tp + tn, total)
+    acc = safe_ratio(tp + tn, total)
 
     def row(label: str, prec: Column, rec: Column, f1: Column, support: Column) -> Column:
         return F.struct(
@@ -158,7 +158,7 @@ def classification_report(scored: DataFrame, actual: str = "label", predicted: s
         )
 
     def weighted(x0: Column, x1: Column) -> Column:
-        return _safe_ratio(x0 * s0 + x1 * s1, total)
+        return safe_ratio(x0 * s0 + x1 * s1, total)
 
     rows = F.array(
         row("0", p0, r0, f1_0, s0),
@@ -182,7 +182,7 @@ def precision_recall_by_threshold(scored: DataFrame, prob: str = "risk_prob", ac
     rows = []
     for i, t in enumerate(thresholds):
         flagged, tp = F.col(f"f{i}"), F.col(f"t{i}")
-        prec, rec = _safe_ratio(tp, flagged), _safe_ratio(tp, F.col("pos"))
+        prec, rec = safe_ratio(tp, flagged), safe_ratio(tp, F.col("pos"))
         rows.append(
             F.struct(
                 F.lit(t).cast("double").alias("threshold"),

@@ -1,16 +1,14 @@
-"""Risk classifiers on Spark MLlib: weighted L2 logistic regression and a random forest.
+"""Risk classifiers: weighted L2 logistic regression and a random forest.
 
 The logistic model minimises
 
     sum_i w_i * logloss(y_i, sigmoid(c + b . x_i)) + 0.5 * C^-1 * |b|^2
 
-with the intercept unpenalised.  MLlib minimises the weight-averaged loss
-plus ``regParam / 2 * |b|^2``, so ``regParam = 1 / (C * sum_i w_i)`` gives the
-same minimiser; ``standardization=False`` applies the penalty to the
-coefficients of the unscaled features.  A few Newton steps, each one
-distributed aggregation of the gradient and the 10 x 10 Hessian, then
-polish the solution to the exact minimiser: only those sums reach the
-driver.
+with the intercept unpenalised.  Newton's method finds the exact minimiser
+in a handful of passes: each is one distributed aggregation of the loss, its
+gradient and the 10 x 10 Hessian, and only those sums reach the driver.  The
+features differ in scale by thousands, which Newton steps do not notice.
+The forest is Spark MLlib's.
 
 Scoring a logistic model is a plain column expression over the feature
 array, so it runs in generated code with no Python and no vector UDT.
@@ -22,14 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downside.config import DEFAULT, RiskConfig
 from downside.functions.columns import sigmoid
-from downside.operators.modeling import predict_at
+from downside.operators.modeling import predict_at, safe_ratio
 
 
 @dataclass(frozen=True)
@@ -48,78 +46,89 @@ class LogisticFit:
         return sigmoid(self.linear(features))
 
 
-def _newton_sums(train: DataFrame, fit: LogisticFit, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted log-loss gradient and Hessian at ``fit``, from one aggregation pass.
+def _linear(k: int) -> Column:
+    """``theta`` (intercept first) times the ``k`` features."""
+    z = F.col("theta")[0]
+    for i in range(k):
+        z = z + F.col("theta")[i + 1] * F.col("features")[i]
+    return z
+
+
+def _newton_sums(rows: DataFrame, thetas: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Per model its weighted log-loss, gradient and Hessian at ``thetas``, from one aggregation pass.
 
     The per-row terms (features, residual, curvature) are projected once, so
-    the 65 sums reuse them instead of re-evaluating the sigmoid in each.
+    the sums reuse them instead of re-evaluating the sigmoid in each.  The
+    coefficients come in as a small table: as literals they would have Spark
+    compile the whole aggregation anew in every pass.
     """
-    p = fit.probability()
-    w, y = F.col("weight"), F.col("label").cast("double")
-    rows = train.select(
+    k = len(next(iter(thetas.values()))) - 1
+    points = [(key, [float(v) for v in theta]) for key, theta in thetas.items()]
+    points = rows.sparkSession.createDataFrame(points, "model int, theta array<double>")
+    z, p, w, y = F.col("z"), sigmoid(F.col("z")), F.col("weight"), F.col("label").cast("double")
+    terms = rows.join(F.broadcast(points), "model").withColumn("z", _linear(k)).select(
+        "model",
         *[F.col("features")[i].alias(f"x{i + 1}") for i in range(k)],
+        (w * (F.greatest(z, F.lit(0.0)) - y * z + F.log1p(F.exp(-F.abs(z))))).alias("loss"),
         (w * (p - y)).alias("r"),
         (w * p * (F.lit(1.0) - p)).alias("s"),
     )
     x = [F.lit(1.0)] + [F.col(f"x{i + 1}") for i in range(k)]
-    r, s = F.col("r"), F.col("s")
-    aggs = [F.sum(r * x[j]).alias(f"g{j}") for j in range(k + 1)]
-    for a in range(k + 1):
-        for b in range(a, k + 1):
-            aggs.append(F.sum(s * x[a] * x[b]).alias(f"h{a}_{b}"))
-    row = rows.agg(*aggs).first()
-    g = np.array([row[f"g{j}"] for j in range(k + 1)], dtype=float)
-    h = np.zeros((k + 1, k + 1))
-    for a in range(k + 1):
-        for b in range(a, k + 1):
-            h[a, b] = h[b, a] = row[f"h{a}_{b}"]
-    return g, h
-
-
-def fit_logistic(train: DataFrame, cfg: RiskConfig = DEFAULT, polish_steps: int = 3, tol: float = 1e-9) -> LogisticFit:
+    pairs = [(a, b) for a in range(k + 1) for b in range(a, k + 1)]
+    sums = terms.groupBy("model").agg(
+        F.sum("loss"), *[F.sum(F.col("r") * v) for v in x], *[F.sum(F.col("s") * x[a] * x[b]) for a, b in pairs]
+    )
+    found = {}
+    for model, loss, *values in sums.collect():  # one row per model
+        hessian = np.zeros((k + 1, k + 1))
+        for (a, b), value in zip(pairs, values[k + 1 :]):
+            hessian[a, b] = hessian[b, a] = value
+        found[model] = loss, np.array(values[: k + 1]), hessian
+    return found
+
+
+def fit_logistic(train: DataFrame, cfg: RiskConfig = DEFAULT) -> LogisticFit:
     """Fit the weighted, L2-penalised logistic regression on train rows.
 
     ``train`` has ``features`` (array<double>), ``label`` and ``weight``.
+    Without any rows all coefficients are 0.
     """
-    k = len(cfg.features)
-    # The fit passes over the training rows many times: keep them in memory
+    # The fit passes over the training rows several times: keep them in memory
     # (spilling to disk if needed) for the duration of the fit.
-    train = train.select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.select(F.lit(0).alias("model"), "features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit_logistic(train, cfg, k, polish_steps, tol)
+        theta = _minimise(train, [0], cfg)[0]
     finally:
         train.unpersist()
+    return LogisticFit(tuple(float(v) for v in theta[1:]), float(theta[0]), cfg.features)
 
 
-def _fit_logistic(train: DataFrame, cfg: RiskConfig, k: int, polish_steps: int, tol: float) -> LogisticFit:
-    total_weight = train.agg(F.sum("weight")).first()[0]
-    data = train.select(array_to_vector("features").alias("fv"), "label", "weight")
-    lr = LogisticRegression(
-        featuresCol="fv",
-        labelCol="label",
-        weightCol="weight",
-        regParam=1.0 / (cfg.logistic_c * total_weight),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=cfg.logistic_max_iter,
-        tol=1e-10,
-        family="binomial",
-    )
-    model = lr.fit(data)
-    fit = LogisticFit(tuple(float(v) for v in model.coefficients.toArray()), float(model.intercept), cfg.features)
-    penalty = np.eye(k + 1) / cfg.logistic_c
-    penalty[0, 0] = 0.0
-    for _ in range(polish_steps):
-        g, h = _newton_sums(train, fit, k)
-        theta = np.array([fit.intercept, *fit.coefficients])
-        g = g + penalty @ theta
-        step = np.linalg.solve(h + penalty, g)
-        theta = theta - step
-        fit = LogisticFit(tuple(float(v) for v in theta[1:]), float(theta[0]), cfg.features)
-        if np.max(np.abs(step) / np.maximum(np.abs(theta), 1e-8)) < tol:
+def _minimise(rows: DataFrame, keys: list[int], cfg: RiskConfig, tol: float = 1e-12) -> dict[int, np.ndarray]:
+    """Coefficients, intercept first, of one logistic model per value of ``model``, fitted side by side.
+
+    Newton's method; a step that raises a model's loss is halved.
+    """
+    penalty = np.diag([0.0] + [1.0 / cfg.logistic_c] * len(cfg.features))
+    theta = {key: np.zeros(len(penalty)) for key in keys}
+    best, step, moving = dict.fromkeys(keys, np.inf), {}, set(keys)
+    for _ in range(cfg.logistic_max_iter):
+        sums = _newton_sums(rows, {key: theta[key] for key in moving}) if moving else {}
+        moving = set(sums)
+        if not moving:
             break
-    return fit
+        for key, (loss, gradient, hessian) in sums.items():
+            loss += 0.5 * theta[key] @ penalty @ theta[key]
+            if loss > best[key] * (1 + 1e-9):
+                step[key] = step[key] / 2
+                theta[key] = theta[key] + step[key]
+                continue
+            best[key], gradient = loss, gradient + penalty @ theta[key]
+            step[key] = np.linalg.lstsq(hessian + penalty, gradient, rcond=1e-15)[0]
+            theta[key] = theta[key] - step[key]
+            # About twice the fall in loss that this step brings.
+            if gradient @ step[key] <= tol * loss:
+                moving.discard(key)
+    return theta
 
 
 def score_logistic(rows: DataFrame, fit: LogisticFit, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -165,3 +174,59 @@ def score_forest(rows: DataFrame, model, cfg: RiskConfig = DEFAULT) -> DataFrame
     return scored.withColumn("risk_prob", prob).withColumn(
         "risk_pred", predict_at(F.col("risk_prob"), cfg.prediction_threshold)
     ).drop("fv", "rawPrediction", "probability", "prediction")
+
+
+def forest_importance(model, cfg: RiskConfig = DEFAULT) -> list[tuple[str, float]]:
+    """(feature, importance) of every model feature; features that no tree splits on have 0.
+
+    The importance is the weighted fall in Gini impurity over a feature's
+    splits, as a share of its tree's total, averaged over the trees.
+    """
+    return list(zip(cfg.features, (float(v) for v in model.featureImportances.toArray())))
+
+
+def walk_forward(matrix: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Per calendar year, how a model fitted on earlier prices alone does on that year's rows.
+
+    ``matrix`` has ``date``, ``horizon_date`` (of the price that decides the
+    label), ``features`` and ``label``.  A row teaches the models of all years
+    after both dates; without a horizon date it teaches none.  All years'
+    models are fitted together, in the same few passes over the rows.
+    """
+    year = F.year("date")
+    usable_from = F.when(F.col("horizon_date").isNotNull(), F.greatest(year, F.year("horizon_date")) + 1)
+    rows = matrix.select("features", "label", year.alias("year"), usable_from.alias("usable_from"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most one row per year, horizon year and label.
+        counts = rows.groupBy("year", "usable_from", "label").count().collect()
+        weights, train_rows = [], {}
+        for y in sorted({c["year"] for c in counts}):
+            taught = [c for c in counts if c["usable_from"] is not None and c["usable_from"] <= y]
+            n = [sum(c["count"] for c in taught if c["label"] == label) for label in (0, 1)]
+            if min(n) > 0:
+                train_rows[y] = sum(n)
+                weights += [(y, label, sum(n) / (2 * n[label])) for label in (0, 1)]
+        weights = matrix.sparkSession.createDataFrame(weights, "model int, label int, weight double")
+        years = F.array(*[F.lit(y) for y in train_rows]).cast("array<int>")
+        lessons = rows.withColumn("model", F.explode(F.filter(years, lambda y: y >= F.col("usable_from"))))
+        thetas = _minimise(lessons.join(F.broadcast(weights), ["model", "label"]), list(train_rows), cfg)
+    finally:
+        rows.unpersist()
+    fits = [(y, train_rows[y], [float(v) for v in thetas[y]]) for y in train_rows]
+    fits = matrix.sparkSession.createDataFrame(fits, "year int, train_rows long, theta array<double>")
+    event = F.col("label") == 1
+    flagged = sigmoid(_linear(len(cfg.features))) > F.lit(cfg.prediction_threshold)
+    scored = matrix.select("features", "label", year.alias("year")).join(F.broadcast(fits), "year")
+    totals = scored.groupBy("year", "train_rows").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.count_if(event).alias("events"),
+        F.count_if(flagged).alias("flagged"),
+        F.count_if(event & flagged).alias("true_positives"),
+    )
+    return totals.withColumns(
+        {
+            "precision": safe_ratio(F.col("true_positives"), F.col("flagged")),
+            "recall": safe_ratio(F.col("true_positives"), F.col("events")),
+        }
+    )

@@ -98,6 +98,11 @@ class _RollingSums:
         return df.withColumns(out)
 
 
+def with_returns(staged: DataFrame) -> DataFrame:
+    """Add the simple return from the ticker's previous row."""
+    return staged.withColumn("daily_return", ratio_minus_one("adj_close", F.lag("adj_close").over(ticker_window())))
+
+
 def with_features(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Add return, rolling volatilities, moving averages and trend ratios.
 
@@ -109,8 +114,7 @@ def with_features(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     matches a direct computation to within rounding.  ``exact_frames``
     switches to Spark's per-row sliding aggregates.
     """
-    w = ticker_window()
-    out = staged.withColumn("daily_return", ratio_minus_one("adj_close", F.lag("adj_close").over(w)))
+    out = with_returns(staged)
     g = _block_size(cfg)
     cols: dict[str, Column] = {}
     if cfg.exact_frames or g == 1:
@@ -195,18 +199,23 @@ def risk_panel(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     return with_signals(with_labels(with_features(staged, cfg), cfg), cfg)
 
 
-def model_dataset(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Features joined to their risk label where the forward return is known.
+def rolling_beta(staged: DataFrame, rows: int = 60) -> DataFrame:
+    """Slope of each ticker's returns on the equal-weight market return over its last ``rows`` rows.
 
-    An inner equi-join on (date, ticker): NULL keys never match, and a key
-    repeated j times in features and k times in labels gives j*k rows.  Only
-    ``risk_event`` crosses over, so the forward return cannot leak into
-    training.  Both sides come out of the same shuffle by ticker, which
-    already clusters them for the join, so the join adds a sort but no
-    exchange.
+    Rows where either return is missing or not finite keep their place in
+    the window but take no part; with fewer than two others, or without any
+    spread in the market returns, the beta is NULL.  The market return has
+    one row per trading date, so it is joined without moving the series.
     """
-    known = labels.where(F.col("future_return_10d").isNotNull()).select("date", "ticker", "risk_event")
-    return features.join(known, ["date", "ticker"], "inner").select(*PRICE_FEATURE_COLUMNS, "risk_event")
+    returns = with_returns(staged)
+    market = returns.where(F.col("date").isNotNull()).groupBy("date").agg(F.avg("daily_return").alias("market_return"))
+    finite = (F.abs("daily_return") < F.lit(float("inf"))) & (F.abs("market_return") < F.lit(float("inf")))
+    slope = F.regr_slope(F.when(finite, F.col("daily_return")), F.when(finite, F.col("market_return")))
+    return (
+        returns.join(F.broadcast(market), "date", "left")
+        .withColumn(f"beta_{rows}", slope.over(trailing(rows)))
+        .select("date", "ticker", "daily_return", "market_return", f"beta_{rows}")
+    )
 
 
 def key_window() -> WindowSpec:
@@ -248,13 +257,13 @@ __all__ = [
     "LABEL_COLUMNS",
     "SIGNAL_COLUMNS",
     "key_window",
-    "model_dataset",
     "model_dataset_from_panel",
     "paired_with_labels",
     "price_features",
     "risk_labels",
     "risk_panel",
     "risk_signals",
+    "rolling_beta",
     "ticker_window",
     "with_features",
     "with_labels",

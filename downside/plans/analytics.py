@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from downside.config import DEFAULT, RiskConfig
 from downside.operators import analytics as A
-from downside.operators import market
+from downside.operators import market, series
 from downside.plans import context
+from downside.sources import pages, tables
 
 
 def _signals(spark: SparkSession, tables_dir: str, cfg: RiskConfig) -> DataFrame:
@@ -100,6 +101,22 @@ def market_drawdown(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFA
     return A.market_drawdown(market.market_metrics(context.features(spark, tables_dir, cfg)))
 
 
+def rolling_beta_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock and row, the 60-row beta of its returns to the equal-weight market return."""
+    return series.rolling_beta(context.staged(spark, tables_dir))
+
+
+def sector_risk_breadth(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Per date and index sector, members with prices and the share of them in risk-off.
+
+    Only members' prices enter the signal windows; a ticker listed under two
+    sectors counts in both.
+    """
+    sectors = pages.member_sectors(tables.universe_pages(spark, tables_dir))
+    members = context.staged(spark, tables_dir).join(sectors, "ticker")
+    return A.sector_risk_breadth(series.with_signals(series.with_features(members, cfg), cfg))
+
+
 def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breaks of more than a week in each ticker's staged history."""
     return A.price_gaps(context.staged(spark, tables_dir))

@@ -17,6 +17,11 @@ def layer_store(spark: SparkSession, tables_dir: str) -> LayerStore:
     return LayerStore(spark, f"{store_root(spark)}/{folder_slug(tables_dir)}")
 
 
+def ingested_store(spark: SparkSession, tables_dir: str) -> LayerStore:
+    """The store of the price table ingested from ``tables_dir`` and of the layers built from it."""
+    return LayerStore(spark, f"{layer_store(spark, tables_dir).root}/ingested")
+
+
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.raw_prices(spark, tables_dir)
 
@@ -29,10 +34,6 @@ def features(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) ->
     return series.price_features(staged(spark, tables_dir), cfg)
 
 
-def labels(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return series.risk_labels(staged(spark, tables_dir), cfg)
-
-
 def signals(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     return series.risk_signals(staged(spark, tables_dir), cfg)
 

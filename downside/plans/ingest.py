@@ -18,6 +18,7 @@ from downside.operators.joins import anti_join_keys, semi_join_keys
 from downside.operators.modeling import with_one_row
 from downside.plans import context
 from downside.sources import load_files, pages, tables, vendor
+from downside.sources.store import LayerStore, input_bytes, input_fingerprint
 
 AS_OF = "2020-01-01 00:00:00"
 
@@ -79,14 +80,14 @@ def ingest_vendor_prices(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     The universe comes from the pages; failed batches (NULL arrays) drop
     out in the unpivot.  The table is replaced with the fixed three-column
     schema only when the result has rows: an empty result raises and leaves
-    the previous table in place.  Universe size and rows written are
-    recorded as observed metrics of the write (see :func:`ingest_counts`).
+    the previous table in place.  Universe size and rows written are stored
+    beside it.
     """
     members = extract_universe(spark, tables_dir)
     prices = vendor_universe_prices(tables.vendor_frames(spark, tables_dir), members, cfg.start_date)
     prices = prices.select(*[F.col(f.name).cast(f.dataType) for f in tables.PRICES.fields])
     store = context.layer_store(spark, tables_dir)
-    stored = store.replace_and_read(prices, "raw_market_prices", allow_empty=False)
+    stored = store.replace_and_read(prices, "vendor_market_prices", allow_empty=False)
     report = with_one_row(
         members.agg(F.count(F.lit(1)).alias("n_tickers")), stored.agg(F.count(F.lit(1)).alias("n_rows"))
     )
@@ -94,6 +95,26 @@ def ingest_vendor_prices(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     return stored
 
 
+def ingest_all_prices(spark: SparkSession, tables_dir: str, store: LayerStore, cfg: RiskConfig = DEFAULT) -> str:
+    """Bring vendor closes and good CSV lines into one raw price table; return its folder.
+
+    The universe and the start date restrict the vendor rows alone.  Malformed
+    lines go to the quarantine with a reason.  An empty result raises and
+    leaves the previous table; unchanged input leaves everything as it is.
+    """
+    inputs = [tables.table_path(tables_dir, name) for name in ("universe_pages", "vendor_frames", "load_lines")]
+    digest = input_fingerprint(spark, *inputs, extra=cfg.start_date)
+    if not store.done_for("raw_market_prices", digest):
+        parsed = _parsed(spark, tables_dir)
+        store.replace_once(load_files.malformed_rows(parsed), "load_quarantine", digest)
+        members = extract_universe(spark, tables_dir)
+        vendor_rows = vendor_universe_prices(tables.vendor_frames(spark, tables_dir), members, cfg.start_date)
+        names = tables.PRICES.fieldNames()
+        prices = vendor_rows.select(names).unionByName(load_files.good_rows(parsed).select(names))
+        store.replace_once(prices, "raw_market_prices", digest, allow_empty=False)
+    return store.version_dir("raw_market_prices", store.current_version("raw_market_prices"))
+
+
 def ingest_counts(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Universe size (member rows, repeats counted) and rows an ingestion produces."""
     members = extract_universe(spark, tables_dir)
@@ -119,19 +140,21 @@ def scan_prices(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT)
 # -- raw table layout and keyed merges ------------------------------------------
 
 
-def layout_raw_prices(spark: SparkSession, tables_dir: str, files_per_year: int = 4) -> DataFrame:
+def layout_raw_prices(spark: SparkSession, tables_dir: str, task_bytes: int = 128 << 20) -> DataFrame:
     """Rewrite the raw price table partitioned by year and clustered by ticker.
 
     Year folders let a date-range read skip whole years; within a year the
     rows are range-partitioned and sorted by (ticker, date), so Parquet
-    row-group statistics let a one-ticker read skip most row groups.  All
-    five columns keep their fixed types; NULL dates go to the NULL-year
+    row-group statistics let a one-ticker read skip most row groups.  The
+    number of ranges grows with the table, one for each ``task_bytes`` of
+    input, and is never under 64.  All five columns keep their fixed types; NULL dates go to the NULL-year
     folder.
     """
     raw = tables.raw_prices(spark, tables_dir)
+    ranges = max(64, -(-input_bytes(spark, tables.table_path(tables_dir, "raw_prices")) // task_bytes))
     laid = (
         raw.withColumn("year", F.year("date"))
-        .repartitionByRange(max(1, files_per_year) * 16, "year", "ticker")
+        .repartitionByRange(ranges, "year", "ticker")
         .sortWithinPartitions("year", "ticker", "date")
     )
     store = context.layer_store(spark, tables_dir)
@@ -190,6 +213,11 @@ def duplicate_price_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_price_keys(context.staged(spark, tables_dir))
 
 
+def price_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single bad ticks: keyed prices more than ten times off both neighbours."""
+    return quality.price_spikes(tables.raw_prices(spark, tables_dir))
+
+
 def late_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing date, rows landed more than three days after their trading date."""
     return quality.late_price_rows(tables.raw_prices(spark, tables_dir))

@@ -8,9 +8,9 @@ re-read rather than a recomputation.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from downside.config import DEFAULT, PRICE_FEATURE_COLUMNS, RiskConfig
 from downside.functions.columns import is_finite_value
@@ -23,6 +23,10 @@ from downside.sources.store import input_fingerprint
 PREDICTION_COLUMNS = ("date", "ticker", "risk_prob", "risk_pred")
 
 
+def _raw_digest(spark: SparkSession, tables_dir: str, cfg: RiskConfig) -> str:
+    return input_fingerprint(spark, tables.table_path(tables_dir, "raw_prices"), extra=repr(cfg))
+
+
 def _dataset_with_horizon(spark: SparkSession, tables_dir: str, cfg: RiskConfig) -> DataFrame:
     """The model dataset with each row's label horizon date, from one window pass."""
     p = risk_panel(context.staged(spark, tables_dir), cfg)
@@ -38,7 +42,7 @@ def stored_matrix(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAUL
     changed input rebuilds it.
     """
     store = context.layer_store(spark, tables_dir)
-    digest = input_fingerprint(spark, tables.table_path(tables_dir, "raw_prices"), extra=repr(cfg))
+    digest = _raw_digest(spark, tables_dir, cfg)
     keep = ("horizon_date",)
     if not store.done_for("training_matrix", digest):
         store.replace_once(
@@ -78,11 +82,45 @@ def _test(matrix: DataFrame) -> DataFrame:
 
 
 def fit_logistic_coefficients(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Coefficients of the weighted L2 logistic regression, one row per term."""
-    fit = models.fit_logistic(_train(stored_matrix(spark, tables_dir, cfg)), cfg)
-    rows = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept)]
-    schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    """Coefficients of the weighted L2 logistic regression, one row per term.
+
+    The fit is stored under the digest of its input, and all jobs that score
+    with it share it.
+    """
+    store = context.layer_store(spark, tables_dir)
+    digest = _raw_digest(spark, tables_dir, cfg)
+    if not store.done_for("logistic_model", digest):
+        fit = models.fit_logistic(_train(stored_matrix(spark, tables_dir, cfg)), cfg)
+        rows = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept)]
+        store.replace_once(spark.createDataFrame(rows, "term string, coefficient double"), "logistic_model", digest)
+    return store.read("logistic_model")
+
+
+def logistic_model(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> models.LogisticFit:
+    """The stored logistic fit of the current input, made where it is missing."""
+    terms = {r["term"]: r["coefficient"] for r in fit_logistic_coefficients(spark, tables_dir, cfg).collect()}
+    return models.LogisticFit(tuple(terms[t] for t in cfg.features), terms["intercept"], cfg.features)
+
+
+def forest_model(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> RandomForestClassificationModel:
+    """The stored forest of the current input, made where it is missing."""
+
+    def write(folder: str) -> None:
+        models.fit_forest(_train(stored_matrix(spark, tables_dir, cfg)), cfg).save(folder)
+
+    store = context.layer_store(spark, tables_dir)
+    return RandomForestClassificationModel.load(store.keep_once("forest_model", _raw_digest(spark, tables_dir, cfg), write))
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Per model feature, how much of the forest's fall in impurity its splits bring."""
+    found = models.forest_importance(forest_model(spark, tables_dir, cfg), cfg)
+    return spark.createDataFrame(found, "feature string, importance double")
+
+
+def walk_forward_validation(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Per year, precision and recall of a logistic model that saw only earlier prices."""
+    return models.walk_forward(stored_matrix(spark, tables_dir, cfg), cfg)
 
 
 def _store_predictions(spark: SparkSession, tables_dir: str, scored: DataFrame) -> DataFrame:
@@ -95,15 +133,11 @@ def _store_predictions(spark: SparkSession, tables_dir: str, scored: DataFrame)
 
 
 def logistic_test_scores(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    matrix = stored_matrix(spark, tables_dir, cfg)
-    fit = models.fit_logistic(_train(matrix), cfg)
-    return models.score_logistic(_test(matrix), fit, cfg)
+    return models.score_logistic(_test(stored_matrix(spark, tables_dir, cfg)), logistic_model(spark, tables_dir, cfg), cfg)
 
 
 def forest_test_scores(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    matrix = stored_matrix(spark, tables_dir, cfg)
-    model = models.fit_forest(_train(matrix), cfg)
-    return models.score_forest(_test(matrix), model, cfg)
+    return models.score_forest(_test(stored_matrix(spark, tables_dir, cfg)), forest_model(spark, tables_dir, cfg), cfg)
 
 
 def train_logistic_risk_model(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -118,13 +152,10 @@ def train_forest_risk_model(spark: SparkSession, tables_dir: str, cfg: RiskConfi
 
 def compare_risk_models(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Classification reports of both models on the same train and test rows."""
-    matrix = stored_matrix(spark, tables_dir, cfg)
-    train, test = _train(matrix), _test(matrix)
-    logistic = models.score_logistic(test, models.fit_logistic(train, cfg), cfg)
-    forest = models.score_forest(test, models.fit_forest(train, cfg), cfg)
+    scores = {"logistic": logistic_test_scores, "forest": forest_test_scores}
     reports = [
-        modeling.classification_report(scored).select(F.lit(name).alias("model"), "*")
-        for name, scored in (("logistic", logistic), ("forest", forest))
+        modeling.classification_report(score(spark, tables_dir, cfg)).select(F.lit(name).alias("model"), "*")
+        for name, score in scores.items()
     ]
     return reports[0].unionByName(reports[1])
 
@@ -136,7 +167,7 @@ def score_latest_risk(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DE
     live score.  The latest date per ticker is a whole-partition maximum over
     the feature window's own partitioning, so no new shuffle is needed.
     """
-    fit = models.fit_logistic(_train(stored_matrix(spark, tables_dir, cfg)), cfg)
+    fit = logistic_model(spark, tables_dir, cfg)
     feats = context.features(spark, tables_dir, cfg)
     complete = F.col("date").isNotNull()
     for c in cfg.features:

@@ -12,11 +12,16 @@ deleted here; retention is left to whoever owns the folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
 
+# Session setting that names the store whose tables are readable in SQL by name.
+VIEWS_CONF = "spark.downside.views"
+
 
 class LayerStore:
     """Versioned Parquet layers under one root folder (any Hadoop file system)."""
@@ -101,6 +106,8 @@ class LayerStore:
             # new version stays unreferenced, so the current one is kept.
             raise ValueError(f"refusing to replace layer {name!r} with an empty result")
         self._set_pointer(name, version)
+        if self.spark.conf.get(VIEWS_CONF, "") == self.root:
+            self.read(name).createOrReplaceTempView(name)
         return version
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
@@ -109,6 +116,16 @@ class LayerStore:
             raise FileNotFoundError(f"layer {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(self.version_dir(name, version))
 
+    def name_tables(self, names: Iterable[str]) -> None:
+        """Make tables readable in SQL by their names, in this session.
+
+        From now on each table that this store replaces also moves its name to
+        the new version, until another store's tables are named.
+        """
+        self.spark.conf.set(VIEWS_CONF, self.root)
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
     def done_for(self, name: str, digest: str) -> bool:
         """Whether the current version of ``name`` was written, completely, for input ``digest``."""
         cur = self.current_version(name)
@@ -124,29 +141,45 @@ class LayerStore:
             return self.current_version(name)
         return self.replace(df, name, version=f"{digest}.{uuid.uuid4().hex[:8]}", **kwargs)
 
+    def keep_once(self, name: str, digest: str, write) -> str:
+        """Folder of what ``write(folder)`` stores for input ``digest``, written unless it is there already."""
+        version = self.current_version(name)
+        if version is None or not version.startswith(digest + "."):
+            version = f"{digest}.{uuid.uuid4().hex[:8]}"
+            write(self.version_dir(name, version))
+            self._set_pointer(name, version)
+        return self.version_dir(name, version)
+
     def replace_and_read(self, df: DataFrame, name: str, **kwargs) -> DataFrame:
         version = self.replace(df, name, **kwargs)
         return self.read(name, version)
 
 
-def input_fingerprint(spark: SparkSession, path: str, extra: str = "") -> str:
-    """A short digest of the files under ``path``: names, sizes, change times.
+def _listed_files(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
+    """Path, length and change time of every file under ``paths``; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.select("path", "length", "modificationTime")
+
+
+def input_fingerprint(spark: SparkSession, *paths: str, extra: str = "") -> str:
+    """A short digest of the files under ``paths``: names, sizes, change times.
 
     Two runs over unchanged input get the same digest, so a resumed refresh
-    can recognise the layers it already finished.
+    can recognise the layers it already finished.  Spark combines the files'
+    hashes, so a table of very many files costs the driver one row.
     """
     import hashlib
 
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    entries = []
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    digest = hashlib.sha256("\n".join(sorted(entries) + [extra]).encode("utf-8")).hexdigest()
-    return digest[:20]
+    file_hash = F.xxhash64("path", "length", "modificationTime")
+    found = _listed_files(spark, paths).agg(
+        F.count(F.lit(1)), F.bit_xor(file_hash), F.sum(file_hash.cast("decimal(20,0)"))
+    ).first()
+    return hashlib.sha256("|".join(map(str, [*found, extra])).encode("utf-8")).hexdigest()[:20]
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under ``paths``."""
+    return _listed_files(spark, paths).agg(F.sum("length")).first()[0] or 0
 
 
 def folder_slug(folder: str) -> str:

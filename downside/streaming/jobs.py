@@ -9,17 +9,19 @@ processing only what landed since.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from downside.config import DEFAULT, FEATURE_COLUMNS, PRICE_FEATURE_COLUMNS, RiskConfig
 from downside.functions.columns import is_finite_value
 from downside.operators import market, models, series
-
 from downside.operators.staging import keyed_rows, stage_prices
 from downside.plans import context
 from downside.sources import load_files, tables
+from downside.sources.store import LayerStore
 from downside.streaming.buckets import TickerBuckets, path_exists
 
 ALERT_COLUMNS = ("date", "ticker", "adj_close", "vol_30", "price_to_ma200", "drawdown")
@@ -134,34 +136,51 @@ def refresh_feature_buckets(buckets: TickerBuckets, new_rows: DataFrame, batch:
 def incremental_feature_refresh(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Fold raw rows landed since the last run into the stored feature table.
 
-    The last ``loaded_at`` processed is kept beside the table; a run takes
-    rows landed after it (the filter reaches the Parquet scan), recomputes
-    only the ticker buckets those rows touch, then moves the marker.  A run
-    stopped before moving the marker redoes the same batch under the same
-    name, replacing what it wrote; a run with nothing new changes nothing.
+    A run first stores the range of ``loaded_at`` that it is about to take,
+    then adds those rows and recomputes the ticker buckets they touch, then
+    marks the range as done.  A run that finds an unfinished range redoes
+    just that range, replacing what it wrote, and takes what has landed since
+    as a range of its own; a run with nothing new changes nothing.
     """
-    root = _root(spark, tables_dir, "features_incremental")
-    buckets = TickerBuckets(spark, root)
+    buckets = TickerBuckets(spark, _root(spark, tables_dir, "features_incremental"))
     store = context.layer_store(spark, tables_dir)
-    marker_name = "features_incremental_marker"
-    marker = None
-    if store.current_version(marker_name):
-        marker = store.read(marker_name).first()["last_loaded_at"]
     raw = tables.raw_prices(spark, tables_dir)
-    def ntz(value) -> F.Column:
-        # Zone-less literal from the wall-clock text, so the session zone never shifts it.
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-    new = raw if marker is None else raw.where(F.col("loaded_at") > ntz(marker))
-    upto = new.agg(F.max("loaded_at").alias("m")).first()["m"]
-    if upto is not None:
-        new = new.where(F.col("loaded_at") <= ntz(upto))
-        refresh_feature_buckets(buckets, new, upto.strftime("%Y%m%dT%H%M%S%f"), cfg)
-        schema = T.StructType([T.StructField("last_loaded_at", T.TimestampNTZType())])
-        store.replace(spark.createDataFrame([(upto,)], schema), marker_name)
+    log = "features_incremental_range"
+    last = store.read(log).first() if store.current_version(log) else None
+    done = last["upto"] if last and last["finished"] else last and last["after"]
+    if last and not last["finished"]:
+        _take_range(raw, buckets, store, log, done, last["upto"], cfg)
+        done = last["upto"]
+    newest = _landed_after(raw, done).agg(F.max("loaded_at")).first()[0]
+    if newest is not None:
+        _take_range(raw, buckets, store, log, done, newest, cfg)
     return buckets.read("features", _feature_schema()).select(*PRICE_FEATURE_COLUMNS)
 
 
+def _landed_after(raw: DataFrame, after: dt.datetime | None) -> DataFrame:
+    return raw if after is None else raw.where(F.col("loaded_at") > _zoneless(after))
+
+
+def _zoneless(value: dt.datetime) -> Column:
+    # From the wall-clock text, so the session zone never shifts it.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _take_range(
+    raw: DataFrame, buckets: TickerBuckets, store: LayerStore, log: str, after: dt.datetime | None, upto: dt.datetime, cfg: RiskConfig
+) -> None:
+    """Add the rows landed in (``after``, ``upto``], between a note of the plan and one of its end."""
+
+    def note(finished: bool) -> None:
+        row = [(after, upto, finished)]
+        store.replace(store.spark.createDataFrame(row, "after timestamp_ntz, upto timestamp_ntz, finished boolean"), log)
+
+    note(False)
+    rows = _landed_after(raw, after).where(F.col("loaded_at") <= _zoneless(upto))
+    refresh_feature_buckets(buckets, rows, upto.strftime("%Y%m%dT%H%M%S%f"), cfg)
+    note(True)
+
+
 def _feature_schema() -> T.StructType:
     fields = [T.StructField("date", T.DateType()), T.StructField("ticker", T.StringType())]
     fields += [T.StructField(c, T.DoubleType()) for c in ("adj_close",) + FEATURE_COLUMNS]
@@ -259,11 +278,7 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     store = context.layer_store(spark, tables_dir)
     name = "stream_scoring_model"
     if store.current_version(name) is None:
-        fit = models.fit_logistic(
-            model_jobs.stored_matrix(spark, tables_dir, cfg).where(F.col("split") == "train"), cfg
-        )
-        rows = [(t, float(b)) for t, b in zip(fit.terms, fit.coefficients)] + [("intercept", fit.intercept)]
-        store.replace(spark.createDataFrame(rows, "term string, coefficient double"), name)
+        store.replace(model_jobs.fit_logistic_coefficients(spark, tables_dir, cfg), name)
     coef = {r["term"]: r["coefficient"] for r in store.read(name).collect()}
     fit = models.LogisticFit(tuple(coef[t] for t in cfg.features), coef["intercept"], cfg.features)
 
@@ -286,6 +301,3 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
         ]
     )
     return buckets.read("scores", schema)
-
-
-

@@ -156,7 +156,7 @@ def test_ingest_refuses_an_empty_replacement(spark, small, fresh_store):
     pq.write_table(empty_pages, os.path.join(folder, "universe_pages.parquet"))
     with pytest.raises(ValueError):
         ingest.ingest_vendor_prices(spark, folder)
-    assert context.layer_store(spark, folder).read("raw_market_prices").count() == first
+    assert context.layer_store(spark, folder).read("vendor_market_prices").count() == first
 
 
 def test_upsert_job_rerun_applies_nothing_twice(spark, small, fresh_store):

@@ -86,7 +86,7 @@ def test_dataset_repeated_keys_multiply(spark):
     rows = [(d, "K", 100.0 + i) for i, d in enumerate(days)] + [(days[0], "K", 100.0)]
     staged = prices_frame(spark, rows)
     p = series.risk_panel(staged)
-    ds = series.model_dataset(p.select(*series.PRICE_FEATURE_COLUMNS), p.select(*series.LABEL_COLUMNS))
+    ds = series.model_dataset_from_panel(p)
     first = ds.where(F.col("date") == days[0]).count()
     assert first == 4  # two feature rows x two label rows
     assert ds.count() == 4 + (16 - 10 - 2)

@@ -47,3 +47,34 @@ def test_refresh_after_a_stop_rebuilds_only_what_is_missing(spark, small):
     resumed = {r.layer: r.rows for r in layers.refresh_layers(spark, raw, store).collect()}
     assert resumed == full
     assert store.current_version("stg_market_prices") == kept
+
+
+def test_catalog_names_tables_and_follows_rebuilds(spark, odd, fresh_store):
+    from downside.config import RiskConfig
+    from tests.compare import assert_same_rows, spark_frame
+
+    catalog = layers.layer_catalog(spark, odd).collect()
+    assert len(catalog) == 70 and len({r.table_name for r in catalog}) == 9
+    for name in {r.table_name for r in catalog}:
+        listed = sorted((r.position, r.column_name, r.data_type) for r in catalog if r.table_name == name)
+        assert [(c, t) for _, c, t in listed] == spark.table(name).dtypes
+    assert_same_rows(spark_frame(spark.sql("SELECT * FROM market_summary")), spark_frame(layers.market_summary_view(spark, odd)))
+    strict = RiskConfig(event_threshold=-0.5)
+    before = spark.sql("SELECT sum(risk_event) FROM risk_labels").first()[0]
+    layers.build_risk_labels(spark, odd, strict)
+    assert spark.sql("SELECT sum(risk_event) FROM risk_labels").first()[0] < before
+
+
+def test_layers_from_ingested_prices(spark, odd, fresh_store):
+    from downside.plans import context, ingest
+
+    summary = layers.refresh_from_ingested_prices(spark, odd)
+    store = context.ingested_store(spark, odd)
+    raw = store.read("raw_market_prices")
+    assert raw.count() == ingest.ingest_vendor_prices(spark, odd).count() + ingest.load_price_files(spark, odd).count()
+    assert store.read("stg_market_prices").count() == raw.where("NOT isnan(adj_close)").count()
+    assert store.read("load_quarantine").where("reason IS NULL").count() == 0
+    assert summary.count() == raw.where("NOT isnan(adj_close)").select("date").distinct().count()
+    versions = {t: store.current_version(t) for t in ("raw_market_prices", *layers.LAYER_TABLES.values())}
+    layers.refresh_from_ingested_prices(spark, odd)
+    assert {t: store.current_version(t) for t in versions} == versions

@@ -67,3 +67,39 @@ def test_late_rows_in_a_later_batch_revise_earlier_results(spark, small, fresh_s
     assert_same_rows(summary, spark_frame(layers.market_summary_view(spark, small)))
     alerts = spark_frame(jobs.stream_risk_alerts(spark, folder))
     assert_same_rows(alerts, spark_frame(jobs.risk_off_alerts(context.signals(spark, small))))
+
+
+def test_rows_landing_after_a_stop_are_counted_once(spark, fresh_store, monkeypatch):
+    import datetime as dt
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="downside-test-stop-")
+
+    def land(n: int) -> None:
+        days = [dt.date(2020, 1, 6) + dt.timedelta(days=i) for i in range(n)]
+        columns = {
+            "date": pa.array(days), "ticker": ["A"] * n, "adj_close": [10.0 + i for i in range(n)], "source_file": ["f"] * n,
+            "loaded_at": pa.array([dt.datetime(d.year, d.month, d.day, 20) for d in days], pa.timestamp("us")),
+        }
+        pq.write_table(pa.table(columns), os.path.join(folder, "raw_prices.parquet"))
+
+    whole = jobs.refresh_feature_buckets
+
+    def stopped(*args, **kwargs):
+        whole(*args, **kwargs)
+        raise InterruptedError("stopped before the range was marked as done")
+
+    land(3)
+    monkeypatch.setattr(jobs, "refresh_feature_buckets", stopped)
+    try:
+        jobs.incremental_feature_refresh(spark, folder)
+    except InterruptedError:
+        pass
+    monkeypatch.setattr(jobs, "refresh_feature_buckets", whole)
+    land(4)
+    spark.catalog.clearCache()
+    assert_same_rows(spark_frame(jobs.incremental_feature_refresh(spark, folder)), spark_frame(context.features(spark, folder)))
+    assert jobs.incremental_feature_refresh(spark, folder).count() == 4
