@@ -7,8 +7,9 @@ FROM (
          CASE WHEN isfinite(f.daily_return) AND isfinite(k.avg_return) THEN k.avg_return END AS m
   FROM build_price_features f LEFT JOIN build_market_metrics k ON f.date = k.date
 )
--- Of rows equal in date and price, those after the first have a return of 0.
+-- Of rows equal in date and price, those after the first have a return of 0, or none where the price is 0.
 WINDOW recent AS (
-  PARTITION BY ticker ORDER BY date NULLS LAST, adj_close NULLS LAST, daily_return = 0 NULLS FIRST
+  PARTITION BY ticker ORDER BY date NULLS LAST, adj_close NULLS LAST,
+    CASE WHEN adj_close = 0 THEN daily_return IS NULL ELSE daily_return = 0 END NULLS FIRST
   ROWS BETWEEN 59 PRECEDING AND CURRENT ROW
 )
