@@ -86,33 +86,24 @@ def latest_rows(panel: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def max_drawdown_by_ticker(signals: DataFrame) -> DataFrame:
     """Deepest drawdown per ticker, its trough date and the peak it fell from.
 
-    The trough is one ``min`` of (drawdown, date, peak) per ticker.  The peak
-    date is found by joining the troughs back to the ticker's rows at the
-    peak price; both sides are keyed by ticker, and the trough side has one
-    row per ticker.
+    Each row carries the latest date on which its running peak was the price:
+    its own date if that day has such a row, else that of the last row that
+    stood at its peak.  The trough is then one ``min`` per ticker.
     """
-    rows = signals.where(
-        F.col("date").isNotNull() & F.col("ticker").isNotNull() & is_finite_value("drawdown")
-    ).select("ticker", "date", "adj_close", "rolling_peak", "drawdown")
-    troughs = rows.groupBy("ticker").agg(
-        F.min(F.struct("drawdown", "date", "rolling_peak")).alias("t"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select(
+    upto = ticker_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_peak = F.max(F.when(F.col("adj_close") == F.col("rolling_peak"), F.col("date"))).over(upto)
+    dated = signals.withColumns({"_at_peak": at_peak, "_of_day": F.collect_set("adj_close").over(series_key_window())})
+    rows = dated.where(F.col("date").isNotNull() & F.col("ticker").isNotNull() & is_finite_value("drawdown"))
+    peak_date = F.when(F.array_contains("_of_day", F.col("rolling_peak")), F.col("date")).otherwise(F.col("_at_peak"))
+    trough = F.min(F.struct("drawdown", "date", "rolling_peak", peak_date.alias("peak_date"))).alias("t")
+    return rows.groupBy("ticker").agg(trough, F.count(F.lit(1)).alias("rows")).select(
         "ticker",
         F.col("t.drawdown").alias("max_drawdown"),
         F.col("t.date").alias("trough_date"),
+        "t.peak_date",
         F.col("t.rolling_peak").alias("peak_price"),
         "rows",
     )
-    peaks = rows.select("ticker", F.col("date").alias("_d"), F.col("adj_close").alias("_p"))
-    matched = troughs.join(
-        peaks,
-        (troughs.ticker == peaks.ticker) & (peaks._p == troughs.peak_price) & (peaks._d <= troughs.trough_date),
-        "left",
-    ).drop(peaks.ticker)
-    return matched.groupBy("ticker", "max_drawdown", "trough_date", "peak_price", "rows").agg(
-        F.max("_d").alias("peak_date")
-    ).select("ticker", "max_drawdown", "trough_date", "peak_date", "peak_price", "rows")
 
 
 # -- per ticker and year --------------------------------------------------------

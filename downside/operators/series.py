@@ -164,14 +164,16 @@ def with_labels(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     )
 
 
-def with_signals(features: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+def with_signals(features: DataFrame, cfg: RiskConfig = DEFAULT, highest: str = "adj_close") -> DataFrame:
     """Add running peak, drawdown and the three regime labels.
 
     The peak is an expanding maximum; NaN is the greatest double in Spark, so
-    once a NaN price is seen the peak stays NaN.
+    once a NaN price is seen the peak stays NaN.  Where ``features`` begin in
+    the middle of a series, ``highest`` names a column that tells each row's
+    price or a higher one seen before it.
     """
     expanding = ticker_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = features.withColumn("rolling_peak", F.max("adj_close").over(expanding))
+    out = features.withColumn("rolling_peak", F.max(highest).over(expanding))
     return out.withColumns(
         {
             "drawdown": ratio_minus_one("adj_close", "rolling_peak"),
@@ -219,12 +221,13 @@ def rolling_beta(staged: DataFrame, rows: int = 60) -> DataFrame:
 
 
 def key_window() -> WindowSpec:
-    """All rows of one (ticker, date) key.
+    """All rows of one (ticker, date) key, as the rows of the ticker that tie with the current one on date.
 
-    Clustered by ticker and sorted by (ticker, date, price), the panel
-    already satisfies this window, so it costs neither a shuffle nor a sort.
+    The order is the beginning of :func:`ticker_window`'s, so the panel's one
+    sort serves both.
     """
-    return Window.partitionBy("ticker", "date")
+    order = F.col("date").asc_nulls_last()
+    return Window.partitionBy("ticker").orderBy(order).rangeBetween(Window.currentRow, Window.currentRow)
 
 
 def paired_with_labels(panel: DataFrame, label_fields: tuple[str, ...] = ("risk_event",)) -> DataFrame:

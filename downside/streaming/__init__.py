@@ -3,6 +3,6 @@
 Stateless steps (staging, CSV parsing) are Structured Streaming queries into
 exactly-once file sinks.  Steps where a late row revises earlier results
 (features, alerts, scores, the market summary) keep the landed history
-bucketed by ticker and, per micro-batch or run, recompute only the buckets
-the new rows touch, replacing those partitions.
+by ticker bucket and year and, per micro-batch or run, recompute and replace
+only the years that the new rows can change.
 """

@@ -21,22 +21,29 @@ from downside.operators import market, models, series
 from downside.operators.staging import keyed_rows, stage_prices
 from downside.plans import context
 from downside.sources import load_files, tables
-from downside.sources.store import LayerStore
+from downside.sources.store import LayerStore, input_bytes
 from downside.streaming.buckets import TickerBuckets, path_exists
 
 ALERT_COLUMNS = ("date", "ticker", "adj_close", "vol_30", "price_to_ma200", "drawdown")
 SCORE_COLUMNS = ("date", "ticker", "risk_prob", "risk_pred")
 
 
+FILES_CONF = "spark.downside.filesPerBatch"
+"""Setting: most landed files that one micro-batch takes (1,000 if unset)."""
+
+BUCKET_BYTES = 1 << 30
+"""Landed bytes for each ticker bucket when a job's tables are first laid out."""
+
+
 def _root(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{context.layer_store(spark, tables_dir).root}/streams/{name}"
 
 
-def _landed(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def _landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A file stream of the landed table ``name``, files taken oldest first."""
     return (
         spark.readStream.schema(tables.SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxFilesPerTrigger", int(spark.conf.get(FILES_CONF, "1000")))
         .parquet(tables.table_path(tables_dir, name) + "*")
     )
 
@@ -117,32 +124,37 @@ def stream_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("ticker", "l.date", "l.adj_close", "l.loaded_at")
 
 
-# -- bucket recompute: features, summary, alerts, scores --------------------------
+# -- recompute by bucket and year: features, summary, alerts, scores --------------
+
 
+def _buckets(spark: SparkSession, tables_dir: str, name: str) -> TickerBuckets:
+    landed = input_bytes(spark, tables.table_path(tables_dir, "raw_prices") + "*")
+    return TickerBuckets(spark, _root(spark, tables_dir, name), max(1, landed // BUCKET_BYTES))
 
-def _bucket_features(history: DataFrame, cfg: RiskConfig) -> DataFrame:
-    return series.price_features(stage_prices(history), cfg)
 
+def _changed_features(buckets: TickerBuckets, first: dict[int, int], cfg: RiskConfig) -> DataFrame:
+    """Features of the rows that a batch can change."""
+    return series.with_features(buckets.changed_series(first), cfg).where("NOT earlier").select(*PRICE_FEATURE_COLUMNS)
 
-def refresh_feature_buckets(buckets: TickerBuckets, new_rows: DataFrame, batch: str, cfg: RiskConfig = DEFAULT) -> list[int]:
-    """Append ``new_rows`` to the history and recompute the features of the touched buckets."""
-    touched = buckets.append(new_rows.select(*tables.RAW_PRICES.fieldNames()), batch)
-    if touched:
-        hist = buckets.history(touched, tables.RAW_PRICES)
-        buckets.rewrite("features", _bucket_features(hist, cfg), touched)
-    return touched
+
+def refresh_feature_buckets(buckets: TickerBuckets, new_rows: DataFrame, batch: str, cfg: RiskConfig = DEFAULT) -> dict[int, int]:
+    """Append ``new_rows`` to the history and recompute the features that they can change."""
+    first = buckets.append(new_rows.select(*tables.RAW_PRICES.fieldNames()), batch)
+    if first:
+        buckets.rewrite("features", _changed_features(buckets, first, cfg), first)
+    return first
 
 
 def incremental_feature_refresh(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Fold raw rows landed since the last run into the stored feature table.
 
     A run first stores the range of ``loaded_at`` that it is about to take,
-    then adds those rows and recomputes the ticker buckets they touch, then
+    then adds those rows and recomputes the years they can change, then
     marks the range as done.  A run that finds an unfinished range redoes
     just that range, replacing what it wrote, and takes what has landed since
     as a range of its own; a run with nothing new changes nothing.
     """
-    buckets = TickerBuckets(spark, _root(spark, tables_dir, "features_incremental"))
+    buckets = _buckets(spark, tables_dir, "features_incremental")
     store = context.layer_store(spark, tables_dir)
     raw = tables.raw_prices(spark, tables_dir)
     log = "features_incremental_range"
@@ -188,38 +200,30 @@ def _feature_schema() -> T.StructType:
 
 
 def _stream_buckets(spark: SparkSession, tables_dir: str, name: str, on_batch) -> TickerBuckets:
-    root = _root(spark, tables_dir, name)
-    buckets = TickerBuckets(spark, root)
+    buckets = _buckets(spark, tables_dir, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = buckets.append(batch, f"b{batch_id:09d}")
-        if touched:
-            on_batch(buckets, touched, batch)
+        first = buckets.append(batch, f"b{batch_id:09d}")
+        if first:
+            on_batch(buckets, first)
 
-    _run(_landed(spark, tables_dir, "raw_prices").writeStream.foreachBatch(handle), f"{root}/checkpoint")
+    _run(_landed(spark, tables_dir, "raw_prices").writeStream.foreachBatch(handle), f"{buckets.root}/checkpoint")
     return buckets
 
 
 def stream_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Keep the per-date market summary current as rows land, late rows included.
 
-    Per micro-batch: recompute the features of the touched ticker buckets;
-    a new row can change its ticker's later rows only, so the dates that
-    may change are those from the batch's earliest date on, plus the
-    NULL-date group (which sorts last).  The summary is re-aggregated for
-    the years holding those dates and those year partitions are replaced.
+    A new row can change its ticker's later rows only.  Each micro-batch
+    recomputes features from the earliest year it brings on, and then the
+    summary of those years, whose partitions are replaced.
     """
     summary_path = f"{_root(spark, tables_dir, 'market_summary')}/summary"
 
-    def on_batch(buckets: TickerBuckets, touched: list[int], batch: DataFrame) -> None:
-        hist = buckets.history(touched, tables.RAW_PRICES)
-        buckets.rewrite("features", _bucket_features(hist, cfg), touched)
-        first_year = batch.agg(F.min(F.year("date"))).first()[0]
-        feats = buckets.read("features")
-        affected = F.col("date").isNull()
-        if first_year is not None:
-            affected = affected | (F.year("date") >= F.lit(first_year))
-        summary = market.market_summary(market.market_metrics(feats.where(affected)), cfg)
+    def on_batch(buckets: TickerBuckets, first: dict[int, int]) -> None:
+        buckets.rewrite("features", _changed_features(buckets, first, cfg), first)
+        affected = buckets.read("features", since=min(first.values()))
+        summary = market.market_summary(market.market_metrics(affected), cfg)
         (
             summary.withColumn("year", F.year("date"))
             .write.mode("overwrite")
@@ -237,14 +241,15 @@ def stream_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig
 def stream_risk_alerts(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Alerts where a stock's signal turns risk-off; late rows retract or add alerts.
 
-    Each micro-batch recomputes the signals of the touched ticker buckets
-    and replaces those buckets' alerts, so an alert made untrue by a late
-    row disappears and a replayed batch cannot duplicate one.
+    Each micro-batch recomputes the signals that its rows can change and
+    replaces the alerts of those years, so an alert made untrue by a late row
+    disappears and a replayed batch cannot duplicate one.
     """
 
-    def on_batch(buckets: TickerBuckets, touched: list[int], batch: DataFrame) -> None:
-        hist = buckets.history(touched, tables.RAW_PRICES)
-        buckets.rewrite("alerts", risk_off_alerts(series.risk_signals(stage_prices(hist), cfg)), touched)
+    def on_batch(buckets: TickerBuckets, first: dict[int, int]) -> None:
+        features = series.with_features(buckets.changed_series(first), cfg)
+        signals = series.with_signals(features, cfg, highest="highest")
+        buckets.rewrite("alerts", risk_off_alerts(signals, ~F.col("earlier")), first)
 
     buckets = _stream_buckets(spark, tables_dir, "risk_alerts", on_batch)
     schema = T.StructType(
@@ -254,12 +259,16 @@ def stream_risk_alerts(spark: SparkSession, tables_dir: str, cfg: RiskConfig = D
     return buckets.read("alerts", schema)
 
 
-def risk_off_alerts(signals: DataFrame) -> DataFrame:
-    """Rows whose signal is risk-off while the previous row's is not (or there is none)."""
+def risk_off_alerts(signals: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Rows whose signal is risk-off while the previous row's is not (or there is none).
+
+    With ``wanted``, only the rows for which it holds.
+    """
     prev = F.lag("risk_signal").over(series.ticker_window())
     flagged = signals.withColumn("_prev", prev)
     return flagged.where(
-        F.col("date").isNotNull()
+        (F.lit(True) if wanted is None else wanted)
+        & F.col("date").isNotNull()
         & F.col("ticker").isNotNull()
         & (F.col("risk_signal") == "risk_off")
         & (F.col("_prev").isNull() | (F.col("_prev") != "risk_off"))
@@ -271,7 +280,7 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
 
     The model is fitted once on the training matrix and its coefficients are
     stored; later runs and restarts reuse them.  Each micro-batch re-scores
-    the touched ticker buckets and replaces their scores.
+    the rows that it can change and replaces the scores of those years.
     """
     from downside.plans import models as model_jobs
 
@@ -282,14 +291,13 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     coef = {r["term"]: r["coefficient"] for r in store.read(name).collect()}
     fit = models.LogisticFit(tuple(coef[t] for t in cfg.features), coef["intercept"], cfg.features)
 
-    def on_batch(buckets: TickerBuckets, touched: list[int], batch: DataFrame) -> None:
-        hist = buckets.history(touched, tables.RAW_PRICES)
-        feats = _bucket_features(hist, cfg)
+    def on_batch(buckets: TickerBuckets, first: dict[int, int]) -> None:
+        feats = _changed_features(buckets, first, cfg)
         complete = F.col("date").isNotNull() & F.col("ticker").isNotNull()
         for c in cfg.features:
             complete = complete & is_finite_value(c)
         rows = feats.where(complete).select("date", "ticker", F.array(*cfg.features).alias("features"))
-        buckets.rewrite("scores", models.score_logistic(rows, fit, cfg).select(*SCORE_COLUMNS), touched)
+        buckets.rewrite("scores", models.score_logistic(rows, fit, cfg).select(*SCORE_COLUMNS), first)
 
     buckets = _stream_buckets(spark, tables_dir, "risk_scoring", on_batch)
     schema = T.StructType(

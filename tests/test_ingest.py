@@ -238,13 +238,13 @@ def test_loads_add_up_and_repeats_add_nothing(spark, fresh_store, tmp_path):
 
 
 def test_rewrite_clears_a_bucket_without_rows(spark, tmp_path):
-    from downside.streaming.buckets import TickerBuckets, bucket_of
-    from pyspark.sql import functions as F
+    from downside.streaming.buckets import TickerBuckets
+    from tests.helpers import raw_frame
 
     buckets = TickerBuckets(spark, str(tmp_path / "buckets"))
-    rows = spark.createDataFrame([("AAA", 1.0)], "ticker string, value double")
-    touched = [r[0] for r in rows.select(bucket_of(F.col("ticker"), buckets.buckets)).collect()]
-    buckets.rewrite("alerts", rows, touched)
+    first = buckets.append(raw_frame(spark, [(dt.date(2020, 1, 6), "AAA", 1.0, "f", dt.datetime(2020, 1, 6))]), "one")
+    rows = spark.createDataFrame([(dt.date(2020, 1, 6), "AAA", 1.0)], "date date, ticker string, value double")
+    buckets.rewrite("alerts", rows, first)
     assert buckets.read("alerts").count() == 1
-    buckets.rewrite("alerts", rows.where("false"), touched)
+    buckets.rewrite("alerts", rows.where("false"), first)
     assert buckets.read("alerts").count() == 0

@@ -37,6 +37,15 @@ def test_price_spikes_are_off_both_neighbours(spark):
     ]
 
 
+def test_max_drawdown_finds_the_latest_date_at_the_peak(spark):
+    a, b, c, d, e = trading_days(5)
+    rows = [(a, "A", 10.0), (b, "A", 10.0), (c, "A", 5.0), (d, "A", 20.0), (e, "A", 15.0)]
+    rows += [(a, "B", 8.0), (b, "B", 2.0), (b, "B", 8.0), (c, "B", 4.0)]  # the peak price again on the day of the trough
+    rows += [(a, "C", 0.0), (a, None, 1.0)]
+    found = analytics.max_drawdown_by_ticker(series.risk_signals(prices_frame(spark, rows))).collect()
+    assert sorted(map(tuple, found)) == [("A", -0.5, c, b, 10.0, 5), ("B", -0.75, b, b, 8.0, 4)]
+
+
 def test_rolling_beta_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     days = trading_days(90)

@@ -117,3 +117,11 @@ def test_one_shuffle_for_the_whole_panel(spark, small):
     plan = series.risk_panel(staged)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_key_window_needs_no_sort_of_its_own(spark, small):
+    from downside.plans import analytics, context
+
+    for job in (context.model_dataset, analytics.event_rate_by_regime, analytics.max_drawdown_by_ticker):
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Sort [") == 1 and plan.count("FileScan") == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from downside.config import PRICE_FEATURE_COLUMNS
@@ -59,7 +60,14 @@ def _two_landings(spark, small) -> str:
     return folder
 
 
-def test_late_rows_in_a_later_batch_revise_earlier_results(spark, small, fresh_store):
+@pytest.fixture()
+def one_file_per_batch(spark):
+    spark.conf.set(jobs.FILES_CONF, "1")
+    yield
+    spark.conf.unset(jobs.FILES_CONF)
+
+
+def test_late_rows_in_a_later_batch_revise_earlier_results(spark, small, fresh_store, one_file_per_batch):
     from downside.plans import layers
 
     folder = _two_landings(spark, small)
@@ -103,3 +111,39 @@ def test_rows_landing_after_a_stop_are_counted_once(spark, fresh_store, monkeypa
     spark.catalog.clearCache()
     assert_same_rows(spark_frame(jobs.incremental_feature_refresh(spark, folder)), spark_frame(context.features(spark, folder)))
     assert jobs.incremental_feature_refresh(spark, folder).count() == 4
+
+
+def test_a_new_day_rewrites_its_own_year_only(spark, tmp_path):
+    import datetime as dt
+    import glob
+    import os
+
+    from downside.operators import series
+    from downside.operators.staging import stage_prices
+    from tests.helpers import raw_frame, trading_days
+
+    days = trading_days(620, dt.date(2019, 1, 1))
+    # A peak in the first year, long before the rows that the last day's results look back to.
+    rows = [(d, t, 900.0 if i == 20 else 50.0 + (i * k) % 37, "f", dt.datetime(2022, 1, 1)) for i, d in enumerate(days) for k, t in ((5, "A"), (7, "b"), (11, None))]
+    rows += [(None, "A", 60.0, "f", dt.datetime(2022, 1, 1)), (days[3], "OLD", 5.0, "f", dt.datetime(2022, 1, 1))]
+    last = [r for r in rows if r[0] == days[-1]]
+    buckets = TickerBuckets(spark, str(tmp_path / "buckets"), buckets=2)
+
+    def take(some, batch):
+        first = buckets.append(raw_frame(spark, some), batch)
+        features = series.with_features(buckets.changed_series(first))
+        signals = series.with_signals(features, highest="highest").where("NOT earlier")
+        buckets.rewrite("signals", signals.select(*series.SIGNAL_COLUMNS), first)
+        buckets.rewrite("features", signals.select(*PRICE_FEATURE_COLUMNS), first)
+
+    def written():
+        return {f: os.path.getmtime(f) for f in glob.glob(f"{tmp_path}/buckets/signals/*/year=20[12][0-9]/*.parquet")}
+
+    take([r for r in rows if r not in last], "one")
+    before = written()
+    take(last, "two")
+    after = written()
+    changed = {f.split("year=")[1][:4] for f in before.keys() ^ after.keys()}
+    assert changed == {str(days[-1].year)} and len({f.split("year=")[1][:4] for f in after}) == 3
+    want = series.risk_signals(stage_prices(raw_frame(spark, rows)))
+    assert_same_rows(spark_frame(buckets.read("signals")), spark_frame(want))
