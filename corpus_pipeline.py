@@ -29,9 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """One document of each group that shares 80% of its five-word shingles, and one row of each ``doc_id``."""
     found = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     found = cut(found.where("NOT kept OR rows > 1"))
-    once = docs.join(found.where("kept"), "doc_id", "left_semi")
-    first = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
-    once = once.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
+    once = docs.join(found.where("kept"), "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
+    first = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), "row.text")
+    once = once.withColumn("place", F.row_number().over(first)).where("place = 1").select("row.*")
     return docs.join(found, "doc_id", "left_anti").unionByName(once)
 
 

@@ -108,6 +108,6 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     Rows that share a ``doc_id`` are taken as often as the one taken most.
     Rows without ``doc_id`` or words are left out.
     """
-    taken = mix_sources(docs, **settings).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("cast(taken / size AS int)")).alias("_times"))
-    rows = docs.join(taken, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return rows.select(docs.columns)
+    taken = mix_sources(docs, **settings).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("cast(taken / size AS int)")).alias("times"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -115,12 +115,12 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     All rows and columns stay; ``n_chars``, where there is one, counts the new
     text.  Texts that consist of repeats become empty.
     """
-    spans = repeated_passages(docs, least_words).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cut"))
-    begins = F.concat(F.array(F.lit(0)), F.transform("_cut", lambda s: s["stop"]))
-    ends = F.concat(F.transform("_cut", lambda s: s["start"]), F.array(F.length("text")))
-    pieces = F.transform(F.arrays_zip(begins.alias("a"), ends.alias("b")), lambda s: F.col("text").substr(s["a"] + 1, s["b"] - s["a"]))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    out = docs.join(spans, "doc_id", "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    spans = repeated_passages(docs, least_words).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    begins = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["stop"]))
+    ends = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.length("row.text")))
+    pieces = F.transform(F.arrays_zip(begins.alias("a"), ends.alias("b")), lambda s: F.col("row.text").substr(s["a"] + 1, s["b"] - s["a"]))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.array_join(pieces, ""))
+    changed = {"text": F.col("rest"), "n_chars": F.length("rest")}
+    columns = [changed.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema]
+    return rows.select("row", text.alias("rest")).select(columns)
