@@ -15,6 +15,7 @@ GATES = ("licen", "gpl", "cc by ", "cc0", "wtfpl", "permission", "redistribution
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SURE_WORDS = 5
+MARK = "\x01"
 
 
 def spaced_words(text: Column) -> Column:
@@ -30,22 +31,36 @@ def _spaces(text: Column) -> Column:
 
 
 def _detections(text: Column, keywords: Column, rules: list[Rule]) -> Column:
-    """First place of each signature whose keyword the text holds: label, priority, start and end."""
+    """Every place of each signature whose keyword the text holds: start and negative stop in words, order, label and length."""
     columns = [F.struct(*[F.lit(v).alias(n) for n, v in (*rule._asdict().items(), ("order", i))]) for i, rule in enumerate(rules)]
     likely = F.filter(F.array(*columns), lambda r: F.array_contains(keywords, r["keyword"]))
+    found = F.transform(likely, lambda r: F.struct(r.alias("rule"), F.regexp_extract_all(text, r["pattern"], F.lit(0)).alias("places")))
 
-    def place(rule: Column) -> Column:
-        found = F.regexp_substr(text, rule["pattern"])
-        start = F.regexp_instr(text, rule["pattern"])
-        return F.struct(rule["label"].alias("label"), rule["order"].alias("order"), found.alias("words"), start.alias("start"), (start + F.length(found)).alias("stop"))
+    def places(d: Column) -> Column:
+        # the word before each place gets a mark, which no text holds, so that its number tells where the place starts
+        marked = F.split(F.regexp_replace(text, d["rule"]["pattern"], F.lit(f"{MARK}$0")), " ")
+        starts = F.array_compact(F.transform(marked, lambda word, i: F.when(F.endswith(word, F.lit(MARK)), i)))
+        spans = F.arrays_zip(starts.alias("start"), F.transform(d["places"], _spaces).alias("length"))
+        return F.transform(
+            spans,
+            lambda s: F.struct(s["start"].alias("start"), (-s["start"] - s["length"]).alias("back"), d["rule"]["order"].alias("order"), d["rule"]["label"].alias("label"), s["length"].alias("length")),
+        )
 
-    return F.filter(F.transform(likely, place), lambda d: d["words"].isNotNull())
+    return F.flatten(F.transform(F.filter(found, lambda d: F.size(d["places"]) > 0), places))
 
 
-def _hidden(d: Column, e: Column) -> Column:
-    """Whether ``d`` lies inside the longer ``e``, or covers the same words with less priority."""
-    inside = (e["start"] <= d["start"]) & (e["stop"] >= d["stop"])
-    return inside & ((e["stop"] - e["start"] > d["stop"] - d["start"]) | (e["order"] < d["order"]))
+def _longest_kept(found: Column) -> Column:
+    """Labels and greatest length of the places in ``found`` that lie in no longer one, nor cover the same words with less priority.
+
+    In sorted order, whatever hides a place comes before it and reaches as far.
+    """
+    none = F.struct(F.lit(0).cast("long").alias("stop"), F.array().cast("array<string>").alias("labels"), F.lit(0).cast("long").alias("longest"))
+
+    def add(kept: Column, d: Column) -> Column:
+        more = F.struct((-d["back"]).alias("stop"), F.array_union(kept["labels"], F.array(d["label"])).alias("labels"), F.greatest(kept["longest"], d["length"]).alias("longest"))
+        return F.when(-d["back"] <= kept["stop"], kept).otherwise(more)
+
+    return F.aggregate(F.sort_array(found), none, add)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -60,9 +75,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Labels are distinct, sorted and joined by commas, and empty if there are
     none.  Null and empty texts have no words.
 
-    A signature's pattern is only tried if the text holds its keyword.  Of
-    detections that cover one another only the longest stays, or the one
-    with the higher priority.
+    A signature's pattern is only tried if the text holds its keyword, and
+    then found at every place.  Of places that cover one another only the
+    longest stays, or the one with the higher priority.
     """
     rules = license_rules()
     phrase = f" (?:{'|'.join(PHRASES)})(?= )"
@@ -79,15 +94,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.when(F.col("text").isNotNull(), F.array_compact(F.array(*keywords))).alias("keywords"),
     )
     detected = matched.select("*", F.when(F.size("keywords") > 0, _detections(F.col("text"), F.col("keywords"), rules)).alias("found"))
-    kept = detected.select("*", F.filter("found", lambda d: ~F.exists("found", lambda e: _hidden(d, e))).alias("kept"))
+    kept = detected.select("*", _longest_kept(F.col("found")).alias("kept"))
 
     names = F.create_map(*[F.lit(x) for phrase, label in PHRASES.items() for x in (f" {phrase}", label)])
     base = F.coalesce(F.transform("places", lambda p: names[p]), F.array().cast("array<string>"))
-    more = F.coalesce(F.transform("kept", lambda d: d["label"]), F.array().cast("array<string>"))
-    mentions = F.concat(F.coalesce("places", F.array().cast("array<string>")), F.coalesce(F.transform("kept", lambda d: d["words"]), F.array().cast("array<string>")))
+    more = F.coalesce("kept.labels", F.array().cast("array<string>"))
     count = F.coalesce(F.size("places"), F.lit(0))
     last = F.col("n_words") - (_spaces(F.element_at("between", -1)) - 1) - _spaces(F.element_at("places", -1))
-    longest = F.coalesce(F.array_max(F.transform(mentions, _spaces)), F.lit(0))
+    longest = F.coalesce(F.greatest(F.array_max(F.transform("places", _spaces)), "kept.longest"), F.lit(0))
     return kept.select(
         "doc_id",
         "n_words",

@@ -136,6 +136,16 @@ def test_licenses(spark, docs, empty):
     assert len(license_rules.license_rules()) > 200
 
 
+def test_licenses_are_found_at_every_place(spark):
+    texts = [
+        (1, "GNU Lesser General Public License version 3, then the GNU General Public License version 3"),
+        (2, "3-clause BSD license and BSD license"),
+        (3, "3-clause BSD license and 3-clause BSD license"),
+    ]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == {1: "gpl,gpl-3,lgpl-3", 2: "bsd,bsd-3-clause", 3: "bsd-3-clause"}
+
+
 def test_vector_search_is_exact(spark):
     random = np.random.default_rng(2)
     values = np.floor(random.normal(0, 30, (700, 16)))
