@@ -41,12 +41,11 @@ cc-by-nc-@ | by nc @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nc @
 cc-by-nd-@ | by nd @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by nd @
 cc-by-sa-@ | by sa @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by sa @
 cc-by-@ | by @ | 1.0 2.0 2.5 3.0 4.0 | (?:cc|creative commons) by @
-cc-by-nc-nd-@ | noderivatives | 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial no ?deriv(?:ative)?s @
-cc-by-nc-nd-@ | noderivs | 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial noderivs @
-cc-by-nc-sa-@ | sharealike | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial share ?alike @
-cc-by-nc-@ | noncommercial | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial @
-cc-by-nd-@ | noderivatives | 2.0 2.5 3.0 4.0 | creative commons attribution noderivatives @
-cc-by-sa-@ | sharealike | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution share ?alike @
+cc-by-nc-nd-@ | attribution | 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial no ?deriv(?:ative)?s @
+cc-by-nc-sa-@ | attribution | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial share ?alike @
+cc-by-nc-@ | attribution | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution non ?commercial @
+cc-by-nd-@ | attribution | 2.0 2.5 3.0 4.0 | creative commons attribution no ?deriv(?:ative)?s @
+cc-by-sa-@ | attribution | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution share ?alike @
 cc-by-@ | attribution | 1.0 2.0 2.5 3.0 4.0 | creative commons attribution @
 cc-by-nc-nd | by nc nd | - | (?:cc|creative commons) by nc nd
 cc-by-nc-sa | by nc sa | - | (?:cc|creative commons) by nc sa

@@ -146,6 +146,29 @@ def test_licenses_are_found_at_every_place(spark):
     assert got == {1: "gpl,gpl-3,lgpl-3", 2: "bsd,bsd-3-clause", 3: "bsd-3-clause"}
 
 
+def spellings(pattern: str) -> list[str]:
+    """All texts that a signature's pattern matches."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([\w ])\?", pattern)
+    if not part:
+        return [pattern]
+    group, optional, letters, letter = part.groups()
+    choices = [*group.split("|"), *[""] * bool(optional)] if group else letters or [letter, ""]
+    return [s for c in choices for s in spellings(pattern[: part.start()] + c + pattern[part.end() :])]
+
+
+def test_every_spelling_of_a_license_is_tried(spark):
+    rules = license_rules.license_rules()
+    texts = sorted({s.strip() for rule in rules for s in spellings(rule.pattern.removesuffix("(?= )"))})
+    want = {}
+    for i, text in enumerate(texts):
+        found = [(m.start(), -m.end(), order, rule.label) for order, rule in enumerate(rules) for m in re.finditer(rule.pattern, f" {text} ")]
+        want[i] = {d[3] for d in found if not any(e[0] <= d[0] and e[1] <= d[1] and e[:3] < d[:3] for e in found)}
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r.doc_id: set(r.labels.split(",")) - (set(r.base_labels.split(",")) - want[r.doc_id]) for r in rows}
+    assert {texts[i]: (got[i], want[i]) for i in want if got[i] != want[i]} == {}
+    assert want[texts.index("creative commons attribution share alike 3 0")] == {"cc-by-sa-3.0"}
+
+
 def test_vector_search_is_exact(spark):
     random = np.random.default_rng(2)
     values = np.floor(random.normal(0, 30, (700, 16)))
