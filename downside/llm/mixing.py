@@ -51,7 +51,7 @@ def _words_before(sized: DataFrame) -> DataFrame:
     within = Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     here = F.col("source").eqNullSafe(F.col("_source")) & (F.col("slice") == F.col("_slice"))
     summed = rows.withColumn("within", F.sum("size").over(within)).join(slices, here)
-    return summed.select("doc_id", "source", "size", (F.coalesce("before", F.lit(0)) + F.col("within")).alias("words"))
+    return summed.select(*sized.drop("place").columns, (F.coalesce("before", F.lit(0)) + F.col("within")).alias("words"))
 
 
 def _last_finish(turns: DataFrame, budget: float) -> float:
@@ -72,10 +72,11 @@ def _last_finish(turns: DataFrame, budget: float) -> float:
     return best["finish"] if best["distance"] < missing else limit["slice"] / SLICES
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2, seed: int = 11) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2, seed: int = 11, carried: tuple[str, ...] = ()) -> DataFrame:
     """How many words a mix of all sources takes from each document.
 
-    Takes ``doc_id``, ``text`` and ``source``; other columns are ignored.  A
+    Takes ``doc_id``, ``text`` and ``source``; other columns are ignored, but
+    those named in ``carried`` are returned with their rows.  A
     document's size is its number of words.  Every source lists its documents
     ``repeats`` times, each time in the same shuffled order.  A listed document's
     virtual finish time is the sum of its source's words up to it, divided by
@@ -89,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     their own.  The order depends on ``doc_id`` and ``seed`` only, so reruns agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = cut(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("place")))
+    sized = cut(docs.select("doc_id", "source", *carried, size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("place")))
     shares = cut(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats))
     budget = shares.agg(F.sum("target")).first()[0] or 0.0
 
@@ -99,15 +100,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     listed = cut(listed.withColumn("finishes", F.array(*passes)))
     last = _last_finish(listed.where("size > 0").select("size", F.explode("finishes").alias("finish")), budget)
     times = F.size(F.filter("finishes", lambda finish: finish <= last))
-    return listed.select("doc_id", "size", "source_size", "target", (times * F.col("size")).cast("long").alias("taken"))
+    return listed.select("doc_id", *carried, "size", "source_size", "target", (times * F.col("size")).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that :func:`mix_sources` takes, each as often as it takes them.
 
-    Rows that share a ``doc_id`` are taken as often as the one taken most.
-    Rows without ``doc_id`` or words are left out.
+    Rows are numbered first, so those that share a ``doc_id`` or have none
+    count one by one.  Rows without words are left out.
     """
-    taken = mix_sources(docs, **settings).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("cast(taken / size AS int)")).alias("times"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+    rows = cut(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    taken = mix_sources(rows.select("number", "row.doc_id", "row.text", "row.source"), carried=("number",), **settings)
+    rows = rows.join(taken.where("taken > 0").select("number", F.expr("cast(taken / size AS int)").alias("times")), "number")
     return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -86,6 +86,14 @@ def test_mix_comes_near_its_targets(spark, empty):
     assert mixing.mix_sources(empty).count() == 0 and mixing.mixed_documents(empty).count() == 0
 
 
+def test_mixed_rows_hold_all_words_taken(spark):
+    rows = [(None if i % 3 == 0 else i % 40, f"{'w ' * (i % 5)}row{i}", "ab"[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [r.text for r in mixing.mixed_documents(docs).collect()]
+    assert sum(len(text.split()) for text in mixed) == mixing.mix_sources(docs).agg({"taken": "sum"}).first()[0]
+    assert {text for i, text, _ in rows if i is None} & set(mixed) and max(map(mixed.count, mixed)) <= 2
+
+
 def test_bpe_equals_the_tokenizers_library(docs, empty):
     from tokenizers import Tokenizer
 
