@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downside.llm.bpe import encode, read_vocabulary
@@ -26,13 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles, and one row of each ``doc_id``."""
-    found = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    found = cut(found.where("NOT kept OR rows > 1"))
-    once = docs.join(found.where("kept"), "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
-    first = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), "row.text")
-    once = once.withColumn("place", F.row_number().over(first)).where("place = 1").select("row.*")
-    return docs.join(found, "doc_id", "left_anti").unionByName(once)
+    """One row of each group whose texts share 80% of their five-word shingles, that of the least ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text, so different texts under one ``doc_id``, or under none, all stay.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    found = found.groupBy(F.col("doc_id").alias("key")).agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+    found = cut(found.where("NOT kept OR copies > 1"))
+    once = rows.join(found.where("kept"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(found, "key", "left_anti").unionByName(once).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

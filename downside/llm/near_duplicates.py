@@ -95,7 +95,8 @@ def _alike(percent: int) -> Column:
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  Words are
+    Takes ``doc_id``, of any type that has an order, and ``text``; other
+    columns are ignored.  Words are
     compared with A-Z in lower case.  A text of fewer than ``shingle_words``
     words is one shingle.  Returns one row per input row: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over
@@ -116,7 +117,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     and give the exact similarity of any two.
     """
     docs = docs.select("doc_id", "text")
-    signed = cut(docs.mapInArrow(_sign(shingle_words), "doc_id long, n_shingles long, digest long, signature array<long>"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    signed = cut(docs.mapInArrow(_sign(shingle_words), f"doc_id {kind}, n_shingles long, digest long, signature array<long>"))
     classes = cut(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")

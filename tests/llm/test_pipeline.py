@@ -57,6 +57,14 @@ def test_stages_hand_on_whole_rows(spark, folder):
     assert tokens.where(F.length("ids") > 0).count() == len(ids["source_mix"])
 
 
+def test_different_texts_under_one_id_stay(spark, folder):
+    longest = BASE + " and more"
+    rows = [(1, BASE), (5, longest), (5, sentence(150, 60)), (5, sentence(150, 60)), (None, sentence(33, 30)), (None, sentence(90, 30)), (None, BASE)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, BASE), (5, sentence(150, 60)), (0, sentence(33, 30)), (0, sentence(90, 30))])
+
+
 def test_stages_take_empty_tables(spark, folder):
     nothing = spark.read.parquet(f"{folder}/documents.parquet").where("false")
     for name, stage in corpus_pipeline.STAGES:
