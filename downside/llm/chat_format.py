@@ -16,7 +16,11 @@ Turn = tuple[str, str]
 """Role and text."""
 
 Template = Callable[[list[Turn], bool], str]
-"""Renders turns as one string; with the flag set, a header for the assistant's next turn follows."""
+"""Renders turns as one string; with the flag set, a header for the assistant's next turn follows.
+
+A template that never changes what it made of earlier turns may say so by an
+attribute ``append_only``, see :class:`Renderer`.
+"""
 
 CONTEXT_TURNS = 64
 """Turns after which a conversation's rendering may start afresh, see :class:`Renderer`."""
@@ -37,6 +41,9 @@ def marked_turns(turns: list[Turn], prompt: bool = False) -> str:
     return "".join(parts) + "<|im_start|>assistant\n" * prompt
 
 
+marked_turns.append_only = True
+
+
 def read_marked_turns(formatted: str) -> list[Turn]:
     """The turns that :func:`marked_turns` was given."""
     found = re.findall(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", formatted, re.DOTALL)
@@ -58,14 +65,16 @@ class Renderer:
     What comes after the common beginning belongs to the new turn.  If the
     old output is not wholly kept, the template rewrites history.
 
-    Long conversations are not rendered from their start every time.  After
+    A template may rewrite any earlier turn at any time, so it is given all of
+    them, unless it is declared ``append_only``.  Then long conversations are
+    not rendered from their start every time.  After
     ``CONTEXT_TURNS`` turns the last turn alone is tried as the context; it is
     used from then on if the next turn looks the same after it.  If not, the
     template needs more history, and the whole context is kept twice as long.
     """
 
     def __init__(self, template: Template):
-        self.template, self.turns, self.shown, self.limit = template, [], template([], False), CONTEXT_TURNS
+        self.template, self.turns, self.shown, self.limit = template, [], template([], False), CONTEXT_TURNS if getattr(template, "append_only", False) else float("inf")
         self.opening = self.shown
 
     def add(self, turn: Turn) -> Piece:
@@ -106,8 +115,9 @@ def format_chats(turns: DataFrame, template: Template = marked_turns) -> DataFra
 
     Null roles and texts are empty.  Turns of equal number follow by role and text, so repeated rows
     are repeated turns; a null number comes first.  Rows without ``conv_id``
-    are one conversation.  Turns stream through a task one by one, so a very
-    long conversation needs time there but no memory.
+    are one conversation.  Turns stream through a task one by one, so with
+    an ``append_only`` template a very long conversation needs time there but no
+    memory.  Any other template renders the whole conversation for every turn.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -210,3 +210,17 @@ def test_chat_pieces_read_back_and_history_rewrites_show(spark):
     rows = spark.createDataFrame([(1, 0, None, None), (None, None, "user", "x")], "conv_id long, turn long, role string, text string")
     assert chat_format.chat_digests(chat_format.format_chats(rows)).count() == 2
     assert chat_format.format_chats(rows.where("false")).count() == 0
+
+
+def test_late_rewrites_of_old_turns_show():
+    # made-up turns; the template drops the reasoning of all assistant turns once the user speaks again
+    def no_old_reasoning(turns, prompt):
+        last = max((i for i, (role, _) in enumerate(turns) if role == "user"), default=-1)
+        return "".join(text.split("|")[-1] if role == "assistant" and i < last else text for i, (role, text) in enumerate(turns))
+
+    turns = [("user", "ask. "), *[("assistant", f"thought {i}|call {i}. ") for i in range(100)], ("user", "thanks.")]
+    renderer, formatted = chat_format.Renderer(no_old_reasoning), ""
+    for turn in turns:
+        piece = renderer.add(turn)
+        formatted = formatted[: len(formatted) - piece.replaced] + piece.text
+    assert formatted == no_old_reasoning(turns, False)
