@@ -126,12 +126,14 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Model:
     """Learns from ``SAMPLE`` documents of each label at most, weighed back to the labels' shares.
 
+    Of rows that share a ``doc_id`` one text is used.
+
     Without labels every text scores 0.5; with labels of one kind, close to that one.
     """
     known = labelled(labels, "quality").withColumn("label", (F.col("label") > 0).cast("int"))
     counts = {row["label"]: row["n"] for row in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     sides = [first_by_hash(known.where(F.col("label") == side), SAMPLE, 3) for side in (0, 1)]
-    texts = docs.select("doc_id", "text").join(F.broadcast(sides[0].union(sides[1])), "doc_id").select("label", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sides[0].union(sides[1])), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("label", "text")
     found = texts.mapInArrow(_sample_features, "label int, features binary").toArrow()
     if not found.num_rows:
         return Model(0.0, np.zeros(WIDTH, np.float32), np.zeros((WIDTH, RANK), np.float32))

@@ -95,7 +95,7 @@ def _presence(lists: list[np.ndarray], column_of: np.ndarray, width: int) -> np.
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Learns from toxic documents and unlabelled ones; labels of clean documents only give the prior.
 
-    Both samples are bounded (``TOXIC_SAMPLE``, ``PLAIN_SAMPLE``).  Features are the
+    Both samples are bounded (``TOXIC_SAMPLE``, ``PLAIN_SAMPLE``), with one text of each ``doc_id``.  Features are the
     words and stems that toxic documents hold most clearly more often.  With
     no toxic example, or no clean one, every text scores the share of toxic labels.
     """
@@ -108,7 +108,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     toxic = first_by_hash(known.where("label > 0").select("doc_id"), TOXIC_SAMPLE, 1)
     plain = first_by_hash(docs.where(F.col("doc_id").isNotNull() & ~held_out("doc_id")).select("doc_id").distinct(), PLAIN_SAMPLE, 2)
     sample = toxic.withColumn("toxic", F.lit(True)).union(plain.withColumn("toxic", F.lit(False)))
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
     found = texts.mapInArrow(_sample_features, "toxic boolean, features array<int>").toArrow()
     lists = [np.asarray(x.values) for x in found["features"]]
     is_toxic = np.array(found["toxic"], bool)

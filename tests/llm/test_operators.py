@@ -121,6 +121,14 @@ def test_classifiers_learn_and_take_odd_rows(spark, docs, empty):
     assert quality.score_quality(docs, quality.fit_quality(texts, nothing)).where("score = 0.5").count() == len(ROWS)
 
 
+def test_repeated_rows_do_not_weigh_on_classifiers(spark):
+    rows = [(i, f"{sentence(i, 20)} {'vile' if i % 4 == 0 else 'kind'}") for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 3 != 0), int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    once, often = (spark.createDataFrame(r, "doc_id long, text string") for r in (rows, rows + rows[4:10] * 50))
+    assert np.allclose(toxicity.fit_toxicity(once, labels).weights, toxicity.fit_toxicity(often, labels).weights, atol=1e-3)
+    assert all(np.allclose(a, b, atol=1e-3) for a, b in zip(quality.fit_quality(once, labels), quality.fit_quality(often, labels)))
+
+
 def test_interactions_equal_the_sum_over_pairs():
     random = np.random.default_rng(1)
     row, factors = random.random((1, 6)), random.random((6, 3))
