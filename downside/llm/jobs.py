@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downside.llm.bpe import decode, encode, read_vocabulary
+from downside.llm.exact_copies import exact_copies
 from downside.llm.licenses import scan_licenses
 from downside.llm.mixing import mix_sources
 from downside.llm.near_duplicates import near_duplicates
@@ -16,6 +17,7 @@ from downside.llm.samples import held_out
 from downside.llm.shared import table
 from downside.llm.toxicity import fit_toxicity, score_toxicity
 from downside.llm.vector_search import top_matches
+from downside.llm.whitening import fit_whitening, whiten
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +82,29 @@ def repetitive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License mentions of every document."""
     return scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of equal texts, the one that stays, and its text's digest."""
+    docs = table(spark, tables_dir, "documents")
+    docs = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return exact_copies(docs, ["text_sha256"]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 4) -> DataFrame:
+    """Every embedding, in whole 256ths, along the main axes of all distinct ones; one row per axis."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    infinite = F.lit(float("inf"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinite))
+    vectors = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x * 256)).alias("values"))
+    model = fit_whitening(vectors, components)
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
