@@ -17,6 +17,11 @@ SLOTS = 1 << 24
 once.  It has 64 of them in a row, so it never holds more than 262,144 rows,
 whatever the corpus, and can be sent to every executor."""
 
+LARGE = 1000
+"""A group with more than one in so many of all rows is large.  There can be no
+more such groups than this number, so they are sent to every executor, and their
+rows stay where they are."""
+
 
 def exact_copies(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Groups of rows whose ``text`` is the same, byte for byte.
@@ -52,8 +57,11 @@ def exact_copies(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         )
     )
     groups = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
+    groups = cut(groups.select("digest", "last", "group_size", (F.col("group_size") * LARGE > rows.count()).alias("large")))
+    large, small = F.broadcast(groups.where("large")), groups.where("NOT large")
+    rest = rows.where("digest IS NOT NULL").join(large, "digest", "left_anti")
     named = [F.col(f"carried.{name}").alias(name) for name in carried]
-    found = rows.join(groups, "digest").select(
+    found = rows.join(large, "digest").unionByName(rest.join(small, "digest")).select(
         "doc_id", *named, F.col("last.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("last.row")).alias("kept")
     )
     alone = rows.where("digest IS NULL").select(
