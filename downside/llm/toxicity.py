@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downside.llm.samples import first_by_hash, held_out, labelled
+from downside.llm.shared import cut
 from downside.llm.words import LOWER, chunks, span_hashes, words
 
 BUCKETS = 1 << 20
@@ -23,6 +24,9 @@ TOXIC_SAMPLE, PLAIN_SAMPLE = 4_000, 12_000
 TERMS = 600
 """Most features that the model gives weights to."""
 
+LEAST_TEXTS = 5
+"""Toxic texts that a feature needs, or a tenth of them where there are fewer than 50."""
+
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
 
@@ -58,6 +62,36 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, count), found], ["toxic", "features"])
 
 
+def _telling_features(sample: DataFrame, positives: int, unlabelled: int) -> list[int]:
+    """The ``TERMS`` features that toxic texts hold most clearly more often, counted and ranked by Spark."""
+    counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count_if("toxic").alias("within"), F.count_if(~F.col("toxic")).alias("among"))
+    share, usual = F.col("within") / positives, (F.col("among") + 1) / (unlabelled + 1)
+    least = min(LEAST_TEXTS, max(1, positives // 10))
+    gain = counts.where((F.col("within") >= least) & (share > 2 * usual)).select("feature", (share * F.log(share / usual)).alias("gain"))
+    return [row.feature for row in gain.orderBy(F.desc("gain"), "feature").limit(TERMS).collect()]
+
+
+def _presence(sample: DataFrame, terms: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``terms`` the toxic and the unlabelled texts of ``sample`` hold, as 0 and 1; sent to the driver as bits."""
+    column_of = np.full(BUCKETS, len(terms), np.int32)
+    column_of[terms] = np.arange(len(terms))
+    shared = sample.sparkSession.sparkContext.broadcast(column_of)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.zeros((batch.num_rows, len(terms) + 1), bool)
+            lengths = np.asarray(batch.column(1).value_lengths())
+            rows[np.repeat(np.arange(len(rows)), lengths), shared.value[np.asarray(batch.column(1).flatten())]] = True
+            bits = [row.tobytes() for row in np.packbits(rows[:, :-1], axis=1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.binary())], ["toxic", "bits"])
+
+    found = sample.select("toxic", "features").mapInArrow(task, "toxic boolean, bits binary").toArrow()
+    toxic = np.array(found["toxic"], bool)
+    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(len(toxic), -1)
+    return tuple(np.unpackbits(bits[side], axis=1, count=len(terms)).astype(np.float32) for side in (toxic, ~toxic))
+
+
 def fit_positive_unlabelled(toxic: np.ndarray, plain: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier under the non-negative risk estimator.
 
@@ -69,15 +103,17 @@ def fit_positive_unlabelled(toxic: np.ndarray, plain: np.ndarray, prior: float,
     """
     weights, moments = np.zeros(toxic.shape[1] + 1), np.zeros((2, toxic.shape[1] + 1))
     weights[-1] = np.log(prior / (1 - prior))
-    positive = np.hstack([toxic, np.ones((len(toxic), 1), toxic.dtype)])
-    unlabelled = np.hstack([plain, np.ones((len(plain), 1), plain.dtype)])
+
+    def slope_of(pull: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.append(pull.astype(rows.dtype) @ rows, pull.sum()) / len(rows)
+
     for step in range(1, steps + 1):
-        single = weights.astype(positive.dtype)  # else each product would convert the whole sample
-        at_positive, at_unlabelled = positive @ single, unlabelled @ single
+        single = weights[:-1].astype(toxic.dtype)  # else each product would convert the whole sample
+        at_positive, at_unlabelled = toxic @ single + weights[-1], plain @ single + weights[-1]
         clean_risk = np.logaddexp(0, at_unlabelled).mean() - prior * np.logaddexp(0, at_positive).mean()
         chance, share = 1 / (1 + np.exp(-at_positive)), 1 / (1 + np.exp(-at_unlabelled))
-        clean_slope = share @ unlabelled / len(plain) - prior * (chance @ positive) / len(toxic)
-        slope = prior * ((chance - 1) @ positive) / len(toxic) + clean_slope if clean_risk >= 0 else -clean_slope
+        clean_slope = slope_of(share, plain) - prior * slope_of(chance, toxic)
+        slope = prior * slope_of(chance - 1, toxic) + clean_slope if clean_risk >= 0 else -clean_slope
         slope = slope + decay * np.append(weights[:-1], 0)
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.999 * moments[1] + 0.001 * slope**2
@@ -85,18 +121,11 @@ def fit_positive_unlabelled(toxic: np.ndarray, plain: np.ndarray, prior: float,
     return weights[:-1], float(weights[-1])
 
 
-def _presence(lists: list[np.ndarray], column_of: np.ndarray, width: int) -> np.ndarray:
-    out = np.zeros((len(lists), width + 1), np.float32)
-    for row, features in zip(out, lists):
-        row[column_of[features]] = 1
-    return out[:, :width]
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Learns from toxic documents and unlabelled ones; labels of clean documents only give the prior.
 
     Both samples are bounded (``TOXIC_SAMPLE``, ``PLAIN_SAMPLE``), with one text of each ``doc_id``.  Features are the
-    words and stems that toxic documents hold most clearly more often.  With
+    words and stems that toxic documents hold most clearly more often (see ``LEAST_TEXTS``).  With
     no toxic example, or no clean one, every text scores the share of toxic labels.
     """
     known = labelled(labels, "toxic")
@@ -109,19 +138,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     plain = first_by_hash(docs.where(F.col("doc_id").isNotNull() & ~held_out("doc_id")).select("doc_id").distinct(), PLAIN_SAMPLE, 2)
     sample = toxic.withColumn("toxic", F.lit(True)).union(plain.withColumn("toxic", F.lit(False)))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
-    found = texts.mapInArrow(_sample_features, "toxic boolean, features array<int>").toArrow()
-    lists = [np.asarray(x.values) for x in found["features"]]
-    is_toxic = np.array(found["toxic"], bool)
-    positive, unlabelled = ([x for x, y in zip(lists, is_toxic) if y == side] for side in (True, False))
-    if not positive or not unlabelled:
+    sample = cut(texts.mapInArrow(_sample_features, "toxic boolean, features array<int>"))
+    positives, unlabelled = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not positives or not unlabelled:
         return model
-    within, among = (np.bincount(np.concatenate(side), minlength=BUCKETS) for side in (positive, unlabelled))
-    share, usual = within / len(positive), (among + 1) / (len(unlabelled) + 1)
-    gain = np.where((within >= 5) & (share > 2 * usual), share * np.log(np.maximum(share, 1e-9) / usual), 0)
-    terms = np.argsort(-gain, kind="stable")[: min(TERMS, int((gain > 0).sum()))]
-    column_of = np.full(BUCKETS, len(terms))
-    column_of[terms] = np.arange(len(terms))
-    weights, bias = fit_positive_unlabelled(_presence(positive, column_of, len(terms)), _presence(unlabelled, column_of, len(terms)), prior)
+    terms = _telling_features(sample, positives, unlabelled)
+    weights, bias = fit_positive_unlabelled(*_presence(sample, terms), prior)
     model.weights[terms] = weights
     return model._replace(bias=bias)
 
