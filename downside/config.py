@@ -57,6 +57,9 @@ class RiskConfig:
     # Rolling means and deviations from block sums (fast, equal up to
     # rounding) or from Spark's sliding frames (re-aggregated per row).
     exact_frames: bool = False
+    # Rows of one ticker above which its series is dealt into date ranges, so
+    # that no task sorts more than about so many rows of it.
+    longest_series: int = 1_000_000
     features: tuple[str, ...] = field(default=FEATURE_COLUMNS)
 
 

@@ -235,7 +235,7 @@ def event_rate_by_regime_panel(panel: DataFrame) -> DataFrame:
     j * k rows holding j * e events, where k and e count the key's known
     labels and their events; all three are aggregates over the key window.
     """
-    kw = series_key_window()
+    kw = series_key_window(panel)
     known = F.col("future_return_10d").isNotNull()
     stats = panel.withColumns(
         {
@@ -257,7 +257,7 @@ def signal_outcomes_panel(panel: DataFrame) -> DataFrame:
     Each signal row pairs with the key's label rows whose forward return is
     finite: k of them, with e events and forward returns summing to s.
     """
-    kw = series_key_window()
+    kw = series_key_window(panel)
     finite = is_finite_value("future_return_10d")
     stats = panel.withColumns(
         {

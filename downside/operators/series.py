@@ -4,9 +4,8 @@ A ticker's rows are ordered by date (NULL dates last), then by price (NaN
 after numbers); a window counts rows, not calendar days, and partial windows
 count.  All window columns share one partitioning and ordering, so the whole
 panel costs one shuffle by ticker and one sort, whatever columns are asked
-for.  A ticker's series grows by one row per trading day, so a partition
-holds a few thousand rows per ticker regardless of how many tickers the
-table covers.
+for.  A series that is too long for one task, such as that of all rows without a
+ticker, is dealt into date ranges first (:func:`in_date_ranges`).
 """
 
 from __future__ import annotations
@@ -28,15 +27,65 @@ SIGNAL_COLUMNS = tuple(c for c in PRICE_FEATURE_COLUMNS if c != "ma_20") + (
 )
 
 
-def ticker_window() -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy(
-        F.col("date").asc_nulls_last(), F.col("adj_close").asc_nulls_last()
-    )
+def _series(df: DataFrame | None) -> list[str]:
+    """Columns that tell series apart; a long one may be dealt into segments, see :func:`in_date_ranges`."""
+    return ["ticker", "segment"] if df is not None and "segment" in df.columns else ["ticker"]
+
+
+def ticker_window(df: DataFrame | None = None) -> WindowSpec:
+    return Window.partitionBy(*_series(df)).orderBy(F.col("date").asc_nulls_last(), F.col("adj_close").asc_nulls_last())
 
 
-def trailing(n: int) -> WindowSpec:
+def trailing(n: int, df: DataFrame | None = None) -> WindowSpec:
     """The current row and up to ``n - 1`` rows before it."""
-    return ticker_window().rowsBetween(-(n - 1), Window.currentRow)
+    return ticker_window(df).rowsBetween(-(n - 1), Window.currentRow)
+
+
+def in_date_ranges(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """``staged`` with every series of more than ``cfg.longest_series`` rows dealt into date ranges.
+
+    Tables without such a series come back as they are.  Otherwise rows get a
+    ``segment``, by which windows part a series, and each range also gets copies
+    of the dates around it that its results depend on: those with the rows that
+    the longest average reaches back to, and those with the rows that labels
+    look ahead to.  Copies are marked ``borrowed`` and left out by
+    :func:`own_rows`.  ``highest`` is the price, raised in the dates before a
+    range to the highest price of all earlier ones.  A date is never split, so
+    rows of one (date, ticker) key stay together.
+    """
+    if staged.count() <= cfg.longest_series:
+        return staged
+    sizes = staged.groupBy("ticker").count().where(F.col("count") > cfg.longest_series)
+    long = sizes.select(F.col("ticker").alias("_ticker")).cache()  # no more than one per longest_series rows
+    if long.isEmpty():
+        return staged
+    is_long = F.col("ticker").eqNullSafe(F.col("_ticker"))
+    dates = staged.join(long, is_long, "left_semi").groupBy("ticker", "date")
+    dates = dates.agg(F.count("*").alias("rows"), F.max("adj_close").alias("highest"))
+    before = Window.partitionBy("ticker").orderBy(F.col("date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.coalesce(F.sum("rows").over(before), F.lit(0))
+    dates = dates.select("ticker", "date", "rows", begin.alias("begin"), F.max("highest").over(before).alias("peak"))
+    dates = dates.withColumns({"end": F.col("begin") + F.col("rows"), "segment": 1 + F.floor(F.col("begin") / cfg.longest_series)}).cache()
+    ranges = dates.groupBy(F.col("ticker").alias("_ticker"), F.col("segment").alias("_segment"))
+    ranges = ranges.agg(F.min("begin").alias("first"), F.max("end").alias("last"))
+    reach = max(cfg.vol_windows + cfg.ma_windows) + 1
+    near = (F.col("end") > F.col("first") - reach) & (F.col("begin") < F.col("last") + cfg.horizon)
+    wanted = dates.join(ranges, is_long & near).select(
+        "_ticker",
+        F.col("date").alias("_date"),
+        F.col("_segment").alias("segment"),
+        (F.col("segment") != F.col("_segment")).alias("borrowed"),
+        F.when(F.col("segment") < F.col("_segment"), F.col("peak")).alias("_peak"),
+    )
+    dealt = staged.join(wanted, is_long & F.col("date").eqNullSafe(F.col("_date")))
+    dealt = dealt.select(*staged.columns, "segment", "borrowed", F.greatest("adj_close", "_peak").alias("highest"))
+    whole = staged.join(long, is_long, "left_anti")
+    return dealt.unionByName(whole.select("*", F.lit(0).alias("segment"), F.lit(False).alias("borrowed"), F.col("adj_close").alias("highest")))
+
+
+def own_rows(df: DataFrame) -> DataFrame:
+    """``df`` without the copies that :func:`in_date_ranges` lent to neighbouring ranges."""
+    return df.where("NOT borrowed").drop("borrowed", "highest") if "borrowed" in df.columns else df
 
 
 def _block_size(cfg: RiskConfig) -> int:
@@ -60,9 +109,9 @@ class _RollingSums:
     direct sum.
     """
 
-    def __init__(self, g: int):
+    def __init__(self, g: int, df: DataFrame):
         self.g = g
-        self.w = ticker_window()
+        self.w = ticker_window(df)
         self.block = self.w.rowsBetween(-(g - 1), Window.currentRow)
 
     @staticmethod
@@ -100,7 +149,7 @@ class _RollingSums:
 
 def with_returns(staged: DataFrame) -> DataFrame:
     """Add the simple return from the ticker's previous row."""
-    return staged.withColumn("daily_return", ratio_minus_one("adj_close", F.lag("adj_close").over(ticker_window())))
+    return staged.withColumn("daily_return", ratio_minus_one("adj_close", F.lag("adj_close").over(ticker_window(staged))))
 
 
 def with_features(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -119,12 +168,12 @@ def with_features(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     cols: dict[str, Column] = {}
     if cfg.exact_frames or g == 1:
         for n in cfg.vol_windows:
-            cols[f"vol_{n}"] = F.stddev_samp("daily_return").over(trailing(n))
+            cols[f"vol_{n}"] = F.stddev_samp("daily_return").over(trailing(n, staged))
         for n in cfg.ma_windows:
-            cols[f"ma_{n}"] = F.avg("adj_close").over(trailing(n))
+            cols[f"ma_{n}"] = F.avg("adj_close").over(trailing(n, staged))
         out = out.withColumns(cols)
     else:
-        rs = _RollingSums(g)
+        rs = _RollingSums(g, staged)
         r = F.col("daily_return")
         out = rs.add(out, "p", F.col("adj_close"), cfg.ma_windows)
         out = rs.add(out, "r", r, cfg.vol_windows)
@@ -149,7 +198,7 @@ def with_labels(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     The event tests the double exactly as computed; an unknown (NULL) or NaN
     forward return is not an event.
     """
-    w = ticker_window()
+    w = ticker_window(staged)
     ahead = F.lead("adj_close", cfg.horizon).over(w)
     out = staged.withColumns(
         {
@@ -172,7 +221,7 @@ def with_signals(features: DataFrame, cfg: RiskConfig = DEFAULT, highest: str =
     the middle of a series, ``highest`` names a column that tells each row's
     price or a higher one seen before it.
     """
-    expanding = ticker_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expanding = ticker_window(features).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = features.withColumn("rolling_peak", F.max(highest).over(expanding))
     return out.withColumns(
         {
@@ -184,21 +233,27 @@ def with_signals(features: DataFrame, cfg: RiskConfig = DEFAULT, highest: str =
     )
 
 
+def _highest(dealt: DataFrame) -> str:
+    return "highest" if "highest" in dealt.columns else "adj_close"
+
+
 def price_features(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return with_features(staged, cfg).select(*PRICE_FEATURE_COLUMNS)
+    return own_rows(with_features(in_date_ranges(staged, cfg), cfg)).select(*PRICE_FEATURE_COLUMNS)
 
 
 def risk_labels(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return with_labels(staged, cfg).select(*LABEL_COLUMNS)
+    return own_rows(with_labels(in_date_ranges(staged, cfg), cfg)).select(*LABEL_COLUMNS)
 
 
 def risk_signals(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return with_signals(with_features(staged, cfg), cfg).select(*SIGNAL_COLUMNS)
+    dealt = in_date_ranges(staged, cfg)
+    return own_rows(with_signals(with_features(dealt, cfg), cfg, _highest(dealt))).select(*SIGNAL_COLUMNS)
 
 
 def risk_panel(staged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Features, labels and signals of every staged row in one window pass."""
-    return with_signals(with_labels(with_features(staged, cfg), cfg), cfg)
+    dealt = in_date_ranges(staged, cfg)
+    return own_rows(with_signals(with_labels(with_features(dealt, cfg), cfg), cfg, _highest(dealt)))
 
 
 def rolling_beta(staged: DataFrame, rows: int = 60) -> DataFrame:
@@ -220,14 +275,14 @@ def rolling_beta(staged: DataFrame, rows: int = 60) -> DataFrame:
     )
 
 
-def key_window() -> WindowSpec:
+def key_window(df: DataFrame | None = None) -> WindowSpec:
     """All rows of one (ticker, date) key, as the rows of the ticker that tie with the current one on date.
 
     The order is the beginning of :func:`ticker_window`'s, so the panel's one
     sort serves both.
     """
     order = F.col("date").asc_nulls_last()
-    return Window.partitionBy("ticker").orderBy(order).rangeBetween(Window.currentRow, Window.currentRow)
+    return Window.partitionBy(*_series(df)).orderBy(order).rangeBetween(Window.currentRow, Window.currentRow)
 
 
 def paired_with_labels(panel: DataFrame, label_fields: tuple[str, ...] = ("risk_event",)) -> DataFrame:
@@ -243,7 +298,7 @@ def paired_with_labels(panel: DataFrame, label_fields: tuple[str, ...] = ("risk_
     known = F.when(
         F.col("future_return_10d").isNotNull(), F.struct(*[F.col(c).alias(c) for c in label_fields])
     )
-    gathered = panel.withColumn("_labels", F.collect_list(known).over(key_window()))
+    gathered = panel.withColumn("_labels", F.collect_list(known).over(key_window(panel)))
     keyed = gathered.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
     return keyed.drop(*label_fields).select("*", F.explode("_labels").alias("_l")).select(
         "*", *[F.col(f"_l.{c}").alias(c) for c in label_fields]
@@ -259,8 +314,10 @@ __all__ = [
     "FEATURE_COLUMNS",
     "LABEL_COLUMNS",
     "SIGNAL_COLUMNS",
+    "in_date_ranges",
     "key_window",
     "model_dataset_from_panel",
+    "own_rows",
     "paired_with_labels",
     "price_features",
     "risk_labels",

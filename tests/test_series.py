@@ -7,9 +7,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from downside.config import RiskConfig
+from downside.config import DEFAULT, RiskConfig
 from downside.operators import series
 from downside.operators.staging import stage_prices
+from tests.compare import assert_same_rows, spark_frame
 from tests.helpers import by_date, prices_frame, series_frame, trading_days
 
 FAST, EXACT = RiskConfig(), RiskConfig(exact_frames=True)
@@ -125,3 +126,22 @@ def test_key_window_needs_no_sort_of_its_own(spark, small):
     for job in (context.model_dataset, analytics.event_rate_by_regime, analytics.max_drawdown_by_ticker):
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Sort [") == 1 and plan.count("FileScan") == 1
+
+
+def test_long_series_spread_over_date_ranges(spark):
+    """Results stay the same where a third of all rows have no ticker and others have long series."""
+    days = trading_days(500)
+    rows = [(days[i % 500], None, 40.0 + i * 7 % 31) for i in range(1500)]
+    rows += [(d, "LONG", 900.0 if i == 30 else 50.0 + i * 11 % 37) for i, d in enumerate(days)]
+    rows += [(days[60], "LONG", 51.0), (days[61], "LONG", float("nan")), (None, "LONG", 44.0), (None, None, 45.0)]
+    rows += [(d, t, 10.0 + i % 9) for t in ("A", "B") for i, d in enumerate(days[:120])]
+    staged = prices_frame(spark, rows)
+    cfg = RiskConfig(longest_series=150)
+    dealt = series.in_date_ranges(staged, cfg)
+    sizes = {(r.ticker, r.segment): r["count"] for r in dealt.groupBy("ticker", "segment").count().collect()}
+    assert len([k for k in sizes if k[0] is None]) >= 10 and len([k for k in sizes if k[0] == "LONG"]) >= 4
+    assert max(sizes.values()) <= 150 + 201 + 10 + 3 * 3 and sizes["A", 0] == 120
+    for layer in (series.price_features, series.risk_labels, series.risk_signals):
+        assert_same_rows(spark_frame(layer(staged, cfg)), spark_frame(layer(staged)))
+    split, whole = (series.model_dataset_from_panel(series.risk_panel(staged, c)) for c in (cfg, DEFAULT))
+    assert_same_rows(spark_frame(split), spark_frame(whole))
