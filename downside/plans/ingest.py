@@ -7,6 +7,8 @@ a DataFrame for the caller to act on.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,9 @@ from downside.sources.store import LayerStore, input_bytes, input_fingerprint
 
 AS_OF = "2020-01-01 00:00:00"
 
+MOST_ADDITIONS = 100
+"""Additions to the raw price table after which it is written anew in one piece."""
+
 
 # -- index pages ----------------------------------------------------------------
 
@@ -106,12 +111,14 @@ def ingest_all_prices(spark: SparkSession, tables_dir: str, store: LayerStore, c
     digest = input_fingerprint(spark, *inputs, extra=cfg.start_date)
     if not store.done_for("raw_market_prices", digest):
         parsed = _parsed(spark, tables_dir)
-        store.replace_once(load_files.malformed_rows(parsed), "load_quarantine", digest)
+        version = f"{digest}.{uuid.uuid4().hex[:8]}"
+        store.replace(load_files.last_lines(parsed), "loaded_files", version)
+        store.replace(load_files.malformed_rows(parsed), "load_quarantine", version)
         members = extract_universe(spark, tables_dir)
         vendor_rows = vendor_universe_prices(tables.vendor_frames(spark, tables_dir), members, cfg.start_date)
         names = tables.PRICES.fieldNames()
         prices = vendor_rows.select(names).unionByName(load_files.good_rows(parsed).select(names))
-        store.replace_once(prices, "raw_market_prices", digest, allow_empty=False)
+        store.replace(prices, "raw_market_prices", version, allow_empty=False)
     return store.version_dir("raw_market_prices", store.current_version("raw_market_prices"))
 
 
@@ -240,23 +247,49 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_files.parsed_lines(tables.load_lines(spark, tables_dir))
 
 
+def add_loads(store: LayerStore, good: DataFrame, malformed: DataFrame) -> None:
+    """Add parsed CSV lines to the raw price table and to the quarantine, each line once.
+
+    The table ``loaded_files`` beside them tells how far each file is loaded.
+    Lines up to there are skipped, so files that land again add nothing.  Only
+    new rows are written.  All three tables share the names of their versions,
+    and the raw table's, which is written last, tells which ones count: a load that stopped
+    part-way is made again as a whole.
+    """
+    names = ("loaded_files", "load_quarantine", "raw_market_prices")
+    current = store.current_version(names[-1])
+    reached = load_files.last_lines(good.select("file_name", "line_no").unionAll(malformed.select("file_name", "line_no")))
+    if current:
+        loaded = load_files.last_lines(store.read(names[0], current)).withColumnRenamed("line_no", "_loaded")
+
+        def unseen(rows: DataFrame) -> DataFrame:
+            return rows.join(loaded, "file_name", "left").where("_loaded IS NULL OR line_no > _loaded").select(rows.columns)
+
+        good, malformed, reached = unseen(good), unseen(malformed), unseen(reached)
+        if reached.isEmpty():
+            return
+    version = uuid.uuid4().hex
+    prices = good.select(*[F.col(f.name).cast(f.dataType) for f in tables.PRICES.fields])
+    for name, rows in zip(names, (reached, malformed, prices)):
+        store.add(rows, name, version)
+    if current and current.count(",") + 2 > MOST_ADDITIONS:
+        everything, whole = store.current_version(names[-1]), uuid.uuid4().hex
+        for name in names:
+            store.replace(store.read(name, everything), name, whole)
+
+
 def load_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse landed CSV lines; store good rows and quarantined lines; return the good rows.
 
-    Good rows are added to the loaded price table, with the file and line they
-    came from, and malformed lines to the quarantine.  What either table
-    holds already, as often as it holds it, is not added again, so
-    loading the same files twice changes nothing.
+    New good rows are added to the raw price table that layers can be built
+    from, with its three columns, and new malformed lines to the quarantine (see
+    :func:`add_loads`).  Returned are the good rows of all landed lines, with
+    the file and line that they came from.
     """
     parsed = _parsed(spark, tables_dir).cache()
     try:
-        store = context.layer_store(spark, tables_dir)
         good = load_files.good_rows(parsed)
-        for name, df in (("loaded_price_rows", good), ("load_quarantine", load_files.malformed_rows(parsed))):
-            if store.current_version(name):
-                stored = store.read(name).select(df.columns)
-                df = stored.unionAll(df.exceptAll(stored))
-            store.replace(df, name)
+        add_loads(context.ingested_store(spark, tables_dir), good, load_files.malformed_rows(parsed))
         return good
     finally:
         parsed.unpersist()

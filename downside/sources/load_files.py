@@ -59,6 +59,11 @@ def malformed_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def last_lines(lines: DataFrame) -> DataFrame:
+    """The last line number of each file."""
+    return lines.groupBy("file_name").agg(F.max("line_no").alias("line_no"))
+
+
 def file_summary(parsed: DataFrame) -> DataFrame:
     good = F.col("reason").isNull()
     return parsed.groupBy("file_name").agg(

@@ -5,7 +5,9 @@ A layer ``name`` under ``root`` is a set of Parquet versions
 naming the version readers see.  A replacement writes a whole new version and
 only then moves the pointer with a file-system rename, so a job stopped
 part-way never leaves a half-written layer visible, and readers keep seeing
-the previous version until the new one is complete.  Versions are never
+the previous version until the new one is complete.  A table that grows may
+consist of several versions, joined by commas in the pointer: an addition writes
+its own rows only and becomes visible as a whole.  Versions are never
 deleted here; retention is left to whoever owns the folder.
 """
 
@@ -77,8 +79,8 @@ class LayerStore:
         fc.rename(tmp, final, opts)
 
     def is_complete(self, name: str, version: str) -> bool:
-        marker = self._Path(f"{self.version_dir(name, version)}/_SUCCESS")
-        return bool(self._fs.exists(marker))
+        folders = [self.version_dir(name, part) for part in version.split(",")]
+        return all(self._fs.exists(self._Path(f"{folder}/_SUCCESS")) for folder in folders)
 
     # -- write and read ----------------------------------------------------
     def replace(
@@ -110,11 +112,17 @@ class LayerStore:
             self.read(name).createOrReplaceTempView(name)
         return version
 
+    def add(self, df: DataFrame, name: str, version: str) -> None:
+        """Add the rows of ``df`` to ``name`` as a version of their own; earlier rows stay where they are."""
+        df.write.mode("errorifexists").parquet(self.version_dir(name, version))
+        current = self.current_version(name)
+        self._set_pointer(name, f"{current},{version}" if current else version)
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"layer {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_dir(name, version))
+        return self.spark.read.parquet(*[self.version_dir(name, part) for part in version.split(",")])
 
     def name_tables(self, names: Iterable[str]) -> None:
         """Make tables readable in SQL by their names, in this session.

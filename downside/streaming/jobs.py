@@ -10,6 +10,7 @@ processing only what landed since.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from pyspark.sql import types as T
 from downside.config import DEFAULT, FEATURE_COLUMNS, PRICE_FEATURE_COLUMNS, RiskConfig
 from downside.functions.columns import is_finite_value
 from downside.operators import market, models, series
+from downside.operators.joins import anti_join_keys, semi_join_keys
 from downside.operators.staging import keyed_rows, stage_prices
-from downside.plans import context
+from downside.plans import context, ingest
 from downside.sources import load_files, tables
-from downside.sources.store import LayerStore, input_bytes
+from downside.sources.store import input_bytes
 from downside.streaming.buckets import TickerBuckets, path_exists
 
 ALERT_COLUMNS = ("date", "ticker", "adj_close", "vol_30", "price_to_ma200", "drawdown")
@@ -71,7 +73,11 @@ def stream_stage_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_load_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse CSV lines as they land: good rows to the price table, bad ones to quarantine."""
+    """Parse CSV lines as they land: good rows to the price table, bad ones to quarantine.
+
+    The stream's own folders hold every landed line once.  What is new in them is then
+    added to the raw price table and its quarantine, which batch loads fill too.
+    """
     root = _root(spark, tables_dir, "load_files")
     parsed = load_files.parsed_lines(_landed(spark, tables_dir, "load_lines"))
     good = load_files.good_rows(parsed)
@@ -87,7 +93,10 @@ def stream_load_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             T.StructField("line_no", T.LongType()),
         ]
     )
-    return _read_sink(spark, f"{root}/prices", schema)
+    loaded = _read_sink(spark, f"{root}/prices", schema)
+    malformed = _read_sink(spark, f"{root}/quarantine", bad.schema)
+    ingest.add_loads(context.ingested_store(spark, tables_dir), loaded, malformed)
+    return loaded
 
 
 # -- keyed state: latest landed value per (date, ticker) -------------------------
@@ -145,54 +154,66 @@ def refresh_feature_buckets(buckets: TickerBuckets, new_rows: DataFrame, batch:
     return first
 
 
+class _Run(NamedTuple):
+    """A run of the incremental refresh: what was taken before it, up to when it takes rows, and whether it is done."""
+
+    number: int
+    after: dt.datetime | None
+    files: str | None
+    upto: dt.datetime
+    finished: bool
+
+
+_RUN = "number long, after timestamp_ntz, files string, upto timestamp_ntz, finished boolean"
+
+
 def incremental_feature_refresh(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Fold raw rows landed since the last run into the stored feature table.
 
-    A run first stores the range of ``loaded_at`` that it is about to take,
-    then adds those rows and recomputes the years they can change, then
-    marks the range as done.  A run that finds an unfinished range redoes
-    just that range, replacing what it wrote, and takes what has landed since
-    as a range of its own; a run with nothing new changes nothing.
+    A run takes all rows of input files that no earlier run has seen, whatever
+    their ``loaded_at``, and rows of known files that landed later than all rows taken
+    so far.  It first notes what it is about to take, then adds those rows and
+    recomputes the years they can change, then notes that it is done.  A run
+    that finds an unfinished one redoes that, replacing what it wrote, and
+    takes what has landed since as a run of its own; a run with nothing new
+    changes nothing.
     """
-    buckets = _buckets(spark, tables_dir, "features_incremental")
+    buckets = _buckets(spark, tables_dir, "features_by_run")
     store = context.layer_store(spark, tables_dir)
-    raw = tables.raw_prices(spark, tables_dir)
-    log = "features_incremental_range"
-    last = store.read(log).first() if store.current_version(log) else None
-    done = last["upto"] if last and last["finished"] else last and last["after"]
-    if last and not last["finished"]:
-        _take_range(raw, buckets, store, log, done, last["upto"], cfg)
-        done = last["upto"]
-    newest = _landed_after(raw, done).agg(F.max("loaded_at")).first()[0]
+    raw = tables.raw_prices(spark, tables_dir).select("*", F.col("_metadata.file_path").alias("input_file"))
+    log, seen = "features_runs", "features_seen_files"
+
+    def landed(after: dt.datetime | None, files: str | None) -> DataFrame:
+        if files is None:
+            return raw
+        known = store.read(seen, files)
+        later = semi_join_keys(raw, F.col("input_file"), known, "input_file").where(F.col("loaded_at") > _zoneless(after))
+        return anti_join_keys(raw, F.col("input_file"), known, "input_file").unionByName(later)
+
+    def take(run: _Run) -> _Run:
+        store.replace(spark.createDataFrame([run], _RUN), log)
+        rows = landed(run.after, run.files).where(F.col("loaded_at") <= _zoneless(run.upto))
+        refresh_feature_buckets(buckets, rows, f"{run.number:09d}", cfg)
+        files = store.replace(raw.select("input_file").distinct(), seen)
+        done = run._replace(after=max(run.upto, run.after or run.upto), files=files, finished=True)
+        store.replace(spark.createDataFrame([done], _RUN), log)
+        return done
+
+    last = _Run(*store.read(log).first()) if store.current_version(log) else None
+    if last and not last.finished:
+        last = take(last)
+    after, files = (last.after, last.files) if last else (None, None)
+    newest = landed(after, files).agg(F.max("loaded_at")).first()[0]
     if newest is not None:
-        _take_range(raw, buckets, store, log, done, newest, cfg)
+        take(_Run(last.number + 1 if last else 1, after, files, newest, False))
     return buckets.read("features", _feature_schema()).select(*PRICE_FEATURE_COLUMNS)
 
 
-def _landed_after(raw: DataFrame, after: dt.datetime | None) -> DataFrame:
-    return raw if after is None else raw.where(F.col("loaded_at") > _zoneless(after))
-
-
 def _zoneless(value: dt.datetime) -> Column:
     # From the wall-clock text, so the session zone never shifts it.
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _take_range(
-    raw: DataFrame, buckets: TickerBuckets, store: LayerStore, log: str, after: dt.datetime | None, upto: dt.datetime, cfg: RiskConfig
-) -> None:
-    """Add the rows landed in (``after``, ``upto``], between a note of the plan and one of its end."""
-
-    def note(finished: bool) -> None:
-        row = [(after, upto, finished)]
-        store.replace(store.spark.createDataFrame(row, "after timestamp_ntz, upto timestamp_ntz, finished boolean"), log)
-
-    note(False)
-    rows = _landed_after(raw, after).where(F.col("loaded_at") <= _zoneless(upto))
-    refresh_feature_buckets(buckets, rows, upto.strftime("%Y%m%dT%H%M%S%f"), cfg)
-    note(True)
-
-
 def _feature_schema() -> T.StructType:
     fields = [T.StructField("date", T.DateType()), T.StructField("ticker", T.StringType())]
     fields += [T.StructField(c, T.DoubleType()) for c in ("adj_close",) + FEATURE_COLUMNS]

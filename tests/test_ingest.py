@@ -218,7 +218,7 @@ def test_upsert_takes_rows_that_land_later_in_a_known_file(spark, fresh_store, t
     assert ingest.upsert_raw_prices(spark, str(tmp_path)).count() == 2
 
 
-def test_loads_add_up_and_repeats_add_nothing(spark, fresh_store, tmp_path):
+def test_loads_add_up_and_repeats_add_nothing(spark, fresh_store, tmp_path, monkeypatch):
     import pyarrow as pa
 
     from downside.plans import context, ingest
@@ -229,12 +229,22 @@ def test_loads_add_up_and_repeats_add_nothing(spark, fresh_store, tmp_path):
     def stored() -> int:
         ingest.load_price_files(spark, str(tmp_path)).count()
         spark.catalog.refreshByPath(path)
-        return context.layer_store(spark, str(tmp_path)).read("loaded_price_rows").count()
+        table = context.ingested_store(spark, str(tmp_path)).read("raw_market_prices")
+        assert table.columns == ["date", "ticker", "adj_close"]
+        return table.count()
 
     _write([{"file_name": "a.csv", "line_no": 1, "line": "2024-01-02,AAA,1.5"}], schema, path)
     assert [stored(), stored()] == [1, 1]
     _write([{"file_name": "b.csv", "line_no": 1, "line": "2024-01-02,BBB,2.5\r"}, {"file_name": "b.csv", "line_no": 2, "line": "2024-01-02,BBB,2.5\r\r"}], schema, path)
     assert stored() == 2
+    store = context.ingested_store(spark, str(tmp_path))
+    before = store.current_version("raw_market_prices")
+    _write([{"file_name": "a.csv", "line_no": n, "line": f"2024-01-0{n},AAA,1.5"} for n in (1, 2)], schema, path)
+    assert stored() == 3 and store.read("load_quarantine").count() == 1
+    assert store.current_version("raw_market_prices").startswith(before + ",")  # what was there is not written again
+    monkeypatch.setattr(ingest, "MOST_ADDITIONS", 2)
+    _write([{"file_name": "c.csv", "line_no": 1, "line": "2024-01-02,CCC,3"}], schema, path)
+    assert [stored(), stored()] == [4, 4] and "," not in store.current_version("raw_market_prices")
 
 
 def test_rewrite_clears_a_bucket_without_rows(spark, tmp_path):

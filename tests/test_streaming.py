@@ -113,6 +113,24 @@ def test_rows_landing_after_a_stop_are_counted_once(spark, fresh_store, monkeypa
     assert jobs.incremental_feature_refresh(spark, folder).count() == 4
 
 
+def test_files_that_appear_late_are_taken_once(spark, fresh_store, tmp_path):
+    import datetime as dt
+
+    from tests.helpers import raw_frame, trading_days
+
+    days = trading_days(30)
+
+    def land(some, landed: dt.datetime) -> None:
+        rows = [(d, "A", 10.0 + d.day, "f", landed) for d in some]
+        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/raw_prices.parquet")
+
+    for some, landed in ((days[5:20], 5), (days[:5], 5), (days[20:25], 3), (days[25:], 9)):
+        land(some, dt.datetime(2022, 1, landed))
+        got = jobs.incremental_feature_refresh(spark, str(tmp_path))
+        assert_same_rows(spark_frame(got), spark_frame(context.features(spark, str(tmp_path))))
+    assert jobs.incremental_feature_refresh(spark, str(tmp_path)).count() == 30
+
+
 def test_a_new_day_rewrites_its_own_year_only(spark, tmp_path):
     import datetime as dt
     import glob
