@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from downside.functions.columns import key_ticker
 
+KEYED_SCHEMA = "date date, ticker string, adj_close double, loaded_at timestamp_ntz, source_file string"
 KEYED_COLUMNS = ("date", "ticker", "adj_close", "loaded_at", "source_file")
 
 

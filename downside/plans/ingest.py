@@ -8,6 +8,7 @@ a DataFrame for the caller to act on.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,6 +177,10 @@ def layout_raw_prices(spark: SparkSession, tables_dir: str, task_bytes: int = 12
 def upsert_raw_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge landed raw rows into the keyed price table; the latest landing wins.
 
+    The table is stored by year of the trading date.  A landing merges with
+    the years that its rows fall into and writes those anew; a small list tells
+    which version holds each year, and the others stay as they are.
+
     Input files already merged, told by path and change time and listed beside
     the table, are skipped.  A file that has grown since is read again as a
     whole; the merge is a max per key, so rows merged before change nothing.
@@ -183,18 +188,29 @@ def upsert_raw_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = context.layer_store(spark, tables_dir)
     version_of_file = F.concat_ws("@", "_metadata.file_path", F.col("_metadata.file_modification_time").cast("string"))
     landed = tables.raw_prices(spark, tables_dir).select("*", version_of_file.alias("input_file"))
-    table, files = "raw_prices_keyed", "raw_prices_keyed_inputs"
-    current = store.read(table) if store.current_version(table) else None
+    table, years, files = "raw_prices_keyed", "raw_prices_keyed_years", "raw_prices_keyed_inputs"
     applied = store.read(files) if store.current_version(files) else None
     # One row per input file: a small list, broadcast after a size check.
     new = landed if applied is None else anti_join_keys(landed, F.col("input_file"), applied, "input_file")
-    merged = staging.upsert_prices(new.drop("input_file"), current)
-    version = store.replace(merged, table)
+    held = {row.year: row.version for row in store.read(years).collect()} if store.current_version(years) else {}
+
+    def stored(some: Iterable[int]) -> DataFrame:
+        folders = [f"{store.version_dir(table, held[year])}/year={year}" for year in some if year in held]
+        return spark.read.schema(staging.KEYED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], staging.KEYED_SCHEMA)
+
+    touched = [row.year for row in staging.keyed_rows(new).select(F.year("date").alias("year")).distinct().collect()]
+    if touched:
+        version = uuid.uuid4().hex
+        merged = staging.upsert_prices(new, stored(touched)).withColumn("year", F.year("date"))
+        merged.hint("rebalance", "year").write.partitionBy("year").parquet(store.version_dir(table, version))
+        held |= dict.fromkeys(touched, version)
+        store.replace(spark.createDataFrame(sorted(held.items()), "year int, version string"), years)
     done = new.select("input_file").distinct()
     if applied is not None:
         done = done.unionByName(applied).distinct()
-    store.replace(done, files, version=version)
-    return store.read(table, version)
+    if applied is None or touched:
+        store.replace(done, files)
+    return stored(held)
 
 
 def as_of_prices(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:

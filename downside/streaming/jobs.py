@@ -24,7 +24,7 @@ from downside.operators.staging import keyed_rows, stage_prices
 from downside.plans import context, ingest
 from downside.sources import load_files, tables
 from downside.sources.store import input_bytes
-from downside.streaming.buckets import TickerBuckets, path_exists
+from downside.streaming.buckets import TickerBuckets, bucket_of, path_exists
 
 ALERT_COLUMNS = ("date", "ticker", "adj_close", "vol_30", "price_to_ma200", "drawdown")
 SCORE_COLUMNS = ("date", "ticker", "risk_prob", "risk_pred")
@@ -236,15 +236,17 @@ def stream_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig
     """Keep the per-date market summary current as rows land, late rows included.
 
     A new row can change its ticker's later rows only.  Each micro-batch
-    recomputes features from the earliest year it brings on, and then the
-    summary of those years, whose partitions are replaced.
+    recomputes the features of its own ticker buckets from the earliest year it
+    brings on, and keeps nothing of them but each bucket's share of every date's
+    figures.  The summary of those years then comes from all buckets' shares.
     """
     summary_path = f"{_root(spark, tables_dir, 'market_summary')}/summary"
 
     def on_batch(buckets: TickerBuckets, first: dict[int, int]) -> None:
-        buckets.rewrite("features", _changed_features(buckets, first, cfg), first)
-        affected = buckets.read("features", since=min(first.values()))
-        summary = market.market_summary(market.market_metrics(affected), cfg)
+        changed = _changed_features(buckets, first, cfg).withColumn("bucket", bucket_of(F.col("ticker"), buckets.buckets))
+        buckets.rewrite("shares", market.metric_parts(changed, "bucket"), first)
+        shares = buckets.read("shares", since=min(first.values()))
+        summary = market.market_summary(market.metrics_of_parts(shares), cfg)
         (
             summary.withColumn("year", F.year("date"))
             .write.mode("overwrite")

@@ -218,6 +218,35 @@ def test_upsert_takes_rows_that_land_later_in_a_known_file(spark, fresh_store, t
     assert ingest.upsert_raw_prices(spark, str(tmp_path)).count() == 2
 
 
+def test_a_landing_rewrites_only_its_years(spark, fresh_store, tmp_path):
+    import glob
+
+    from downside.plans import context, ingest
+    from tests.compare import assert_same_rows, spark_frame
+    from tests.helpers import raw_frame
+
+    def land(*rows) -> set[str]:
+        raw_frame(spark, [(dt.date(*d), t, p, "f", dt.datetime(2024, 1, n)) for d, t, p, n in rows]).write.mode("append").parquet(f"{tmp_path}/raw_prices.parquet")
+        got = ingest.upsert_raw_prices(spark, str(tmp_path))
+        assert_same_rows(spark_frame(got), spark_frame(ingest.keyed_prices(spark, str(tmp_path))))
+        return {f.split("#")[0] for f in got.inputFiles()}
+
+    assert ingest.upsert_raw_prices(spark, _empty_landing(spark, tmp_path)).count() == 0
+    first = land(*(((year, 3, 4), t, 5.0, 1) for year in (2019, 2020, 2021) for t in ("A", "B")))
+    second = land(((2020, 3, 4), "a ", 7.0, 2), ((2020, 3, 5), "A", 8.0, 2))
+    assert {f.split("year=")[1][:4] for f in first - second} == {f.split("year=")[1][:4] for f in second - first} == {"2020"}
+    assert land() == second
+    written = glob.glob(f"{context.layer_store(spark, str(tmp_path)).root}/raw_prices_keyed/*/year=*")
+    assert sorted(f[-4:] for f in written) == ["2019", "2020", "2020", "2021"]
+
+
+def _empty_landing(spark, tmp_path) -> str:
+    from tests.helpers import raw_frame
+
+    raw_frame(spark, []).write.parquet(f"{tmp_path}/none/raw_prices.parquet")
+    return f"{tmp_path}/none"
+
+
 def test_loads_add_up_and_repeats_add_nothing(spark, fresh_store, tmp_path, monkeypatch):
     import pyarrow as pa
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from downside.functions.columns import market_regime, market_trend, risk_signal, trend_regime, vol_regime
@@ -99,3 +100,13 @@ def test_market_metrics_nan_counts_as_above(spark):
     m = market_metrics(spark.createDataFrame(rows, schema)).first()
     assert m["pct_above_ma200"] == pytest.approx(0.5)
     assert m["pct_above_ma50"] == pytest.approx(0.0)
+
+
+def test_metrics_of_parts_equal_those_of_the_whole(spark, odd):
+    from downside.operators import market
+    from downside.plans import context
+    from tests.compare import assert_same_rows, spark_frame
+
+    features = context.features(spark, odd).withColumn("part", F.pmod(F.hash("ticker"), F.lit(7)))
+    parts = market.metrics_of_parts(market.metric_parts(features, "part"))
+    assert_same_rows(spark_frame(parts), spark_frame(market.market_metrics(features)))
