@@ -245,3 +245,45 @@ def split_overlap(matrix: DataFrame, horizon_date: str = "horizon_date") -> Data
 def with_one_row(df: DataFrame, single: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df`` (a broadcast lookup)."""
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(single.withColumn("_one", F.lit(1))), "_one").drop("_one")
+
+
+def ranking_quality(scored: DataFrame, ranges: int = 200) -> DataFrame:
+    """How well ``risk_prob`` ranks rows whose ``label`` is 1 above the others, whatever the cut-off.
+
+    One row: ``rows``, ``events``, ``auc`` (the share of pairs of an event and
+    a non-event in which the event scores higher, ties counting half; NULL
+    without either) and ``average_precision`` (NULL without events).
+
+    Both need every score's place among all others.  Rows of one score are
+    counted first.  The scores are then dealt into ranges of like size, running totals
+    over the ranges, of which there are ``ranges`` at most, say what lies above each,
+    and places within a range are found in parallel.
+    """
+    event = F.coalesce(F.col("label") == 1, F.lit(False))
+    groups = scored.groupBy("risk_prob").agg(F.count("*").alias("rows"), F.count_if(event).alias("events"))
+    shares = [k / ranges for k in range(1, ranges)]
+    borders = sorted(set(groups.agg(F.percentile_approx("risk_prob", shares)).first()[0] or []))
+    above = F.filter(F.array(*map(F.lit, borders)).cast("array<double>"), lambda b: b > F.coalesce("risk_prob", F.lit(float("-inf"))))
+    groups = groups.withColumn("range", F.size(above))
+    totals = groups.groupBy("range").agg(F.sum("rows").alias("rows"), F.sum("events").alias("events"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    higher = Window.partitionBy("range").orderBy(F.desc("risk_prob")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(name: str, window) -> Column:
+        return F.coalesce(F.sum(name).over(window), F.lit(0))
+
+    totals = totals.select("range", before("rows", earlier).alias("_rows"), before("events", earlier).alias("_events"))
+    placed = groups.join(F.broadcast(totals), "range").select(
+        "rows",
+        "events",
+        (F.col("_rows") + before("rows", higher)).alias("rows_above"),
+        (F.col("_events") + before("events", higher)).cast("double").alias("events_above"),
+    )
+    others = F.col("rows") - F.col("events")
+    precision = (F.col("events_above") + F.col("events")) / (F.col("rows_above") + F.col("rows"))
+    return placed.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
+        F.try_divide(F.sum(others * (F.col("events_above") + F.col("events") / 2)), F.sum("events").cast("double") * F.sum(others)).alias("auc"),
+        F.try_divide(F.sum(F.col("events") * precision), F.sum("events")).alias("average_precision"),
+    )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from downside.config import DEFAULT, RiskConfig
 from downside.operators import analytics as A
-from downside.operators import market, series
+from downside.operators import comovement, market, quality, series
 from downside.plans import context
+from downside.session import ship_library
 from downside.sources import pages, tables
 
 
@@ -137,6 +138,13 @@ def approx_tickers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_tickers_by_year(context.staged(spark, tables_dir))
 
 
+def market_comovement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quarter, the mean correlation of all stocks and the share of movement that one factor explains."""
+    ship_library(spark)
+    clean = quality.clean_prices(context.raw(spark, tables_dir))
+    return comovement.market_comovement(series.with_returns(clean))
+
+
 def clean_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """The market summary over cleaned prices: one latest value per key, positive and finite.
 

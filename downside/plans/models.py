@@ -160,6 +160,18 @@ def compare_risk_models(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     return reports[0].unionByName(reports[1])
 
 
+def model_ranking_quality(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """ROC area and average precision of both models on the test rows, whatever the alert threshold."""
+    store = context.layer_store(spark, tables_dir)
+    found = []
+    for name, score in (("logistic", logistic_test_scores), ("forest", forest_test_scores)):
+        scored = store.replace_and_read(score(spark, tables_dir, cfg).select("risk_prob", "label"), f"{name}_test_scores")
+        figures = modeling.ranking_quality(scored)
+        found.append(figures.select("rows", "events", *[F.col(c).alias(f"{name}_{c}") for c in ("auc", "average_precision")]))
+    both = modeling.with_one_row(found[0].withColumnRenamed("rows", "test_rows"), found[1].drop("rows", "events"))
+    return both.select("test_rows", "events", "logistic_auc", "logistic_average_precision", "forest_auc", "forest_average_precision")
+
+
 def score_latest_risk(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Score each ticker's newest complete feature row with the fitted logistic model.
 
