@@ -50,13 +50,36 @@ def read_marked_turns(formatted: str) -> list[Turn]:
     return [(unescape(role).encode().decode("unicode_escape"), unescape(text)) for role, text in found]
 
 
+def text_place(template: Template, turns: list[Turn], at: int, output: str) -> tuple[int, int] | None:
+    """Where the text of turn ``at`` stands in ``output``, the rendering of ``turns``.
+
+    The turns are rendered once more with a single character that occurs nowhere in that
+    text's place.  What comes before and after it surrounds the text as well.
+    None if the template leaves the text out, shows it twice, or changes what
+    surrounds it with what it says.
+    """
+    mark = next(chr(code) for code in range(0xE000, 0xF900) if chr(code) not in output)  # characters for private use
+    before, found, after = template([*turns[:at], (turns[at][0], mark), *turns[at + 1 :]], False).partition(mark)
+    fits = len(before) + len(after) <= len(output) and output.startswith(before) and output.endswith(after)
+    return (len(before), len(output) - len(after)) if found and mark not in after and fits else None
+
+
+def format_whole(turns: list[Turn], template: Template = marked_turns) -> tuple[str, list[tuple[int, int] | None]]:
+    """A conversation's final text, and the place of each assistant text in it after all rewrites.
+
+    None stands for an assistant text without a place, see :func:`text_place`.
+    """
+    output = template(turns, False)
+    return output, [text_place(template, turns, i, output) for i, (role, _) in enumerate(turns) if role == "assistant"]
+
+
 class Piece(NamedTuple):
     """What a turn adds to the output, and how much of the earlier output it replaces."""
 
     text: str
     replaced: int
-    loss_start: int
-    loss_stop: int
+    loss_start: int | None
+    loss_stop: int | None
 
 
 class Renderer:
@@ -80,15 +103,18 @@ class Renderer:
     def add(self, turn: Turn) -> Piece:
         output = self.template([*self.turns, turn], False)
         common = len(self.shown) if output.startswith(self.shown) else len(os.path.commonprefix([self.shown, output]))
-        piece, replaced = output[common:], len(self.shown) - common
-        start = stop = 0
+        start = stop = common
         if turn[0] == "assistant":
-            header = self.template(self.turns, True)[common:]
-            bare = self.template([*self.turns, (turn[0], "")], False)[common:]
-            if piece.startswith(header) and bare.startswith(header) and piece.endswith(bare[len(header) :]):
-                start, stop = len(header), len(piece) - len(bare) + len(header)
+            place = text_place(self.template, [*self.turns, turn], len(self.turns), output)
+            start, stop = place or (None, None)
+            common = min(common, start) if place else common  # a piece holds its text whole
+        piece, replaced = output[common:], len(self.shown) - common
+        if start is not None:
+            start, stop = start - common, stop - common
         if not self.turns and self.opening:
-            piece, start, stop = self.opening + piece, start + len(self.opening), stop + len(self.opening)
+            piece = self.opening + piece
+            if start is not None:
+                start, stop = start + len(self.opening), stop + len(self.opening)
         self._keep(turn, output, output[common:], replaced)
         return Piece(piece, replaced, start, stop)
 
@@ -110,8 +136,10 @@ def format_chats(turns: DataFrame, template: Template = marked_turns) -> DataFra
     ignored.  Returns ``conv_id``, ``piece`` (what the turn adds to the output),
     ``replaced`` (characters at the end of the earlier output that the template
     took back; 0 unless it rewrites history), and ``loss_start`` and
-    ``loss_stop``, the place of an assistant's text in ``piece`` (equal if there
-    is none).  The pieces of a conversation make up its formatted text.
+    ``loss_stop``, the place of an assistant's text in ``piece`` (equal for other
+    turns, null if the text has no place of its own, see :func:`text_place`).  The pieces of a
+    conversation make up its formatted text.  Where a template rewrites
+    history, :func:`format_whole` gives the places in the final text.
 
     Null roles and texts are empty.  Turns of equal number follow by role and text, so repeated rows
     are repeated turns; a null number comes first.  Rows without ``conv_id``
@@ -163,7 +191,7 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
                 for role, text in read_marked_turns(piece):
                     state[0] += 1
                     state[1].update(f"{role}\n{text}\n".encode())
-                loss = unescape(piece[start:stop])
+                loss = unescape(piece[start:stop]) if start is not None else ""
                 state[2] += len(loss)
                 state[3].update(loss.encode())
                 state[4] += len(piece)
