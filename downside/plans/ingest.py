@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from downside.config import DEFAULT, RiskConfig
 from downside.functions.columns import dots_to_dashes, is_finite_value
-from downside.operators import quality, staging
+from downside.operators import adjustments, quality, staging
 from downside.operators.joins import anti_join_keys, semi_join_keys
 from downside.operators.modeling import with_one_row
 from downside.plans import context
+from downside.session import ship_library
 from downside.sources import load_files, pages, tables, vendor
 from downside.sources.store import LayerStore, input_bytes, input_fingerprint
 
@@ -256,6 +257,13 @@ def vendor_raw_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.vendor_raw_reconciliation(vendor_clean_closes(spark, tables_dir), keyed_prices(spark, tables_dir))
 
 
+def vendor_adjustment_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a ticker's vendor closes are a steady multiple of its stored prices, with the factor."""
+    ship_library(spark)
+    stored = quality.clean_prices(tables.raw_prices(spark, tables_dir))
+    return adjustments.adjustment_periods(unpivot_vendor_closes(spark, tables_dir), stored)
+
+
 # -- CSV loads ------------------------------------------------------------------
 
 

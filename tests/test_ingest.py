@@ -287,3 +287,22 @@ def test_rewrite_clears_a_bucket_without_rows(spark, tmp_path):
     assert buckets.read("alerts").count() == 1
     buckets.rewrite("alerts", rows.where("false"), first)
     assert buckets.read("alerts").count() == 0
+
+
+def test_scan_and_counts_by_hand(spark, tmp_path):
+    from downside.plans import ingest
+
+    day, landed = dt.date(2024, 1, 2), dt.datetime(2024, 1, 3)
+    prices = [(day, "AAA", 1.0), (day, "bb-b", None), (day, "bb-b", None), (day, "AAA ", 3.0), (day, "ZZZ", 4.0)]
+    prices += [(dt.date(2009, 12, 31), "AAA", 5.0), (dt.date(2010, 1, 1), "aaa", float("inf")), (None, "AAA", 6.0), (day, None, 7.0)]
+    raw_frame(spark, [(*row, "f", landed) for row in prices]).write.parquet(f"{tmp_path}/raw_prices.parquet")
+    pages_seen = [(1, "u", landed, 200, FACTS + MEMBERS + CHANGES), (2, "v", landed, 404, None)]
+    spark.createDataFrame(pages_seen, UNIVERSE_PAGES).write.parquet(f"{tmp_path}/universe_pages.parquet")
+    got = ingest.scan_prices(spark, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [prices[0], prices[1], prices[2], prices[6]]))
+
+    closes = [[1.0, float("nan"), 3.0, 4.0], None]
+    rows = [(n, landed, dt.datetime(2024, 1, 2), ["AAA", "BB.B", "bb.b", "ZZZ"], close, close, close, close, None) for n, close in enumerate(closes)]
+    names = ["batch_id", "requested_at", "bar_date", "symbols", "close", "open", "high", "low", "volume"]
+    spark.createDataFrame([tuple(dict(zip(names, row))[f.name] for f in VENDOR_FRAMES) for row in rows], VENDOR_FRAMES).write.parquet(f"{tmp_path}/vendor_frames.parquet")
+    assert tuple(ingest.ingest_counts(spark, str(tmp_path)).first()) == (3, 2)  # three member rows; AAA and one close of BB-B
