@@ -242,6 +242,17 @@ def split_overlap(matrix: DataFrame, horizon_date: str = "horizon_date") -> Data
     )
 
 
+def purged_training_rows(matrix: DataFrame, horizon_date: str = "horizon_date") -> DataFrame:
+    """Train rows whose label is decided before the first test date, with class weights of their own.
+
+    The others, which :func:`split_overlap` counts, would tell a model about prices of the test period.
+    """
+    first_test = matrix.where(F.col("split") == "test").agg(F.min("date").alias("first_test_date"))
+    train = with_one_row(matrix.where(F.col("split") == "train"), first_test)
+    kept = train.where(F.coalesce(F.col(horizon_date) < F.col("first_test_date"), F.lit(True))).drop("first_test_date", "weight")
+    return kept.join(F.broadcast(class_weights(kept).select("label", "weight")), "label")
+
+
 def with_one_row(df: DataFrame, single: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df`` (a broadcast lookup)."""
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(single.withColumn("_one", F.lit(1))), "_one").drop("_one")

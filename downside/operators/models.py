@@ -16,7 +16,8 @@ array, so it runs in generated code with no Python and no vector UDT.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -185,6 +186,55 @@ def forest_importance(model, cfg: RiskConfig = DEFAULT) -> list[tuple[str, float
     return list(zip(cfg.features, (float(v) for v in model.featureImportances.toArray())))
 
 
+def _by_year(matrix: DataFrame) -> DataFrame:
+    """Features and labels with their year, and the first year whose model may learn from them."""
+    year = F.year("date")
+    usable_from = F.when(F.col("horizon_date").isNotNull(), F.greatest(year, F.year("horizon_date")) + 1)
+    return matrix.select("features", "label", year.alias("year"), usable_from.alias("usable_from"))
+
+
+def _lessons(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Each year's training rows with balanced weights, and their number, for years with both labels before them."""
+    # At most one row per year, horizon year and label.
+    counts = rows.groupBy("year", "usable_from", "label").count().collect()
+    weights, train_rows = [], {}
+    for y in sorted({c["year"] for c in counts}):
+        taught = [c for c in counts if c["usable_from"] is not None and c["usable_from"] <= y]
+        n = [sum(c["count"] for c in taught if c["label"] == label) for label in (0, 1)]
+        if min(n) > 0:
+            train_rows[y] = sum(n)
+            weights += [(y, label, sum(n) / (2 * n[label])) for label in (0, 1)]
+    weights = rows.sparkSession.createDataFrame(weights, "model int, label int, weight double")
+    years = F.array(*[F.lit(y) for y in train_rows]).cast("array<int>")
+    lessons = rows.withColumn("model", F.explode(F.filter(years, lambda y: y >= F.col("usable_from"))))
+    return lessons.join(F.broadcast(weights), ["model", "label"]), train_rows
+
+
+def penalty_losses(train: DataFrame, penalties: Sequence[float], cfg: RiskConfig = DEFAULT) -> dict[float, tuple[int, float | None]]:
+    """For each penalty strength, the rows scored and their balanced loss in a walk through the years.
+
+    As in :func:`walk_forward`, a year's rows are scored by a model that saw only
+    earlier prices.  The balanced loss is the mean of the log losses of rows with and
+    without an event, so that rare events count as much as all others.
+    """
+    rows = _by_year(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lessons, train_rows = _lessons(rows)
+        fits = []
+        for penalty in penalties:
+            thetas = _minimise(lessons, list(train_rows), replace(cfg, logistic_c=1 / penalty)) if train_rows else {}
+            fits += [(float(penalty), year, [float(v) for v in theta]) for year, theta in thetas.items()]
+        fits = rows.sparkSession.createDataFrame(fits, "penalty double, year int, theta array<double>")
+        away = F.when(F.col("label") == 1, -_linear(len(cfg.features))).otherwise(_linear(len(cfg.features)))
+        loss = F.greatest(away, F.lit(0.0)) + F.log1p(F.exp(-F.abs(away)))  # -ln of the label's probability
+        scored = rows.join(F.broadcast(fits), "year").select("penalty", "label", loss.alias("loss"))
+        means = [F.avg(F.when(F.col("label") == label, F.col("loss"))) for label in (0, 1)]
+        found = scored.groupBy("penalty").agg(F.count("*"), (means[0] + means[1]) / 2).collect()
+    finally:
+        rows.unpersist()
+    return dict.fromkeys(map(float, penalties), (0, None)) | {row[0]: (row[1], row[2]) for row in found}
+
+
 def walk_forward(matrix: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Per calendar year, how a model fitted on earlier prices alone does on that year's rows.
 
@@ -193,31 +243,17 @@ def walk_forward(matrix: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     after both dates; without a horizon date it teaches none.  All years'
     models are fitted together, in the same few passes over the rows.
     """
-    year = F.year("date")
-    usable_from = F.when(F.col("horizon_date").isNotNull(), F.greatest(year, F.year("horizon_date")) + 1)
-    rows = matrix.select("features", "label", year.alias("year"), usable_from.alias("usable_from"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _by_year(matrix).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # At most one row per year, horizon year and label.
-        counts = rows.groupBy("year", "usable_from", "label").count().collect()
-        weights, train_rows = [], {}
-        for y in sorted({c["year"] for c in counts}):
-            taught = [c for c in counts if c["usable_from"] is not None and c["usable_from"] <= y]
-            n = [sum(c["count"] for c in taught if c["label"] == label) for label in (0, 1)]
-            if min(n) > 0:
-                train_rows[y] = sum(n)
-                weights += [(y, label, sum(n) / (2 * n[label])) for label in (0, 1)]
-        weights = matrix.sparkSession.createDataFrame(weights, "model int, label int, weight double")
-        years = F.array(*[F.lit(y) for y in train_rows]).cast("array<int>")
-        lessons = rows.withColumn("model", F.explode(F.filter(years, lambda y: y >= F.col("usable_from"))))
-        thetas = _minimise(lessons.join(F.broadcast(weights), ["model", "label"]), list(train_rows), cfg)
+        lessons, train_rows = _lessons(rows)
+        thetas = _minimise(lessons, list(train_rows), cfg)
     finally:
         rows.unpersist()
     fits = [(y, train_rows[y], [float(v) for v in thetas[y]]) for y in train_rows]
     fits = matrix.sparkSession.createDataFrame(fits, "year int, train_rows long, theta array<double>")
     event = F.col("label") == 1
     flagged = sigmoid(_linear(len(cfg.features))) > F.lit(cfg.prediction_threshold)
-    scored = matrix.select("features", "label", year.alias("year")).join(F.broadcast(fits), "year")
+    scored = _by_year(matrix).join(F.broadcast(fits), "year")
     totals = scored.groupBy("year", "train_rows").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(event).alias("events"),

@@ -8,6 +8,8 @@ re-read rather than a recomputation.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,6 +162,26 @@ def compare_risk_models(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     return reports[0].unionByName(reports[1])
 
 
+PENALTIES = (0.01, 1.0, 100.0, 10000.0)
+
+
+def tune_logistic_penalty(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Choose the logistic model's penalty on earlier years, then score the test rows with a model that knows none of their prices.
+
+    Only train rows take part in the choice.  The final fit leaves out those
+    whose labels reach into the test period; its predictions and report are stored.
+    """
+    matrix = stored_matrix(spark, tables_dir, cfg)
+    losses = models.penalty_losses(_train(matrix), PENALTIES, cfg)
+    chosen = min(losses, key=lambda p: (losses[p][1] is None, losses[p][1] or 0.0, -p))
+    final = replace(cfg, logistic_c=1 / chosen)
+    fit = models.fit_logistic(modeling.purged_training_rows(matrix), final)
+    _store_predictions(spark, tables_dir, models.score_logistic(_test(matrix), fit, final))
+    purged = modeling.split_overlap(matrix).first()["overlapping_train_rows"]
+    rows = [(penalty, scored, loss, penalty == chosen, purged) for penalty, (scored, loss) in losses.items()]
+    return spark.createDataFrame(rows, "penalty double, scored_rows long, balanced_loss double, chosen boolean, purged_rows long")
+
+
 def model_ranking_quality(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """ROC area and average precision of both models on the test rows, whatever the alert threshold."""
     store = context.layer_store(spark, tables_dir)
