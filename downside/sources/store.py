@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
 
+DEFINITIONS = 2
+"""Number of the rules that stored tables are computed by.  Raised when one changes, so that results of the old rule are not served."""
+
 # Session setting that names the store whose tables are readable in SQL by name.
 VIEWS_CONF = "spark.downside.views"
 
@@ -182,7 +185,7 @@ def input_fingerprint(spark: SparkSession, *paths: str, extra: str = "") -> str:
     found = _listed_files(spark, paths).agg(
         F.count(F.lit(1)), F.bit_xor(file_hash), F.sum(file_hash.cast("decimal(20,0)"))
     ).first()
-    return hashlib.sha256("|".join(map(str, [*found, extra])).encode("utf-8")).hexdigest()[:20]
+    return hashlib.sha256("|".join(map(str, [*found, extra, DEFINITIONS])).encode("utf-8")).hexdigest()[:20]
 
 
 def input_bytes(spark: SparkSession, *paths: str) -> int:
