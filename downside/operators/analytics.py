@@ -415,3 +415,50 @@ def feature_summary_by_year(matrix: DataFrame, features: tuple[str, ...] = FEATU
         ]
     )
     return wide.select("year", F.inline(rows))
+
+
+def survivorship_bias(labels: DataFrame, membership: DataFrame) -> DataFrame:
+    """Per year, what followed for stocks that are in the index today, and for those that were in it on each date.
+
+    ``labels`` are those of clean prices, ``membership`` that of
+    :func:`downside.sources.pages.membership_history`.  An unknown start counts
+    as membership from the beginning.  Stocks of neither list do not count.
+    """
+    known = labels.where(is_finite_value("future_return_10d") & F.col("date").isNotNull()).join(membership, "ticker")
+    start, end, date = F.col("member_from"), F.col("member_until"), F.col("date")
+    sides = {"today": end.isNull(), "then": (start.isNull() | (start <= date)) & (end.isNull() | (end > date))}
+    figures = []
+    for side, counts in sides.items():
+        figures += [
+            F.count_if(counts).alias(f"{side}_rows"),
+            F.avg(F.when(counts, F.col("risk_event"))).alias(f"{side}_event_rate"),
+            F.avg(F.when(counts, F.col("future_return_10d"))).alias(f"{side}_mean_return"),
+        ]
+    return known.where(sides["today"] | sides["then"]).groupBy(F.year("date").alias("year")).agg(*figures)
+
+
+def avoidance_backtest(rows: DataFrame, first_year: int | None) -> DataFrame:
+    """Daily returns and levels of holding every stock, and of leaving out those flagged on their previous row.
+
+    ``rows`` has one row per ``date`` and ``ticker`` with ``daily_return``, ``signal_flag`` and
+    ``model_flag``; a null flag is none.  Dates before ``first_year`` are left out, and all
+    without one.  Levels start at 1 before the first date.  Equal weights; a return is 0 where no stock is left.
+    """
+    series = Window.partitionBy("ticker").orderBy("date")
+    before = {f"{side}_out": F.coalesce(F.lag(f"{side}_flag").over(series), F.lit(False)) for side in ("signal", "model")}
+    held = rows.withColumns(before).where(is_finite_value("daily_return") & (F.year("date") >= F.lit(first_year)))
+    figures = [F.count("*").alias("stocks"), F.avg("daily_return").alias("market_return")]
+    for side in ("signal", "model"):
+        kept = ~F.col(f"{side}_out")
+        figures += [
+            F.count_if(kept).alias(f"{side}_held"),
+            F.coalesce(F.avg(F.when(kept, F.col("daily_return"))), F.lit(0.0)).alias(f"{side}_return"),
+        ]
+    daily = held.groupBy("date").agg(*figures)
+    # One row per trading date; prices above 0 keep every factor above 0.
+    upto = _by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = {f"{side}_level": F.exp(F.sum(F.log1p(f"{side}_return")).over(upto)) for side in ("market", "signal", "model")}
+    return daily.withColumns(levels).select(
+        "date", "stocks", "market_return", "market_level",
+        *[f"{side}_{figure}" for side in ("signal", "model") for figure in ("held", "return", "level")],
+    )

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downside.config import DEFAULT, RiskConfig
@@ -47,6 +47,18 @@ class LogisticFit:
         return sigmoid(self.linear(features))
 
 
+def coefficient_rows(spark: SparkSession, fit: LogisticFit) -> DataFrame:
+    """``fit`` as a table, one row per term."""
+    rows = [*zip(fit.terms, fit.coefficients), ("intercept", fit.intercept)]
+    return spark.createDataFrame(rows, "term string, coefficient double")
+
+
+def fit_from_rows(rows: DataFrame, cfg: RiskConfig = DEFAULT) -> LogisticFit:
+    """The fit that :func:`coefficient_rows` made a table of."""
+    terms = {r["term"]: r["coefficient"] for r in rows.collect()}
+    return LogisticFit(tuple(terms[t] for t in cfg.features), terms["intercept"], cfg.features)
+
+
 def _linear(k: int) -> Column:
     """``theta`` (intercept first) times the ``k`` features."""
     z = F.col("theta")[0]
@@ -235,8 +247,8 @@ def penalty_losses(train: DataFrame, penalties: Sequence[float], cfg: RiskConfig
     return dict.fromkeys(map(float, penalties), (0, None)) | {row[0]: (row[1], row[2]) for row in found}
 
 
-def walk_forward(matrix: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Per calendar year, how a model fitted on earlier prices alone does on that year's rows.
+def yearly_models(matrix: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """One logistic model per calendar year, fitted on earlier prices alone: ``year``, ``train_rows``, ``theta``.
 
     ``matrix`` has ``date``, ``horizon_date`` (of the price that decides the
     label), ``features`` and ``label``.  A row teaches the models of all years
@@ -250,10 +262,22 @@ def walk_forward(matrix: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     finally:
         rows.unpersist()
     fits = [(y, train_rows[y], [float(v) for v in thetas[y]]) for y in train_rows]
-    fits = matrix.sparkSession.createDataFrame(fits, "year int, train_rows long, theta array<double>")
-    event = F.col("label") == 1
+    return matrix.sparkSession.createDataFrame(fits, "year int, train_rows long, theta array<double>")
+
+
+def flagged_by_year(rows: DataFrame, fits: DataFrame, cfg: RiskConfig = DEFAULT, how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of their ``year``'s model and whether it expects an event."""
     flagged = sigmoid(_linear(len(cfg.features))) > F.lit(cfg.prediction_threshold)
-    scored = _by_year(matrix).join(F.broadcast(fits), "year")
+    return rows.join(F.broadcast(fits), "year", how).withColumn("flagged", flagged)
+
+
+def walk_forward(matrix: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Per calendar year, how a model fitted on earlier prices alone does on that year's rows.
+
+    Takes what :func:`yearly_models` takes.
+    """
+    scored = flagged_by_year(_by_year(matrix), yearly_models(matrix, cfg), cfg)
+    event, flagged = F.col("label") == 1, F.col("flagged")
     totals = scored.groupBy("year", "train_rows").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(event).alias("events"),

@@ -160,3 +160,9 @@ def clean_market_summary(spark: SparkSession, tables_dir: str, cfg: RiskConfig =
     keyed = upsert_prices(context.raw(spark, tables_dir))
     clean = keyed.where(is_finite_value("adj_close") & (F.col("adj_close") > 0)).select("date", "ticker", "adj_close")
     return market.market_summary(market.market_metrics(price_features(clean, cfg)), cfg)
+
+
+def survivorship_bias_by_year(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Per year, returns and risk events of today's index members against those of the members at the time."""
+    labels = series.risk_labels(quality.clean_prices(context.raw(spark, tables_dir)), cfg)
+    return A.survivorship_bias(labels, pages.membership_history(tables.universe_pages(spark, tables_dir)))

@@ -22,6 +22,11 @@ def ingested_store(spark: SparkSession, tables_dir: str) -> LayerStore:
     return LayerStore(spark, f"{layer_store(spark, tables_dir).root}/ingested")
 
 
+def daily_store(spark: SparkSession, tables_dir: str) -> LayerStore:
+    """The store of the scheduled run: rebased prices, their layers, model and scores."""
+    return LayerStore(spark, f"{layer_store(spark, tables_dir).root}/daily")
+
+
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.raw_prices(spark, tables_dir)
 

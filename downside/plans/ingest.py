@@ -48,6 +48,11 @@ def page_extraction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.page_extraction_report(tables.universe_pages(spark, tables_dir))
 
 
+def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each stock joined or left the index, as far as the stored pages tell."""
+    return pages.membership_history(tables.universe_pages(spark, tables_dir))
+
+
 # -- vendor batches -------------------------------------------------------------
 
 
@@ -264,6 +269,17 @@ def vendor_adjustment_periods(spark: SparkSession, tables_dir: str) -> DataFrame
     return adjustments.adjustment_periods(unpivot_vendor_closes(spark, tables_dir), stored)
 
 
+def rebase_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the table of continuous price series: vendor prices, and stored ones carried to the vendor's adjustment.
+
+    An empty result raises and leaves the previous table in place.
+    """
+    ship_library(spark)
+    closes, stored = unpivot_vendor_closes(spark, tables_dir), quality.clean_prices(tables.raw_prices(spark, tables_dir))
+    rebased = adjustments.rebased_prices(closes, stored, adjustments.adjustment_periods(closes, stored))
+    return context.layer_store(spark, tables_dir).replace_and_read(rebased, "rebased_prices", allow_empty=False)
+
+
 # -- CSV loads ------------------------------------------------------------------
 
 

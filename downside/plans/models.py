@@ -11,14 +11,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downside.config import DEFAULT, PRICE_FEATURE_COLUMNS, RiskConfig
 from downside.functions.columns import is_finite_value
-from downside.operators import analytics, modeling, models
+from downside.operators import analytics, explain, modeling, models, quality
 from downside.operators.series import paired_with_labels, risk_panel
 from downside.plans import context
+from downside.session import ship_library
 from downside.sources import tables
 from downside.sources.store import input_fingerprint
 
@@ -93,25 +94,27 @@ def fit_logistic_coefficients(spark: SparkSession, tables_dir: str, cfg: RiskCon
     digest = _raw_digest(spark, tables_dir, cfg)
     if not store.done_for("logistic_model", digest):
         fit = models.fit_logistic(_train(stored_matrix(spark, tables_dir, cfg)), cfg)
-        rows = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept)]
-        store.replace_once(spark.createDataFrame(rows, "term string, coefficient double"), "logistic_model", digest)
+        store.replace_once(models.coefficient_rows(spark, fit), "logistic_model", digest)
     return store.read("logistic_model")
 
 
 def logistic_model(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> models.LogisticFit:
     """The stored logistic fit of the current input, made where it is missing."""
-    terms = {r["term"]: r["coefficient"] for r in fit_logistic_coefficients(spark, tables_dir, cfg).collect()}
-    return models.LogisticFit(tuple(terms[t] for t in cfg.features), terms["intercept"], cfg.features)
+    return models.fit_from_rows(fit_logistic_coefficients(spark, tables_dir, cfg), cfg)
 
 
-def forest_model(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> RandomForestClassificationModel:
-    """The stored forest of the current input, made where it is missing."""
+def _forest_folder(spark: SparkSession, tables_dir: str, cfg: RiskConfig) -> str:
+    """Where the forest of the current input is stored, made where it is missing."""
 
     def write(folder: str) -> None:
         models.fit_forest(_train(stored_matrix(spark, tables_dir, cfg)), cfg).save(folder)
 
-    store = context.layer_store(spark, tables_dir)
-    return RandomForestClassificationModel.load(store.keep_once("forest_model", _raw_digest(spark, tables_dir, cfg), write))
+    return context.layer_store(spark, tables_dir).keep_once("forest_model", _raw_digest(spark, tables_dir, cfg), write)
+
+
+def forest_model(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> RandomForestClassificationModel:
+    """The stored forest of the current input, made where it is missing."""
+    return RandomForestClassificationModel.load(_forest_folder(spark, tables_dir, cfg))
 
 
 def forest_feature_importance(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -125,6 +128,28 @@ def walk_forward_validation(spark: SparkSession, tables_dir: str, cfg: RiskConfi
     return models.walk_forward(stored_matrix(spark, tables_dir, cfg), cfg)
 
 
+def backtest_risk_avoidance(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Per date, what holding every stock gained, and what leaving out stocks flagged by signal or model would have.
+
+    Each year's model knows earlier prices alone, so the test begins with the first year that has one.
+    """
+    store = context.layer_store(spark, tables_dir)
+    digest = _raw_digest(spark, tables_dir, cfg)
+    if not store.done_for("clean_panel", digest):
+        store.replace_once(risk_panel(quality.clean_prices(context.raw(spark, tables_dir)), cfg), "clean_panel", digest)
+    panel = store.read("clean_panel")
+    dataset = paired_with_labels(panel, ("risk_event", "horizon_date"))
+    fits = models.yearly_models(modeling.model_rows(dataset, cfg, keep=("horizon_date",)), cfg)
+    rows = panel.select(
+        "date", "ticker", "daily_return", F.year("date").alias("year"),
+        (F.col("risk_signal") == "risk_off").alias("signal_flag"),
+        F.array(*[F.when(is_finite_value(c), F.col(c)) for c in cfg.features]).alias("features"),
+    )
+    flagged = models.flagged_by_year(rows, fits, cfg, how="left").withColumnRenamed("flagged", "model_flag")
+    first = fits.agg(F.min("year")).first()[0]
+    return analytics.avoidance_backtest(flagged, first)
+
+
 def _store_predictions(spark: SparkSession, tables_dir: str, scored: DataFrame) -> DataFrame:
     """Replace the predictions table; store its classification report and preview beside it."""
     store = context.layer_store(spark, tables_dir)
@@ -194,26 +219,36 @@ def model_ranking_quality(spark: SparkSession, tables_dir: str, cfg: RiskConfig
     return both.select("test_rows", "events", "logistic_auc", "logistic_average_precision", "forest_auc", "forest_average_precision")
 
 
-def score_latest_risk(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Score each ticker's newest complete feature row with the fitted logistic model.
+def latest_complete_rows(features: DataFrame, cfg: RiskConfig) -> DataFrame:
+    """``date``, ``ticker`` and ``features`` of each ticker's newest rows with all model features.
 
-    Rows too recent to carry a label are scored too; that is the point of a
-    live score.  The latest date per ticker is a whole-partition maximum over
-    the feature window's own partitioning, so no new shuffle is needed.
+    The latest date per ticker is a whole-partition maximum over the feature
+    window's own partitioning, so no new shuffle is needed.
     """
-    fit = logistic_model(spark, tables_dir, cfg)
-    feats = context.features(spark, tables_dir, cfg)
     complete = F.col("date").isNotNull()
     for c in cfg.features:
         complete = complete & is_finite_value(c)
-    rows = feats.where(complete)
-    from pyspark.sql import Window
+    last = F.max("date").over(Window.partitionBy("ticker"))
+    latest = features.where(complete).withColumn("_last", last).where(F.col("date") == F.col("_last"))
+    return latest.select("date", "ticker", F.array(*[F.col(c) for c in cfg.features]).alias("features"))
 
-    latest = rows.withColumn("_last", F.max("date").over(Window.partitionBy("ticker"))).where(
-        F.col("date") == F.col("_last")
-    )
-    vec = latest.select("date", "ticker", F.array(*[F.col(c) for c in cfg.features]).alias("features"))
-    return models.score_logistic(vec, fit, cfg).select(*PREDICTION_COLUMNS)
+
+def score_latest_risk(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Score each ticker's newest complete feature row with the fitted logistic model.
+
+    Rows too recent to carry a label are scored too; that is the point of a live score.
+    """
+    latest = latest_complete_rows(context.features(spark, tables_dir, cfg), cfg)
+    return models.score_logistic(latest, logistic_model(spark, tables_dir, cfg), cfg).select(*PREDICTION_COLUMNS)
+
+
+def explain_forest_scores(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """How much each feature raises or lowers the forest's risk score of every stock's newest complete row."""
+    ship_library(spark)
+    nodes = spark.read.parquet(f"{_forest_folder(spark, tables_dir, cfg)}/data")
+    latest = latest_complete_rows(context.features(spark, tables_dir, cfg), cfg).where(F.col("ticker").isNotNull())
+    scored = models.score_forest(latest, forest_model(spark, tables_dir, cfg), cfg)
+    return explain.explain_scores(scored, explain.forest_leaves(nodes, len(cfg.features)), cfg.features)
 
 
 # -- evaluation of a fixed stand-in score -----------------------------------------

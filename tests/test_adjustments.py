@@ -9,7 +9,7 @@ import statistics
 
 import pytest
 
-from downside.operators.adjustments import LEAST_DATES, PERIOD_COST, adjustment_periods, cut_into_periods
+from downside.operators.adjustments import LEAST_DATES, PERIOD_COST, adjustment_periods, cut_into_periods, rebased_prices
 from downside.plans import ingest
 from tests.helpers import prices_frame, trading_days
 
@@ -56,3 +56,22 @@ def test_planted_splits_are_found(spark):
 def test_periods_of_the_stored_tables(spark, odd):
     rows = ingest.vendor_adjustment_periods(spark, odd).collect()
     assert rows and all(r.start_date <= r.end_date and r.dates > 0 and r.factor > 0 for r in rows)
+
+
+def test_stored_prices_move_to_the_vendor_scale(spark):
+    days = trading_days(40)
+    stored = prices_frame(spark, [(d, t, 10.0 + i % 5) for i, d in enumerate(days) for t in ("SPLIT", "OWN")])
+    asked = dt.datetime(2025, 1, 1)
+    # from day 10 on, without days 20 and 39; half the price until day 25; one date that is not stored
+    closes = [(asked, d, "split", (10.0 + i % 5) * (0.5 if i < 25 else 1)) for i, d in enumerate(days) if i >= 10 and i not in (20, 39)]
+    closes += [(asked, days[0], "THEIRS", 7.0)]
+    for scale in (1.0, 2.0):
+        rows = [(a, d, t, p * scale) for a, d, t, p in closes] * 2
+        vendor = spark.createDataFrame(rows, "requested_at timestamp, date date, ticker string, adj_close double")
+        got = {(r.ticker, r.date): (r.adj_close, r.origin, r.factor) for r in rebased_prices(vendor, stored, adjustment_periods(vendor, stored)).collect()}
+        assert len(got) == 2 * len(days) + 1 and got["THEIRS", days[0]] == (7.0 * scale, "vendor", None)
+        for i, d in enumerate(days):
+            price, factor = 10.0 + i % 5, scale * (0.5 if i < 25 else 1)
+            theirs = i >= 10 and i not in (20, 39)
+            assert got["SPLIT", d] == (price * factor, "vendor" if theirs else "stored", None if theirs else factor)
+            assert got["OWN", d] == (price, "stored", 1.0)
