@@ -10,7 +10,7 @@ from downside.llm.license_rules import Rule, license_rules
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 """Plain mentions: every place where the words stand one after another counts."""
 
-GATES = ("licen", "gpl", "cc by ", "cc0", "wtfpl", "permission", "redistribution", "public domain", "all rights reserved", "proprietary", "apache", "bsd", " mpl ", " epl ", "cddl", "eupl", "creative commons", "mit no attribution")
+GATES = ("licen", "gpl", "cc by ", "cc0", "wtfpl", "permission", "redistribution", "public domain", "all rights reserved", "proprietary", "apache", "bsd", " mpl ", " epl ", "cddl", "eupl", "creative commons", "mit no attribution", "copyright", "this software", "the software", "altered source", "a package may be", "me a beer", "cecill", "mulan", "nasa open source")
 """No phrase or signature matches a text that holds none of these."""
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

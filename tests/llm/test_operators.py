@@ -162,6 +162,16 @@ def test_licenses_are_found_at_every_place(spark):
     assert got == {1: "gpl,gpl-3,lgpl-3", 2: "bsd,bsd-3-clause", 3: "bsd-3-clause"}
 
 
+def test_licenses_are_known_by_their_bodies(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission."""
+    header = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    texts = [(1, bsd), (2, header), (3, "# you may not use this file except in compliance with the License.")]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == {1: "bsd,bsd-3-clause", 2: "mpl-2.0", 3: "apache-2.0"}
+
+
 def spellings(pattern: str) -> list[str]:
     """All texts that a signature's pattern matches."""
     part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([\w ])\?", pattern)
