@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from downside.config import DEFAULT, RiskConfig
 from downside.operators import analytics as A
-from downside.operators import comovement, market, quality, series
+from downside.operators import comovement, market, quality, series, volatility
 from downside.plans import context
 from downside.session import ship_library
 from downside.sources import pages, tables
@@ -166,3 +166,9 @@ def survivorship_bias_by_year(spark: SparkSession, tables_dir: str, cfg: RiskCon
     """Per year, returns and risk events of today's index members against those of the members at the time."""
     labels = series.risk_labels(quality.clean_prices(context.raw(spark, tables_dir)), cfg)
     return A.survivorship_bias(labels, pages.membership_history(tables.universe_pages(spark, tables_dir)))
+
+
+def forecast_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock, the volatility that a model fitted to its own clean returns expects next."""
+    ship_library(spark)
+    return volatility.volatility_forecasts(quality.clean_prices(context.raw(spark, tables_dir)))
