@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,18 +14,10 @@ QUERY_BITS = 5
 QUERIES_PER_BLOCK = 256
 """Queries that are compared with an index block at once; bounds a task's memory."""
 
-ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _pack(*arrays: np.ndarray) -> bytes:
-    out = io.BytesIO()
-    np.savez(out, *arrays)
-    return out.getvalue()
+SMALL_PART, LARGE_PART, MANY_PARTS = 10_000, 250_000, 128
+"""Rows of an index part: few while there are not many parts, since each part gets a copy of all queries."""
 
-
-def _unpack(data: bytes) -> list[np.ndarray]:
-    with np.load(io.BytesIO(data), allow_pickle=False) as file:
-        return [file[name] for name in file.files]
+ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -44,25 +35,13 @@ def _bitmaps(rows: np.ndarray) -> np.ndarray:
     return np.packbits(wide, axis=-1, bitorder="little").view(np.uint64)
 
 
-def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run of rows as one block: ids, values, and the slices of every quantised component."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = _matrix(batch.column(1))
-        low = values.min()
-        step = max(1.0, (values.max() - low + 1) / 2**VALUE_BITS)
-        levels = np.minimum((values - low) // step, 2**VALUE_BITS - 1).astype(np.uint8).T
-        slices = _bitmaps((levels[:, None, :] >> np.arange(VALUE_BITS, dtype=np.uint8)[:, None] & 1).astype(bool))
-        packed = _pack(np.asarray(batch.column(0)), values.astype(np.float32) if np.abs(values).max() < 2**24 else values, slices, np.array(step))
-        yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["block"])
-
-
-def _query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, QUERIES_PER_BLOCK):
-            part = batch.slice(start, QUERIES_PER_BLOCK)
-            yield pa.RecordBatch.from_arrays([pa.array([_pack(np.asarray(part.column(0)), _matrix(part.column(1)))], pa.binary())], ["queries"])
+def _index_block(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A run of rows as one block: ids, values, the slices of every quantised component, and the quantisation step."""
+    low = values.min()
+    step = max(1.0, (values.max() - low + 1) / 2**VALUE_BITS)
+    levels = np.minimum((values - low) // step, 2**VALUE_BITS - 1).astype(np.uint8).T
+    slices = _bitmaps((levels[:, None, :] >> np.arange(VALUE_BITS, dtype=np.uint8)[:, None] & 1).astype(bool))
+    return ids, values.astype(np.float32) if np.abs(values).max() < 2**24 else values, slices, step
 
 
 class _Sum:
@@ -105,16 +84,22 @@ def _exact(values: np.ndarray, rows: np.ndarray, queries: np.ndarray, at: np.nda
     return np.array([max(-limit, min(limit, p)) for p in products], np.int64)
 
 
-def best_in_block(block: bytes, queries: bytes, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, vector id and score of each query's ``count`` best rows of a block, its own id left out.
+def _best(at: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Places of the ``count`` highest scores of each query in ``at``, ties to smaller ids."""
+    order = np.lexsort((ids, -scores, at))
+    ranked = at[order]
+    return order[np.arange(len(ranked)) - np.searchsorted(ranked, ranked) < count]
+
+
+def best_in_block(block: tuple[np.ndarray, ...], query_ids: np.ndarray, wanted: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query number, vector id and score of each query's ``count`` best rows of a block, its own id left out.
 
     The quantised components, times the quantised query, are added as bit
     slices.  The sums' slices, from the most significant one down, give the
     sum that ``count`` rows reach.  Rows less than twice the quantisation
     error below it could still be among the best and are scored exactly.
     """
-    ids, values, slices, step = _unpack(block)
-    query_ids, wanted = _unpack(queries)
+    ids, values, slices, step = block
     width = max(values.shape[1], wanted.shape[1])
     values, wanted = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (values, wanted))
     unit = np.maximum(np.abs(wanted).max(axis=1) / (2**QUERY_BITS - 1), 1e-9)
@@ -151,10 +136,8 @@ def best_in_block(block: bytes, queries: bytes, count: int) -> tuple[np.ndarray,
     near = np.unpackbits((above | level_with).view(np.uint8), axis=1, bitorder="little")[:, : len(ids)]
     at, rows = np.nonzero(near)
     scores = _exact(values, rows, wanted, at)
-    order = np.lexsort((ids[rows], -scores, at))
-    at, rows, scores = at[order], rows[order], scores[order]
-    best = np.arange(len(at)) - np.searchsorted(at, at) < count
-    return query_ids[at[best]], ids[rows[best]], scores[best]
+    best = _best(at, ids[rows], scores, count)
+    return at[best], ids[rows[best]], scores[best]
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame:
@@ -168,24 +151,33 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataF
     time; queries that share an id are answered together.  Scores beyond 64
     bits are held at the limit.
 
-    Index blocks are made where the rows lie.  Every block meets every block of
-    queries once, by a key that repeats the queries for each part of the index.
+    The index is dealt into parts by id, and every part gets a copy of the queries.  A task reads its
+    part's vectors first, then lets the queries pass by, so that its memory
+    does not depend on their number.
     """
-    spark = vectors.sparkSession
     usable = "vec_id IS NOT NULL AND values IS NOT NULL"
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    blocks = vectors.where(usable).select("vec_id", "values").mapInArrow(_index_blocks, "block binary")
-    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)))
-    asked = queries.where(usable).select("vec_id", "values").distinct().mapInArrow(_query_blocks, "queries binary")
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    vectors = vectors.where(usable).select("vec_id", "values")
+    size = vectors.count()
+    parts = max(1, min(MANY_PARTS, -(-size // SMALL_PART)), -(-size // LARGE_PART))
+    indexed = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"), F.lit(False).alias("asks"), "*")
+    asked = queries.where(usable).select("vec_id", "values").distinct()
+    asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("asks"), "*")
+    dealt = indexed.union(asked).repartitionById(parts, "part").sortWithinPartitions("asks").select("asks", "vec_id", "values")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = []
         for batch in batches:
-            for block, wanted in zip(batch.column(0), batch.column(1)):
-                found = best_in_block(block.as_py(), wanted.as_py(), count)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["query_id", "vec_id", "score"])
-
-    found = blocks.join(asked, "part").select("block", "queries").mapInArrow(task, "query_id long, vec_id long, score long")
+            begin = batch.num_rows - batch.column(0).true_count  # of the queries
+            if begin:
+                blocks.append(_index_block(np.asarray(batch.column(1)[:begin]), _matrix(batch.column(2)[:begin])))
+            for start in range(begin, batch.num_rows if blocks else 0, QUERIES_PER_BLOCK):
+                some = batch.slice(start, QUERIES_PER_BLOCK)
+                ids, wanted = np.asarray(some.column(1)), _matrix(some.column(2))
+                at, found, scores = (np.concatenate(x) for x in zip(*(best_in_block(block, ids, wanted, count) for block in blocks)))
+                best = _best(at, found, scores, count)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[at[best]], found[best], scores[best]))], ["query_id", "vec_id", "score"])
+
+    found = dealt.mapInArrow(task, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")
