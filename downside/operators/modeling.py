@@ -5,8 +5,7 @@ The training matrix keeps complete rows of the model dataset, orders them by
 The cut is found without numbering all rows in one place: rows are counted
 per date, a running total over the (calendar-bounded) per-date counts finds
 the date that straddles the cut, and only that date's rows are numbered by
-ticker.  Class weights are counted on training rows and attached by a join
-against a table of at most two rows.
+ticker.  For all others the date decides, so the split needs no copy of the rows.
 
 Evaluation tables (classification report, precision and recall by
 threshold, calibration) are single aggregation passes that produce a few
@@ -15,6 +14,8 @@ counts, then turn those into rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,39 +36,40 @@ def complete_rows(dataset: DataFrame, columns: tuple[str, ...] = DATASET_COLUMNS
     return dataset.where(cond)
 
 
-def chronological_split(rows: DataFrame, test_size: float = 0.2) -> DataFrame:
-    """Add ``split`` ('train' or 'test'): the last ceil(test_size * n) rows by (date, ticker) are test."""
-    per_date = rows.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
+def split_cut(rows: DataFrame, test_size: float = 0.2) -> tuple[dt.date, int] | None:
+    """The date on which the last ceil(test_size * n) rows begin, and how many of its rows come before them.
+
+    None without test rows.
+    """
+    per_date = rows.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
     # One row per date: the running total runs over the trading calendar.
-    by_date = Window.orderBy("date")
-    totals = per_date.withColumns(
-        {
-            "_before": F.coalesce(
-                F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
-            "_total": F.sum("_n").over(Window.partitionBy()),
-        }
-    )
-    train_n = F.col("_total") - F.ceil(F.col("_total") * F.lit(test_size))
-    cuts = totals.select(
-        "date", F.col("_before").alias("_before"), (train_n - F.col("_before")).alias("_train_in_date"), "_n"
-    )
-    # One row per trading date, so the cut table is bounded by the calendar.
-    tagged = rows.join(F.broadcast(cuts.select("date", "_train_in_date", "_n")), "date")
-    whole_train = F.col("_train_in_date") >= F.col("_n")
-    whole_test = F.col("_train_in_date") <= 0
-    simple = tagged.where(whole_train | whole_test).withColumn(
-        "split", F.when(whole_train, F.lit("train")).otherwise(F.lit("test"))
-    )
-    straddle = tagged.where(~(whole_train | whole_test))
+    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("_n").over(Window.partitionBy())
+    trained = total - F.ceil(total * F.lit(test_size)) - F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    found = per_date.select("date", "_n", trained.alias("_trained")).where(F.col("_trained") < F.col("_n")).orderBy("date").first()
+    return (found["date"], max(0, found["_trained"])) if found else None
+
+
+def whole_dates(rows: DataFrame, cut: dt.date | None) -> DataFrame:
+    """Rows of all dates but ``cut``, with ``split``: 'train' before it, 'test' after it; without one, all are 'train'."""
+    if cut is None:
+        return rows.where(F.col("date").isNotNull()).withColumn("split", F.lit("train"))
+    return rows.where(F.col("date") != F.lit(cut)).withColumn("split", F.when(F.col("date") < F.lit(cut), "train").otherwise("test"))
+
+
+def divided_date(rows: DataFrame, cut: dt.date | None, trained: int = 0) -> DataFrame:
+    """The rows of the date ``cut``, with ``split``: the first ``trained`` by ticker are 'train'."""
     # Rows equal in (date, ticker) are interchangeable; the feature values and
     # label break such ties so the cut is the same on every run.
     order = Window.partitionBy("date").orderBy("ticker", "features", "label")
-    numbered = straddle.withColumn("_k", F.row_number().over(order))
-    straddled = numbered.withColumn(
-        "split", F.when(F.col("_k") <= F.col("_train_in_date"), F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_k")
-    return simple.unionByName(straddled).drop("_train_in_date", "_n")
+    numbered = rows.where(F.col("date") == F.lit(cut).cast("date")).withColumn("_k", F.row_number().over(order))
+    return numbered.withColumn("split", F.when(F.col("_k") <= trained, "train").otherwise("test")).drop("_k")
+
+
+def chronological_split(rows: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """Add ``split`` ('train' or 'test'): the last ceil(test_size * n) rows by (date, ticker) are test."""
+    cut = split_cut(rows, test_size) or (None, 0)
+    return whole_dates(rows, cut[0]).unionByName(divided_date(rows, *cut))
 
 
 def class_weights(matrix: DataFrame) -> DataFrame:
@@ -99,11 +101,15 @@ def training_matrix(rows: DataFrame, cfg: RiskConfig = DEFAULT, keep: tuple[str,
     themselves), so callers pass a stored table rather than a long lineage.
     """
     split = chronological_split(rows, cfg.test_size)
-    weights = class_weights(split).select("label", F.col("weight").alias("_w"))
-    # At most two labels: the weight table is tiny by construction.
-    joined = split.join(F.broadcast(weights), "label", "left")
-    weight = F.when(F.col("split") == "train", F.col("_w"))
-    return joined.withColumn("weight", weight).select(*MATRIX_COLUMNS, *keep)
+    return weighted(split, class_weights(split)).select(*MATRIX_COLUMNS, *keep)
+
+
+def weighted(split: DataFrame, weights: DataFrame) -> DataFrame:
+    """``split`` with the ``weight`` that :func:`class_weights` gives to its train rows; at most two labels have one."""
+    weight = F.lit(None).cast("double")
+    for row in weights.collect():
+        weight = F.when(F.col("label") == row["label"], F.lit(row["weight"])).otherwise(weight)
+    return split.withColumn("weight", F.when(F.col("split") == "train", weight))
 
 
 # -- evaluation -------------------------------------------------------------------
@@ -247,10 +253,10 @@ def purged_training_rows(matrix: DataFrame, horizon_date: str = "horizon_date")
 
     The others, which :func:`split_overlap` counts, would tell a model about prices of the test period.
     """
-    first_test = matrix.where(F.col("split") == "test").agg(F.min("date").alias("first_test_date"))
-    train = with_one_row(matrix.where(F.col("split") == "train"), first_test)
-    kept = train.where(F.coalesce(F.col(horizon_date) < F.col("first_test_date"), F.lit(True))).drop("first_test_date", "weight")
-    return kept.join(F.broadcast(class_weights(kept).select("label", "weight")), "label")
+    first_test = matrix.where(F.col("split") == "test").agg(F.min("date")).first()[0]
+    known = F.coalesce(F.col(horizon_date) < F.lit(first_test).cast("date"), F.lit(True))
+    kept = matrix.where((F.col("split") == "train") & known).drop("weight")
+    return weighted(kept, class_weights(kept))
 
 
 def with_one_row(df: DataFrame, single: DataFrame) -> DataFrame:

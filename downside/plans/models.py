@@ -1,6 +1,6 @@
 """Model jobs: training matrix, class weights, logistic and forest models, evaluation.
 
-The training matrix is written to the layer store once per job and read
+The rows of the training matrix are written to the layer store once and read
 back, so the fit, the scoring and the reports all scan one stored table
 instead of recomputing the feature windows, and a lost executor costs a
 re-read rather than a recomputation.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from downside.operators.series import paired_with_labels, risk_panel
 from downside.plans import context
 from downside.session import ship_library
 from downside.sources import tables
-from downside.sources.store import input_fingerprint
+from downside.sources.store import LayerStore, input_fingerprint
 
 PREDICTION_COLUMNS = ("date", "ticker", "risk_prob", "risk_pred")
 
@@ -47,13 +48,20 @@ def stored_matrix(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAUL
     store = context.layer_store(spark, tables_dir)
     digest = _raw_digest(spark, tables_dir, cfg)
     keep = ("horizon_date",)
-    if not store.done_for("training_matrix", digest):
-        store.replace_once(
-            modeling.model_rows(_dataset_with_horizon(spark, tables_dir, cfg), cfg, keep=keep), "model_rows", digest
-        )
+    if not store.done_for("class_weights", digest):
+        if not store.done_for("model_rows", digest):
+            store.replace_once(modeling.model_rows(_dataset_with_horizon(spark, tables_dir, cfg), cfg, keep=keep), "model_rows", digest)
         rows = store.read("model_rows")
-        store.replace_once(modeling.training_matrix(rows, cfg, keep=keep), "training_matrix", digest)
-    return store.read("training_matrix")
+        store.replace_once(modeling.divided_date(rows, *(modeling.split_cut(rows, cfg.test_size) or (None, 0))), "divided_date", digest)
+        store.replace_once(modeling.class_weights(_stored_split(store)), "class_weights", digest)
+    return modeling.weighted(_stored_split(store), store.read("class_weights")).select(*modeling.MATRIX_COLUMNS, *keep)
+
+
+def _stored_split(store: LayerStore) -> DataFrame:
+    """The stored model rows with their split; only the rows of the date that it divides are stored with it."""
+    divided = store.read("divided_date")
+    cut = divided.select("date").first()
+    return modeling.whole_dates(store.read("model_rows"), cut and cut[0]).unionByName(divided)
 
 
 def training_matrix(spark: SparkSession, tables_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -139,7 +147,11 @@ def backtest_risk_avoidance(spark: SparkSession, tables_dir: str, cfg: RiskConfi
         store.replace_once(risk_panel(quality.clean_prices(context.raw(spark, tables_dir)), cfg), "clean_panel", digest)
     panel = store.read("clean_panel")
     dataset = paired_with_labels(panel, ("risk_event", "horizon_date"))
-    fits = models.yearly_models(modeling.model_rows(dataset, cfg, keep=("horizon_date",)), cfg)
+    taught = modeling.model_rows(dataset, cfg, keep=("horizon_date",)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fits = models.yearly_models(taught, cfg)
+    finally:
+        taught.unpersist()
     rows = panel.select(
         "date", "ticker", "daily_return", F.year("date").alias("year"),
         (F.col("risk_signal") == "risk_off").alias("signal_flag"),

@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from downside.config import RiskConfig
 from downside.operators import modeling, models
+from downside.plans import context
+from downside.plans import models as jobs
 from tests.helpers import trading_days
 
 MATRIX = T.StructType(
@@ -39,6 +41,17 @@ def test_split_straddles_one_date(spark):
     assert [split[(d2, t)] for t in "ABC"] == ["train", "test", "test"]
 
 
+def test_matrix_rows_are_stored_once(spark, small, fresh_store):
+    matrix = jobs.training_matrix(spark, small)
+    store = context.layer_store(spark, small)
+    kept = [f for f in matrix.inputFiles() if "v=" in f]
+    assert {f.split("/v=")[0].rsplit("/", 1)[1] for f in kept} == {"model_rows", "divided_date"}
+    rows, divided = store.read("model_rows").count(), store.read("divided_date")
+    assert matrix.count() == rows and divided.select("date").distinct().count() == 1
+    assert matrix.where("split = 'test'").count() == -(-rows // 5)
+    assert matrix.where("split = 'test'").agg(F.min("date")).first()[0] >= matrix.where("split = 'train'").agg(F.max("date")).first()[0]
+
+
 def test_balanced_weights_example(spark):
     rows = [(d, "A", [0.0], 0 if i < 8 else 1) for i, d in enumerate(trading_days(10))]
     df = spark.createDataFrame(rows, MATRIX).withColumn("split", F.lit("train"))
