@@ -16,11 +16,12 @@ array, so it runs in generated code with no Python and no vector UDT.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,80 +68,91 @@ def _linear(k: int) -> Column:
     return z
 
 
-def _newton_sums(rows: DataFrame, thetas: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
-    """Per model its weighted log-loss, gradient and Hessian at ``thetas``, from one aggregation pass.
+class _Lesson(NamedTuple):
+    """What one of several models learns from: rows usable by its year, weighted by label, and its penalty."""
 
-    The per-row terms (features, residual, curvature) are projected once, so
-    the sums reuse them instead of re-evaluating the sigmoid in each.  The
-    coefficients come in as a small table: as literals they would have Spark
-    compile the whole aggregation anew in every pass.
+    year: int
+    weights: tuple[float, float]
+    penalty: float
+
+
+def _newton_sums(rows: DataFrame, lessons: list[_Lesson], thetas: np.ndarray) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Per model its weighted log-loss, gradient and Hessian at ``thetas``, from one pass over the rows.
+
+    Every row is read once, however many models learn from it, and each task
+    adds up its own rows.  A model without rows is left out.
     """
-    k = len(next(iter(thetas.values()))) - 1
-    points = [(key, [float(v) for v in theta]) for key, theta in thetas.items()]
-    points = rows.sparkSession.createDataFrame(points, "model int, theta array<double>")
-    z, p, w, y = F.col("z"), sigmoid(F.col("z")), F.col("weight"), F.col("label").cast("double")
-    terms = rows.join(F.broadcast(points), "model").withColumn("z", _linear(k)).select(
-        "model",
-        *[F.col("features")[i].alias(f"x{i + 1}") for i in range(k)],
-        (w * (F.greatest(z, F.lit(0.0)) - y * z + F.log1p(F.exp(-F.abs(z))))).alias("loss"),
-        (w * (p - y)).alias("r"),
-        (w * p * (F.lit(1.0) - p)).alias("s"),
-    )
-    x = [F.lit(1.0)] + [F.col(f"x{i + 1}") for i in range(k)]
-    pairs = [(a, b) for a in range(k + 1) for b in range(a, k + 1)]
-    sums = terms.groupBy("model").agg(
-        F.sum("loss"), *[F.sum(F.col("r") * v) for v in x], *[F.sum(F.col("s") * x[a] * x[b]) for a, b in pairs]
-    )
-    found = {}
-    for model, loss, *values in sums.collect():  # one row per model
-        hessian = np.zeros((k + 1, k + 1))
-        for (a, b), value in zip(pairs, values[k + 1 :]):
-            hessian[a, b] = hessian[b, a] = value
-        found[model] = loss, np.array(values[: k + 1]), hessian
-    return found
+    k = thetas.shape[1]
+    taught = [(lesson.year, *lesson.weights) for lesson in lessons]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(taught), 1 + k + k * k))
+        for batch in batches:
+            usable_from, label, weight = (np.asarray(batch.column(i)) for i in (1, 2, 3))
+            order = np.argsort(usable_from, kind="stable")
+            x = np.ones((len(order), k))
+            x[:, 1:] = np.asarray(batch.column(0).flatten()).reshape(len(order), k - 1)
+            x, usable_from, label, weight = x[order], usable_from[order], label[order], weight[order]
+            for i, (year, others, events) in enumerate(taught):
+                some = slice(np.searchsorted(usable_from, year, "right"))
+                y, w = label[some], weight[some] * np.where(label[some] == 1, events, others)
+                z = x[some] @ thetas[i]
+                small = np.exp(-np.abs(z))
+                p = np.where(z < 0, small, 1) / (1 + small)
+                sums[i, 0] += w @ (np.maximum(z, 0) - y * z + np.log1p(small))
+                sums[i, 1 : k + 1] += (w * (p - y)) @ x[some]
+                sums[i, k + 1 :] += ((x[some].T * (w * p * (1 - p))) @ x[some]).ravel()
+        found = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(list(sums[found]), pa.list_(pa.float64()))], ["model", "sums"])
+
+    parts = rows.select("features", "usable_from", "label", "weight").mapInArrow(add_up, "model int, sums array<double>")
+    totals = parts.select("model", F.posexplode("sums").alias("at", "part")).groupBy("model", "at").agg(F.sum("part"))
+    found: dict[int, np.ndarray] = {}
+    for model, at, total in totals.collect():  # as many numbers as a model's Hessian has
+        found.setdefault(model, np.zeros(1 + k + k * k))[at] = total
+    return {i: (float(s[0]), s[1 : k + 1], s[k + 1 :].reshape(k, k)) for i, s in found.items()}
 
 
 def fit_logistic(train: DataFrame, cfg: RiskConfig = DEFAULT) -> LogisticFit:
     """Fit the weighted, L2-penalised logistic regression on train rows.
 
-    ``train`` has ``features`` (array<double>), ``label`` and ``weight``.
-    Without any rows all coefficients are 0.
+    ``train`` has ``features`` (array<double>), ``label`` and ``weight``.  It is
+    read several times, so callers pass a stored table rather than a long
+    lineage.  Without any rows all coefficients are 0.
     """
-    # The fit passes over the training rows several times: keep them in memory
-    # (spilling to disk if needed) for the duration of the fit.
-    train = train.select(F.lit(0).alias("model"), "features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        theta = _minimise(train, [0], cfg)[0]
-    finally:
-        train.unpersist()
+    rows = train.select("features", "label", "weight", F.lit(0).alias("usable_from"))
+    theta = _minimise(rows, [_Lesson(0, (1.0, 1.0), 1 / cfg.logistic_c)], cfg)[0]
     return LogisticFit(tuple(float(v) for v in theta[1:]), float(theta[0]), cfg.features)
 
 
-def _minimise(rows: DataFrame, keys: list[int], cfg: RiskConfig, tol: float = 1e-12) -> dict[int, np.ndarray]:
-    """Coefficients, intercept first, of one logistic model per value of ``model``, fitted side by side.
+def _minimise(rows: DataFrame, lessons: list[_Lesson], cfg: RiskConfig, tol: float = 1e-12) -> np.ndarray:
+    """Coefficients, intercept first, of one logistic model per lesson, fitted side by side.
 
     Newton's method; a step that raises a model's loss is halved.
     """
-    penalty = np.diag([0.0] + [1.0 / cfg.logistic_c] * len(cfg.features))
-    theta = {key: np.zeros(len(penalty)) for key in keys}
-    best, step, moving = dict.fromkeys(keys, np.inf), {}, set(keys)
+    ridge = np.diag([0.0] + [1.0] * len(cfg.features))
+    theta, step = np.zeros((2, len(lessons), len(ridge)))
+    best, moving = np.full(len(lessons), np.inf), list(range(len(lessons)))
     for _ in range(cfg.logistic_max_iter):
-        sums = _newton_sums(rows, {key: theta[key] for key in moving}) if moving else {}
-        moving = set(sums)
         if not moving:
             break
-        for key, (loss, gradient, hessian) in sums.items():
-            loss += 0.5 * theta[key] @ penalty @ theta[key]
-            if loss > best[key] * (1 + 1e-9):
-                step[key] = step[key] / 2
-                theta[key] = theta[key] + step[key]
+        sums = _newton_sums(rows, [lessons[i] for i in moving], theta[moving])
+        still = []
+        for i, (loss, gradient, hessian) in ((moving[at], found) for at, found in sorted(sums.items())):
+            penalty = lessons[i].penalty * ridge
+            loss += 0.5 * theta[i] @ penalty @ theta[i]
+            if loss > best[i] * (1 + 1e-9):
+                step[i] /= 2
+                theta[i] += step[i]
+                still.append(i)
                 continue
-            best[key], gradient = loss, gradient + penalty @ theta[key]
-            step[key] = np.linalg.lstsq(hessian + penalty, gradient, rcond=1e-15)[0]
-            theta[key] = theta[key] - step[key]
+            best[i], gradient = loss, gradient + penalty @ theta[i]
+            step[i] = np.linalg.lstsq(hessian + penalty, gradient, rcond=1e-15)[0]
+            theta[i] -= step[i]
             # About twice the fall in loss that this step brings.
-            if gradient @ step[key] <= tol * loss:
-                moving.discard(key)
+            if gradient @ step[i] > tol * loss:
+                still.append(i)
+        moving = still
     return theta
 
 
@@ -202,24 +214,20 @@ def _by_year(matrix: DataFrame) -> DataFrame:
     """Features and labels with their year, and the first year whose model may learn from them."""
     year = F.year("date")
     usable_from = F.when(F.col("horizon_date").isNotNull(), F.greatest(year, F.year("horizon_date")) + 1)
-    return matrix.select("features", "label", year.alias("year"), usable_from.alias("usable_from"))
+    return matrix.select("features", "label", year.alias("year"), usable_from.alias("usable_from"), F.lit(1.0).alias("weight"))
 
 
-def _lessons(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Each year's training rows with balanced weights, and their number, for years with both labels before them."""
+def _balanced_years(rows: DataFrame) -> dict[int, tuple[int, tuple[float, float]]]:
+    """Number of training rows and balanced weights of both labels, for years with both labels before them."""
     # At most one row per year, horizon year and label.
     counts = rows.groupBy("year", "usable_from", "label").count().collect()
-    weights, train_rows = [], {}
+    found = {}
     for y in sorted({c["year"] for c in counts}):
         taught = [c for c in counts if c["usable_from"] is not None and c["usable_from"] <= y]
         n = [sum(c["count"] for c in taught if c["label"] == label) for label in (0, 1)]
         if min(n) > 0:
-            train_rows[y] = sum(n)
-            weights += [(y, label, sum(n) / (2 * n[label])) for label in (0, 1)]
-    weights = rows.sparkSession.createDataFrame(weights, "model int, label int, weight double")
-    years = F.array(*[F.lit(y) for y in train_rows]).cast("array<int>")
-    lessons = rows.withColumn("model", F.explode(F.filter(years, lambda y: y >= F.col("usable_from"))))
-    return lessons.join(F.broadcast(weights), ["model", "label"]), train_rows
+            found[y] = sum(n), (sum(n) / (2 * n[0]), sum(n) / (2 * n[1]))
+    return found
 
 
 def penalty_losses(train: DataFrame, penalties: Sequence[float], cfg: RiskConfig = DEFAULT) -> dict[float, tuple[int, float | None]]:
@@ -227,23 +235,20 @@ def penalty_losses(train: DataFrame, penalties: Sequence[float], cfg: RiskConfig
 
     As in :func:`walk_forward`, a year's rows are scored by a model that saw only
     earlier prices.  The balanced loss is the mean of the log losses of rows with and
-    without an event, so that rare events count as much as all others.
+    without an event, so that rare events count as much as all others.  The models
+    of all years and penalties are fitted together.
     """
-    rows = _by_year(train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lessons, train_rows = _lessons(rows)
-        fits = []
-        for penalty in penalties:
-            thetas = _minimise(lessons, list(train_rows), replace(cfg, logistic_c=1 / penalty)) if train_rows else {}
-            fits += [(float(penalty), year, [float(v) for v in theta]) for year, theta in thetas.items()]
-        fits = rows.sparkSession.createDataFrame(fits, "penalty double, year int, theta array<double>")
-        away = F.when(F.col("label") == 1, -_linear(len(cfg.features))).otherwise(_linear(len(cfg.features)))
-        loss = F.greatest(away, F.lit(0.0)) + F.log1p(F.exp(-F.abs(away)))  # -ln of the label's probability
-        scored = rows.join(F.broadcast(fits), "year").select("penalty", "label", loss.alias("loss"))
-        means = [F.avg(F.when(F.col("label") == label, F.col("loss"))) for label in (0, 1)]
-        found = scored.groupBy("penalty").agg(F.count("*"), (means[0] + means[1]) / 2).collect()
-    finally:
-        rows.unpersist()
+    rows = _by_year(train)
+    years = _balanced_years(rows)
+    lessons = [_Lesson(y, weights, float(p)) for p in penalties for y, (_, weights) in years.items()]
+    thetas = _minimise(rows.where("usable_from IS NOT NULL"), lessons, cfg)
+    fits = [(lesson.penalty, lesson.year, theta.tolist()) for lesson, theta in zip(lessons, thetas)]
+    fits = rows.sparkSession.createDataFrame(fits, "penalty double, year int, theta array<double>")
+    away = F.when(F.col("label") == 1, -_linear(len(cfg.features))).otherwise(_linear(len(cfg.features)))
+    loss = F.greatest(away, F.lit(0.0)) + F.log1p(F.exp(-F.abs(away)))  # -ln of the label's probability
+    scored = rows.join(F.broadcast(fits), "year").select("penalty", "label", loss.alias("loss"))
+    means = [F.avg(F.when(F.col("label") == label, F.col("loss"))) for label in (0, 1)]
+    found = scored.groupBy("penalty").agg(F.count("*"), (means[0] + means[1]) / 2).collect()
     return dict.fromkeys(map(float, penalties), (0, None)) | {row[0]: (row[1], row[2]) for row in found}
 
 
@@ -251,17 +256,15 @@ def yearly_models(matrix: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """One logistic model per calendar year, fitted on earlier prices alone: ``year``, ``train_rows``, ``theta``.
 
     ``matrix`` has ``date``, ``horizon_date`` (of the price that decides the
-    label), ``features`` and ``label``.  A row teaches the models of all years
+    label), ``features`` and ``label``, and is read several times.  A row teaches the models of all years
     after both dates; without a horizon date it teaches none.  All years'
     models are fitted together, in the same few passes over the rows.
     """
-    rows = _by_year(matrix).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lessons, train_rows = _lessons(rows)
-        thetas = _minimise(lessons, list(train_rows), cfg)
-    finally:
-        rows.unpersist()
-    fits = [(y, train_rows[y], [float(v) for v in thetas[y]]) for y in train_rows]
+    rows = _by_year(matrix)
+    years = _balanced_years(rows)
+    lessons = [_Lesson(y, weights, 1 / cfg.logistic_c) for y, (_, weights) in years.items()]
+    thetas = _minimise(rows.where("usable_from IS NOT NULL"), lessons, cfg)
+    fits = [(y, years[y][0], theta.tolist()) for y, theta in zip(years, thetas)]
     return matrix.sparkSession.createDataFrame(fits, "year int, train_rows long, theta array<double>")
 
 

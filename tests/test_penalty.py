@@ -69,3 +69,13 @@ def test_chosen_penalty_has_the_least_loss(spark, small, fresh_store):
     rows = jobs.tune_logistic_penalty(spark, small).collect()
     assert [r.penalty for r in rows if r.chosen] == [min(rows, key=lambda r: (r.balanced_loss, -r.penalty)).penalty]
     assert len(rows) == 4 and len({(r.scored_rows, r.purged_rows) for r in rows}) == 1
+
+
+def test_more_penalties_cost_no_more_passes(spark, monkeypatch):
+    matrix = spark.createDataFrame(list(made_up()), "date date, horizon_date date, features array<double>, label int")
+    passes, sums = [], models._newton_sums
+    monkeypatch.setattr(models, "_newton_sums", lambda *given: passes.append(1) or sums(*given))
+    models.penalty_losses(matrix, (100.0,), CFG)
+    alone = len(passes)
+    models.penalty_losses(matrix, (100.0, 100.5, 101.0), CFG)
+    assert len(passes) - alone <= alone + 1
