@@ -78,3 +78,13 @@ def test_layers_from_ingested_prices(spark, odd, fresh_store):
     versions = {t: store.current_version(t) for t in ("raw_market_prices", *layers.LAYER_TABLES.values())}
     layers.refresh_from_ingested_prices(spark, odd)
     assert {t: store.current_version(t) for t in versions} == versions
+
+
+def test_stored_tables_are_small(spark, fresh_store, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    prices = spark.range(5000).selectExpr("100 + sin(id) AS adj_close").coalesce(1)
+    prices.write.option("compression", "snappy").parquet(str(tmp_path / "plain"))
+    store.replace(prices, "kept", "1")
+    store.add(prices, "kept", "2")
+    sizes = [sum(f.stat().st_size for f in (tmp_path / folder).glob("*.parquet")) for folder in ("plain", "kept/v=1", "kept/v=2")]
+    assert max(sizes[1:]) < 0.97 * sizes[0]
