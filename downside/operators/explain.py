@@ -38,7 +38,7 @@ class ForestLeaves:
 
 
 def forest_leaves(nodes: DataFrame, features: int) -> ForestLeaves:
-    """The leaves of a stored MLlib forest, from the ``data`` table of its folder.
+    """The leaves of a stored forest, from the ``data`` table of its folder.
 
     The nodes come to the driver; tree count and depth bound their number.
     """
