@@ -145,3 +145,10 @@ def test_long_series_spread_over_date_ranges(spark):
         assert_same_rows(spark_frame(layer(staged, cfg)), spark_frame(layer(staged)))
     split, whole = (series.model_dataset_from_panel(series.risk_panel(staged, c)) for c in (cfg, DEFAULT))
     assert_same_rows(spark_frame(split), spark_frame(whole))
+
+
+def test_features_pass_over_a_series_four_times(spark):
+    """Once for the returns, then once for each level of the rolling sums, whatever the number of averages."""
+    features = series.price_features(series_frame(spark, "AAA", [100, 110, 99]))
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Window [" in line for line in plan.splitlines()) <= 4
