@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,26 @@ def test_counts_do_not_grow_with_the_partitions_of_the_rows(spark):
     stages = {s for job in track.getJobIdsForGroup("forest-passes") for s in track.getJobInfo(job).stageIds}
     ran = [info.numCompletedTasks for info in map(track.getStageInfo, stages) if info]
     assert len(ran) > depth and sum(n >= parts for n in ran) <= 1
+
+
+def test_counts_are_those_of_each_row_walked_by_itself():
+    """Deep enough that rows are walked both by whole columns and one by one."""
+    width, kinds, levels, draw = 10, 2, forest.WHOLE_COLUMN_LEVELS + 2, np.random.default_rng(3)
+    rows = draw.integers(0, forest.RANGES, (700, width)).astype(np.uint8)
+    rows[:, -1] %= kinds
+    nodes = 2**levels
+    feature, cut = draw.integers(0, 9, (2, nodes - 1)).astype(np.int8), draw.integers(8, 24, (2, nodes - 1)).astype(np.uint8)
+    grown = forest._Growth(feature, cut, draw.random((2, 9, nodes)).argsort(axis=1)[:, :3].astype(np.int8), 42)
+    batch = pa.RecordBatch.from_pydict({"part": [4], "number": [1], "rows": [rows.tobytes()]})
+    found = [np.frombuffer(b.column(1)[0].as_py(), np.int32).reshape(3, nodes, kinds, forest.RANGES) for b in grown.counts([batch], width, kinds)]
+    random = np.random.Generator(np.random.SFC64([42, 4, 1]))
+    for tree in range(2):
+        expected = np.zeros_like(found[tree])
+        for row, times in zip(rows, forest.TIMES_DRAWN[np.frombuffer(random.bytes(2 * len(rows)), np.uint16)]):
+            node = 0
+            for _ in range(levels):
+                node = 2 * node + 1 + int(row[feature[tree, node]] > cut[tree, node])
+            node -= nodes - 1
+            for i in range(3):
+                expected[i, node, row[-1], row[grown.tried[tree, i, node]]] += times
+        assert (found[tree] == expected).all()
