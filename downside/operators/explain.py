@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_AT_ONCE, LEAVES_AT_ONCE = 128, 2048
+ROWS_AT_ONCE, LEAVES_AT_ONCE = 64, 256
+"""So few that a block's numbers stay in a processor's cache."""
 
 
 @dataclass(frozen=True)
@@ -81,15 +82,19 @@ def shapley_values(rows: np.ndarray, leaves: ForestLeaves) -> np.ndarray:
         for j in range(0, len(leaves.score), LEAVES_AT_ONCE):
             low, high, share = (a[j : j + LEAVES_AT_ONCE].T for a in (leaves.low, leaves.high, leaves.share))
             inside = [((x[:, None] > a) & (x[:, None] <= b)).astype(float) for x, a, b in zip(block.T, low, high)]
+            factor = np.empty_like(inside[0])
             for known, weight in zip((points + 1) / 2, weights / 2):
                 reach = np.tile(leaves.score[j : j + LEAVES_AT_ONCE] * weight, (len(block), 1))
                 for f in range(count):
-                    reach *= (1 - known) * share[f] + known * inside[f]
+                    np.multiply(inside[f], known, out=factor)
+                    factor += (1 - known) * share[f]
+                    reach *= factor
                 # slope over factor: (1 - share) / factor inside the box, -1 / (1 - known) outside
                 outside = -1 / (1 - known)
+                anywhere = outside * reach.sum(axis=1)
                 for f in range(count):
                     within = (1 - share[f]) / ((1 - known) * share[f] + known) - outside
-                    found[i : i + ROWS_AT_ONCE, f] += np.einsum("rl,rl,l->r", reach, inside[f], within) + outside * reach.sum(axis=1)
+                    found[i : i + ROWS_AT_ONCE, f] += np.multiply(reach, inside[f], out=factor) @ within + anywhere
     return found
 
 
