@@ -147,6 +147,19 @@ def test_long_series_spread_over_date_ranges(spark):
     assert_same_rows(spark_frame(split), spark_frame(whole))
 
 
+def _most_rows_in_a_partition(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_tasks_of_a_large_table_stay_small(spark, monkeypatch):
+    """The rows that one task sorts depend on the length of the series, not on the size of the table."""
+    monkeypatch.setattr(series, "TASK_ROWS", 20)
+    staged = prices_frame(spark, [(d, f"T{t}", 10.0 + t) for t in range(60) for d in trading_days(20)])
+    cfg = RiskConfig(longest_series=300)
+    for layer in (series.price_features, series.risk_labels, series.risk_signals):
+        assert _most_rows_in_a_partition(layer(staged, cfg)) <= 120
+
+
 def test_features_pass_over_a_series_four_times(spark):
     """Once for the returns, then once for each level of the rolling sums, whatever the number of averages."""
     features = series.price_features(series_frame(spark, "AAA", [100, 110, 99]))
