@@ -160,6 +160,14 @@ def test_tasks_of_a_large_table_stay_small(spark, monkeypatch):
         assert _most_rows_in_a_partition(layer(staged, cfg)) <= 120
 
 
+def test_sector_report_deals_members_to_small_tasks(spark, small):
+    from downside.plans import analytics
+
+    report = analytics.sector_risk_breadth(spark, small, RiskConfig(longest_series=100))
+    assert "RepartitionByExpression" in report._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(spark_frame(report), spark_frame(analytics.sector_risk_breadth(spark, small)))
+
+
 def test_features_pass_over_a_series_four_times(spark):
     """Once for the returns, then once for each level of the rolling sums, whatever the number of averages."""
     features = series.price_features(series_frame(spark, "AAA", [100, 110, 99]))
